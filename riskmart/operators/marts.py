@@ -37,6 +37,11 @@ DAILY_COLUMNS = DAILY_KEYS + [
     "net_flow",
     "average_transaction_amount",
 ]
+DAILY_SCHEMA = (
+    "transaction_date date, business_line string, branch_city string, transaction_count bigint, "
+    "total_credit_amount decimal(28,2), total_debit_amount decimal(28,2), net_flow decimal(28,2), "
+    "average_transaction_amount decimal(22,6)"
+)
 
 
 def _is_credit(type_col: str = "transaction_type"):

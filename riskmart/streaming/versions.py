@@ -1,0 +1,44 @@
+"""Versioned table folders for micro-batch upserts.
+
+A streamed table lives at ``<path>/v=<n>``: every micro-batch reads the newest
+version below its own number and writes the merged result as version ``n``.
+A batch never overwrites the folder it reads, and a replayed batch (after a
+failure between the write and the stream's commit) rewrites the same version
+from the same predecessor, so replays are idempotent.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+VERSION_COLUMN = "v"
+
+
+def version_path(path: str, version: int) -> str:
+    return f"{path.rstrip('/')}/{VERSION_COLUMN}={version}"
+
+
+def latest_version(spark: SparkSession, path: str, below: int | None = None) -> int | None:
+    """Newest committed version number (optionally below ``below``), from the folder listing."""
+    try:
+        versions = spark.read.parquet(path).select(VERSION_COLUMN).distinct()
+    except AnalysisException:
+        return None
+    if below is not None:
+        versions = versions.where(F.col(VERSION_COLUMN) < below)
+    return versions.agg(F.max(VERSION_COLUMN).alias("m")).first()["m"]
+
+
+def read_version(spark: SparkSession, path: str, version: int) -> DataFrame:
+    return spark.read.parquet(version_path(path, version))
+
+
+def read_latest(spark: SparkSession, path: str) -> DataFrame | None:
+    version = latest_version(spark, path)
+    return None if version is None else read_version(spark, path, version)
+
+
+def write_version(df: DataFrame, path: str, version: int) -> None:
+    df.write.mode("overwrite").parquet(version_path(path, version))
