@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskmart.operators import marts, staging
+from riskmart.plans import sqlparts
 from riskmart.sources.tables import (
     publish_view,
     read_source,
@@ -153,3 +154,109 @@ def escalation_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     return marts.escalation_rates(enriched).select(
         "alert_severity", "alerts", "escalated_alerts", F.col("escalation_rate").cast("double")
     )
+
+
+# Reference SQL (DuckDB over the raw tables) stating what the jobs above return.
+
+STAGED_CUSTOMERS_SQL = f"WITH {sqlparts.STAGED_CUSTOMERS_CTE} SELECT * FROM stg_c"
+STAGED_TRANSACTIONS_SQL = f"WITH {sqlparts.STAGED_TRANSACTIONS_CTE} SELECT * FROM stg_t"
+STAGED_ALERTS_SQL = f"WITH {sqlparts.STAGED_ALERTS_CTE} SELECT * FROM stg_a"
+DAILY_SUMMARY_SQL = f"WITH {sqlparts.STAGED_TRANSACTIONS_CTE} {sqlparts.DAILY_SUMMARY_SELECT}"
+
+ENRICHED_ALERTS_CTES = f"""{sqlparts.STAGED_CUSTOMERS_CTE},
+{sqlparts.STAGED_ALERTS_CTE},
+enr AS (
+  SELECT a.surrogate_alert_key, a.alert_id, a.alert_date, a.customer_id, a.alert_type, a.alert_status,
+         a.alert_severity, c.client_segment, c.risk_rating, c.account_status AS customer_account_status,
+         CAST(CASE WHEN a.alert_status IS NULL OR a.alert_status IN ('Closed - SAR Filed', 'Closed - No Action')
+                   THEN NULL ELSE date_diff('day', a.alert_date, {sqlparts.AS_OF_SQL}) END AS BIGINT) AS days_open,
+         a.alert_status = 'Escalated' AS is_escalated
+  FROM stg_a a LEFT JOIN stg_c c ON a.customer_id = c.customer_id)"""
+
+COMPLIANCE_DASHBOARD_SQL = f"""WITH {ENRICHED_ALERTS_CTES},
+per_day AS (SELECT client_segment AS s, alert_date AS d, count(*) AS n FROM enr GROUP BY 1, 2),
+rolling AS (
+  SELECT p.s, p.d, sum(q.n) AS r FROM per_day p JOIN per_day q
+    ON p.s IS NOT DISTINCT FROM q.s
+   AND ((p.d IS NULL AND q.d IS NULL) OR (q.d BETWEEN p.d - 29 AND p.d))
+  GROUP BY 1, 2),
+rates AS (SELECT alert_severity AS sev, avg(CAST(is_escalated AS INTEGER)) AS rate FROM enr GROUP BY 1)
+SELECT enr.*, CAST(rates.rate AS DOUBLE) AS escalation_rate_by_severity,
+       CAST(rolling.r AS BIGINT) AS rolling_30d_alerts_by_segment
+FROM enr
+LEFT JOIN rates ON enr.alert_severity IS NOT DISTINCT FROM rates.sev
+LEFT JOIN rolling ON enr.client_segment IS NOT DISTINCT FROM rolling.s AND enr.alert_date IS NOT DISTINCT FROM rolling.d"""
+
+ESCALATION_RATES_SQL = f"""WITH {ENRICHED_ALERTS_CTES}
+SELECT alert_severity, count(*) AS alerts, count(*) FILTER (WHERE alert_status = 'Escalated') AS escalated_alerts,
+       CAST(count(*) FILTER (WHERE alert_status = 'Escalated') AS DOUBLE) / count(*) AS escalation_rate
+FROM enr GROUP BY 1"""
+
+RISK_PROFILE_CTES = f"""{sqlparts.STAGED_CUSTOMERS_CTE},
+{sqlparts.STAGED_TRANSACTIONS_CTE},
+{sqlparts.STAGED_ALERTS_CTE},
+tx AS (
+  SELECT customer_id, count(*) AS total_transactions, sum(transaction_amount) AS amount_sum,
+         count(transaction_amount) AS amount_n, min(transaction_date) AS first_transaction_date,
+         max(transaction_date) AS last_transaction_date, count(DISTINCT account_type) AS distinct_account_types,
+         count(DISTINCT currency) AS distinct_currencies,
+         count(*) FILTER (WHERE is_negative_amount) AS negative_amount_count,
+         sum(CASE WHEN transaction_type IN {sqlparts.CREDIT_TYPES_SQL} THEN transaction_amount ELSE 0 END) AS credits,
+         sum(CASE WHEN transaction_type IN {sqlparts.DEBIT_TYPES_SQL} THEN transaction_amount ELSE 0 END) AS debits
+  FROM stg_t WHERE customer_id IS NOT NULL GROUP BY customer_id),
+al AS (
+  SELECT customer_id, count(*) AS total_alerts,
+         count(*) FILTER (WHERE alert_severity = 'Critical') AS critical_alert_count,
+         count(*) FILTER (WHERE alert_severity = 'High') AS high_alert_count,
+         count(*) FILTER (WHERE alert_status = 'Escalated') AS escalated_alert_count,
+         count(*) FILTER (WHERE alert_status = 'Closed - SAR Filed') AS sar_filed_count,
+         count(DISTINCT alert_type) AS distinct_alert_types,
+         min(alert_date) AS first_alert_date, max(alert_date) AS last_alert_date
+  FROM stg_a WHERE NOT is_orphan_customer GROUP BY customer_id),
+profile AS (
+  SELECT c.surrogate_customer_key AS surrogate_customer_risk_key, c.customer_id, c.risk_rating, c.account_status,
+         c.onboarding_date, c.total_assets_under_management, c.client_segment,
+         coalesce(tx.total_transactions, 0) AS total_transactions,
+         CAST(coalesce(tx.amount_sum, 0) AS DECIMAL(18,2)) AS total_transaction_amount,
+         {sqlparts.exact_mean("tx.amount_sum", "tx.amount_n", 2, 18)} AS avg_transaction_amount,
+         tx.first_transaction_date, tx.last_transaction_date,
+         coalesce(tx.distinct_account_types, 0) AS distinct_account_types,
+         coalesce(tx.distinct_currencies, 0) AS distinct_currencies,
+         coalesce(tx.negative_amount_count, 0) AS negative_amount_count,
+         CAST(coalesce(tx.credits, 0) AS DECIMAL(18,2)) AS total_credits,
+         CAST(coalesce(tx.debits, 0) AS DECIMAL(18,2)) AS total_debits,
+         coalesce(al.total_alerts, 0) AS total_alerts,
+         coalesce(al.critical_alert_count, 0) AS critical_alert_count,
+         coalesce(al.high_alert_count, 0) AS high_alert_count,
+         coalesce(al.escalated_alert_count, 0) AS escalated_alert_count,
+         coalesce(al.sar_filed_count, 0) AS sar_filed_count,
+         coalesce(al.distinct_alert_types, 0) AS distinct_alert_types,
+         al.first_alert_date, al.last_alert_date
+  FROM stg_c c LEFT JOIN tx ON c.customer_id = tx.customer_id LEFT JOIN al ON c.customer_id = al.customer_id),
+risk AS (
+  SELECT *,
+    CASE WHEN sar_filed_count > 0 OR critical_alert_count >= 3 THEN 'Critical'
+         WHEN risk_rating = 'High' AND total_alerts > 0 THEN 'High'
+         WHEN total_alerts >= 5 OR escalated_alert_count >= 2 THEN 'High'
+         WHEN risk_rating = 'High' OR total_alerts >= 2 THEN 'Medium'
+         WHEN total_alerts >= 1 THEN 'Low'
+         ELSE 'Minimal' END AS derived_risk_category,
+    CAST(CASE WHEN sar_filed_count > 0 OR critical_alert_count >= 3 THEN 1
+         WHEN risk_rating = 'High' AND total_alerts > 0 THEN 2
+         WHEN total_alerts >= 5 OR escalated_alert_count >= 2 THEN 3
+         WHEN risk_rating = 'High' OR total_alerts >= 2 THEN 4
+         WHEN total_alerts >= 1 THEN 5
+         ELSE 6 END AS INTEGER) AS matched_priority
+  FROM profile)"""
+
+CUSTOMER_RISK_PROFILE_SQL = f"WITH {RISK_PROFILE_CTES} SELECT * EXCLUDE (matched_priority) FROM risk"
+
+BUILD_ALL_MARTS_SQL = f"""WITH {RISK_PROFILE_CTES}
+SELECT 'stg_finance__customers' AS object_name, 'view' AS object_kind, (SELECT count(*) FROM stg_c) AS row_count
+UNION ALL SELECT 'stg_finance__transactions', 'view', (SELECT count(*) FROM stg_t)
+UNION ALL SELECT 'stg_finance__compliance_alerts', 'view', (SELECT count(*) FROM stg_a)
+UNION ALL SELECT 'mart_daily_transaction_summary', 'table',
+  (SELECT count(*) FROM (SELECT DISTINCT transaction_date, business_line, branch_city FROM stg_t))
+UNION ALL SELECT 'mart_compliance_dashboard', 'table',
+  (SELECT count(*) FROM stg_a a LEFT JOIN stg_c c ON a.customer_id = c.customer_id)
+UNION ALL SELECT 'mart_customer_risk_profile', 'table', (SELECT count(*) FROM stg_c)"""
