@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskmart.plans import warehouse
+from riskmart.plans import dashboard, profiling, quality, warehouse
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -26,6 +26,42 @@ def reference_jobs() -> dict[str, tuple[Job, str]]:
         "customer_risk_profile_mart": (warehouse.customer_risk_profile_mart, warehouse.CUSTOMER_RISK_PROFILE_SQL),
         "escalation_rates": (warehouse.escalation_rates, warehouse.ESCALATION_RATES_SQL),
         "build_all_marts": (warehouse.build_all_marts, warehouse.BUILD_ALL_MARTS_SQL),
+        "dashboard_kpis": (dashboard.dashboard_kpis, dashboard.KPIS_SQL),
+        "monthly_transaction_trend": (dashboard.monthly_transaction_trend, dashboard.MONTHLY_TRANSACTION_TREND_SQL),
+        "alert_breakdown": (dashboard.alert_breakdown, dashboard.ALERT_BREAKDOWN_SQL),
+        "customer_risk_matrix": (dashboard.customer_risk_matrix, dashboard.CUSTOMER_RISK_MATRIX_SQL),
+        "monthly_alert_trend": (dashboard.monthly_alert_trend, dashboard.MONTHLY_ALERT_TREND_SQL),
+        "dashboard_filter_options": (dashboard.dashboard_filter_options, dashboard.FILTER_OPTIONS_SQL),
+        "alerts_by_type": (dashboard.alerts_by_type, dashboard.ALERTS_BY_TYPE_SQL),
+        "alerts_by_severity": (dashboard.alerts_by_severity, dashboard.ALERTS_BY_SEVERITY_SQL),
+        "alerts_by_status": (dashboard.alerts_by_status, dashboard.ALERTS_BY_STATUS_SQL),
+        "customers_by_risk": (dashboard.customers_by_risk, dashboard.CUSTOMERS_BY_RISK_SQL),
+        "customers_by_segment": (dashboard.customers_by_segment, dashboard.CUSTOMERS_BY_SEGMENT_SQL),
+        "segment_risk_alerts": (dashboard.segment_risk_alerts, dashboard.SEGMENT_RISK_ALERTS_SQL),
+        "check_not_null_transactions": (quality.check_not_null_transactions, quality.NOT_NULL_TRANSACTIONS_SQL),
+        "check_unique_customer_ids": (quality.check_unique_customer_ids, quality.UNIQUE_CUSTOMER_IDS_SQL),
+        "check_duplicate_transaction_keys": (
+            quality.check_duplicate_transaction_keys, quality.DUPLICATE_TRANSACTION_KEYS_SQL),
+        "check_accepted_values": (quality.check_accepted_values, quality.ACCEPTED_VALUES_SQL),
+        "check_transaction_customer_relationship": (
+            quality.check_transaction_customer_relationship, quality.TRANSACTION_CUSTOMER_RELATIONSHIP_SQL),
+        "check_negative_amount_rate": (quality.check_negative_amount_rate, quality.NEGATIVE_AMOUNT_RATE_SQL),
+        "check_orphan_alert_rate": (quality.check_orphan_alert_rate, quality.ORPHAN_ALERT_RATE_SQL),
+        "check_row_count": (quality.check_row_count, quality.ROW_COUNT_SQL),
+        "check_aum_range": (quality.check_aum_range, quality.AUM_RANGE_SQL),
+        "source_freshness": (quality.source_freshness, quality.SOURCE_FRESHNESS_SQL),
+        "table_overview": (profiling.table_overview, profiling.TABLE_OVERVIEW_SQL),
+        "column_profile": (profiling.column_profile, profiling.COLUMN_PROFILE_SQL),
+        "numeric_stats": (profiling.numeric_stats, profiling.NUMERIC_STATS_SQL),
+        "duplicate_key_summary": (profiling.duplicate_key_summary, profiling.DUPLICATE_KEY_SUMMARY_SQL),
+        "duplicate_key_diagnosis": (profiling.duplicate_key_diagnosis, profiling.DUPLICATE_KEY_DIAGNOSIS_SQL),
+        "negative_amount_profile": (profiling.negative_amount_profile, profiling.NEGATIVE_AMOUNT_PROFILE_SQL),
+        "value_distribution": (profiling.value_distribution, profiling.VALUE_DISTRIBUTION_SQL),
+        "sigma_outliers": (profiling.sigma_outliers, profiling.SIGMA_OUTLIERS_SQL),
+        "future_dates": (profiling.future_dates, profiling.FUTURE_DATES_SQL),
+        "referential_integrity": (profiling.referential_integrity, profiling.REFERENTIAL_INTEGRITY_SQL),
+        "parent_coverage": (profiling.parent_coverage, profiling.PARENT_COVERAGE_SQL),
+        "inactive_with_activity": (profiling.inactive_with_activity, profiling.INACTIVE_WITH_ACTIVITY_SQL),
     }
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskmart.operators import profiling as ops
+from riskmart.plans.sqlparts import exact_mean
 from riskmart.sources.schemas import BUSINESS_DATE_COLUMNS, CATEGORICAL_COLUMNS
 from riskmart.sources.tables import read_source
 
@@ -118,3 +119,129 @@ def inactive_with_activity(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     return ops.approx_quantiles(read_source(spark, "bank_transactions", source_dir), "transaction_type", "amount")
+
+
+# Reference SQL (DuckDB over the raw tables) stating what the jobs above return.
+
+_RAW_COLUMNS = {
+    "customers": ["customer_id", "risk_rating", "account_status", "onboarding_date", "total_aum", "client_segment"],
+    "bank_transactions": ["transaction_id", "transaction_date", "account_type", "transaction_type", "amount",
+                          "currency", "branch_city", "business_line", "customer_id"],
+    "compliance_alerts": ["alert_id", "alert_date", "customer_id", "alert_type", "status", "severity"],
+}
+_LEDGER_TYPES = {
+    "transaction_id": "bigint", "transaction_date": "date", "account_type": "string", "transaction_type": "string",
+    "amount": "decimal(13,2)", "currency": "string", "branch_city": "string", "business_line": "string",
+    "customer_id": "bigint",
+}
+_NUMERIC = {"transaction_id", "amount", "customer_id"}
+
+TABLE_OVERVIEW_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, '{c}' AS date_column, count(*) AS row_count,
+       CAST({len(_RAW_COLUMNS[t])} AS INTEGER) AS column_count, min({c}) AS min_date, max({c}) AS max_date,
+       count(DISTINCT {c}) AS distinct_dates FROM {t}"""
+    for t, c in BUSINESS_DATE_COLUMNS.items()
+)
+
+COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name, CAST({i + 1} AS INTEGER) AS position, '{_LEDGER_TYPES[c]}' AS data_type,
+       true AS nullable, count(*) FILTER (WHERE {c} IS NULL) AS null_count,
+       CASE WHEN count(*) > 0 THEN 100.0 * count(*) FILTER (WHERE {c} IS NULL) / count(*) END AS null_pct,
+       count(DISTINCT {c}) AS distinct_count, CAST(min({c}) AS VARCHAR) AS min_value,
+       CAST(max({c}) AS VARCHAR) AS max_value,
+       {f"CAST(avg({c}) AS DOUBLE)" if c in _NUMERIC else "CAST(NULL AS DOUBLE)"} AS mean_value
+FROM bank_transactions"""
+    for i, c in enumerate(_RAW_COLUMNS["bank_transactions"])
+)
+
+NUMERIC_STATS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, '{c}' AS column_name, count({c}) AS non_null_count,
+       CAST(min({c}) AS DOUBLE) AS min_value, CAST(max({c}) AS DOUBLE) AS max_value,
+       avg(CAST({c} AS DOUBLE)) AS mean_value, quantile_cont(CAST({c} AS DOUBLE), 0.5) AS median_value,
+       stddev_samp(CAST({c} AS DOUBLE)) AS stddev_value FROM {t}"""
+    for t, c in (("bank_transactions", "amount"), ("customers", "total_aum"))
+)
+
+DUPLICATE_KEY_SUMMARY_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, '{k}' AS key_column, CAST(coalesce(sum(n), 0) AS BIGINT) AS total_rows,
+       count(*) AS distinct_keys, CAST(coalesce(sum(n), 0) - count(*) AS BIGINT) AS excess_rows,
+       count(*) FILTER (WHERE n > 1) AS duplicate_groups, CAST(coalesce(max(n), 0) AS BIGINT) AS largest_group
+FROM (SELECT {k}, count(*) AS n FROM {t} WHERE {k} IS NOT NULL GROUP BY 1)"""
+    for t, k in NATURAL_KEYS
+)
+
+DUPLICATE_KEY_DIAGNOSIS_SQL = """WITH per_id AS (
+  SELECT transaction_id, count(*) AS row_count FROM bank_transactions
+  WHERE transaction_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1),
+distinct_rows AS (
+  SELECT transaction_id, count(*) AS distinct_rows
+  FROM (SELECT DISTINCT * FROM bank_transactions WHERE transaction_id IS NOT NULL) GROUP BY 1)
+SELECT p.transaction_id, p.row_count, d.distinct_rows,
+       CASE WHEN d.distinct_rows = 1 THEN 'exact_copy' WHEN d.distinct_rows = p.row_count THEN 'id_collision'
+            ELSE 'mixed' END AS diagnosis
+FROM per_id p JOIN distinct_rows d USING (transaction_id)"""
+
+_NEGATIVE_GROUP = f"""count(*) AS total_rows, count(*) FILTER (WHERE amount < 0) AS negative_rows,
+       100.0 * count(*) FILTER (WHERE amount < 0) / count(*) AS negative_pct,
+       {exact_mean("sum(amount) FILTER (WHERE amount < 0)", "count(*) FILTER (WHERE amount < 0)", 6, 22)}
+         AS mean_negative,
+       CAST(min(amount) FILTER (WHERE amount < 0) AS DECIMAL(13,2)) AS min_negative,
+       CAST(max(amount) FILTER (WHERE amount < 0) AS DECIMAL(13,2)) AS max_negative"""
+
+NEGATIVE_AMOUNT_PROFILE_SQL = f"""SELECT trim(transaction_type) AS transaction_type, false AS is_total, {_NEGATIVE_GROUP}
+FROM bank_transactions GROUP BY trim(transaction_type)
+UNION ALL
+SELECT NULL, true, {_NEGATIVE_GROUP} FROM bank_transactions"""
+
+VALUE_DISTRIBUTION_SQL = """WITH counts AS (
+""" + "\n  UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, {c} AS value, count(*) AS row_count FROM {t} GROUP BY {c}"
+    for t, cols in CATEGORICAL_COLUMNS.items() for c in cols
+) + """)
+SELECT table_name, column_name, value, row_count,
+       100.0 * row_count / sum(row_count) OVER (PARTITION BY table_name, column_name) AS pct,
+       CAST(max(row_count) FILTER (WHERE value IS NOT NULL) OVER (PARTITION BY table_name, column_name) AS DOUBLE)
+         / min(row_count) FILTER (WHERE value IS NOT NULL) OVER (PARTITION BY table_name, column_name)
+         AS max_min_ratio
+FROM counts"""
+
+SIGMA_OUTLIERS_SQL = """WITH s AS (
+  SELECT avg(CAST(amount AS DOUBLE)) AS mean, stddev_samp(CAST(amount AS DOUBLE)) AS sd FROM bank_transactions)
+SELECT transaction_id, transaction_date, customer_id, amount, (CAST(amount AS DOUBLE) - s.mean) / s.sd AS z_score
+FROM bank_transactions, s
+WHERE s.sd IS NOT NULL AND abs(CAST(amount AS DOUBLE) - s.mean) > 3 * s.sd"""
+
+FUTURE_DATES_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) FILTER (WHERE {c} > DATE '2026-04-25') AS future_rows,
+       max({c}) FILTER (WHERE {c} > DATE '2026-04-25') AS latest_date FROM {t}"""
+    for t, c in BUSINESS_DATE_COLUMNS.items()
+)
+
+REFERENTIAL_INTEGRITY_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{child}.customer_id' AS child, 'customers.customer_id' AS parent,
+       count(*) FILTER (WHERE o) AS orphan_rows, count(*) FILTER (WHERE customer_id IS NULL) AS null_rows,
+       count(DISTINCT CASE WHEN o THEN customer_id END) AS orphan_keys,
+       CASE WHEN count(*) FILTER (WHERE o) = 0 THEN 'PASS' ELSE 'FAIL' END AS status
+FROM (SELECT customer_id, customer_id IS NOT NULL AND customer_id NOT IN
+        (SELECT customer_id FROM customers WHERE customer_id IS NOT NULL) AS o FROM {child})"""
+    for child in ("bank_transactions", "compliance_alerts")
+) + """
+UNION ALL
+SELECT 'compliance_alerts.transaction_id', 'bank_transactions.transaction_id', NULL, NULL, NULL, 'N/A'"""
+
+PARENT_COVERAGE_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{child}' AS child, count(*) AS total_parents,
+       count(*) FILTER (WHERE customer_id IN (SELECT customer_id FROM {child} WHERE customer_id IS NOT NULL))
+         AS covered_parents,
+       CASE WHEN count(*) > 0 THEN 100.0 * count(*) FILTER (WHERE customer_id IN
+         (SELECT customer_id FROM {child} WHERE customer_id IS NOT NULL)) / count(*) END AS coverage_pct
+FROM (SELECT DISTINCT customer_id FROM customers WHERE customer_id IS NOT NULL)"""
+    for child in ("bank_transactions", "compliance_alerts")
+)
+
+INACTIVE_WITH_ACTIVITY_SQL = """WITH pairs AS (
+  SELECT DISTINCT trim(account_status) AS account_status, customer_id FROM customers
+  WHERE customer_id IS NOT NULL AND trim(account_status) IS DISTINCT FROM 'Active'),
+tx AS (SELECT customer_id, count(*) AS n FROM bank_transactions WHERE customer_id IS NOT NULL GROUP BY 1)
+SELECT account_status, count(*) AS customers_with_activity, CAST(sum(n) AS BIGINT) AS transaction_rows
+FROM pairs JOIN tx USING (customer_id) GROUP BY 1"""

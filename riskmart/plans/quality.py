@@ -173,3 +173,79 @@ def run_data_tests(spark: SparkSession, source_dir: str) -> DataFrame:
     for mart in (marts.DAILY_MART, marts.COMPLIANCE_MART, marts.RISK_MART):
         models[mart] = read_table(spark, warehouse.mart_path(spark, source_dir, mart))
     return checks.run_suite(models, data_test_suite())
+
+
+# Reference SQL (DuckDB over the raw tables) stating what the jobs above return.
+
+def _accepted_pairs_sql() -> str:
+    rows = [
+        f"('{col}', '{v}')" for (_, col), values in ACCEPTED_VALUES.items() for v in values
+    ]
+    return "accepted(c, v) AS (VALUES " + ", ".join(rows) + ")"
+
+
+NOT_NULL_TRANSACTIONS_SQL = (
+    "SELECT *, concat_ws(',', "
+    + ", ".join(f"CASE WHEN {c} IS NULL THEN '{c}' END" for c in TRANSACTION_NOT_NULL)
+    + ") AS null_columns FROM bank_transactions WHERE "
+    + " OR ".join(f"{c} IS NULL" for c in TRANSACTION_NOT_NULL)
+)
+
+UNIQUE_CUSTOMER_IDS_SQL = """SELECT customer_id, count(*) AS occurrences FROM customers
+WHERE customer_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1"""
+
+DUPLICATE_TRANSACTION_KEYS_SQL = """SELECT transaction_id, transaction_date, customer_id, transaction_type, amount,
+       count(*) AS occurrences
+FROM bank_transactions GROUP BY ALL HAVING count(*) > 1"""
+
+ACCEPTED_VALUES_SQL = f"""WITH {_accepted_pairs_sql()},
+vals AS (
+""" + "\n  UNION ALL ".join(
+    f"SELECT '{t}' AS t, '{c}' AS c, trim({c}) AS v FROM {t}" for (t, c) in ACCEPTED_VALUES
+) + """)
+SELECT t AS table_name, c AS column_name, v AS value, count(*) AS occurrences
+FROM vals WHERE v IS NOT NULL AND NOT EXISTS (SELECT 1 FROM accepted a WHERE a.c = vals.c AND a.v = vals.v)
+GROUP BY 1, 2, 3"""
+
+TRANSACTION_CUSTOMER_RELATIONSHIP_SQL = """SELECT customer_id, count(*) AS orphan_rows FROM bank_transactions
+WHERE customer_id IS NOT NULL
+  AND customer_id NOT IN (SELECT customer_id FROM customers WHERE customer_id IS NOT NULL)
+GROUP BY 1"""
+
+NEGATIVE_AMOUNT_RATE_SQL = """WITH c AS (
+  SELECT count(*) AS total_rows, count(*) FILTER (WHERE amount < 0) AS negative_rows FROM bank_transactions)
+SELECT total_rows, negative_rows,
+       CASE WHEN total_rows > 0 THEN CAST(negative_rows AS DOUBLE) / total_rows END AS negative_rate,
+       CASE WHEN total_rows > 0 AND CAST(negative_rows AS DOUBLE) / total_rows BETWEEN 0.15 AND 0.25
+            THEN 'pass' ELSE 'warn' END AS status
+FROM c"""
+
+ORPHAN_ALERT_RATE_SQL = """WITH c AS (
+  SELECT count(*) AS total_alerts,
+         count(*) FILTER (WHERE customer_id IS NULL OR customer_id NOT IN
+           (SELECT customer_id FROM customers WHERE customer_id IS NOT NULL)) AS orphan_alerts
+  FROM compliance_alerts)
+SELECT total_alerts, orphan_alerts,
+       CASE WHEN total_alerts > 0 THEN CAST(orphan_alerts AS DOUBLE) / total_alerts END AS orphan_rate,
+       CAST(0.05 AS DOUBLE) AS max_rate,
+       CASE WHEN total_alerts > 0 AND CAST(orphan_alerts AS DOUBLE) / total_alerts > 0.05 THEN 'fail' ELSE 'pass' END
+         AS status
+FROM c"""
+
+ROW_COUNT_SQL = """SELECT count(*) AS row_count, CAST(1000 AS BIGINT) AS min_rows, CAST(100000 AS BIGINT) AS max_rows,
+       CASE WHEN count(*) BETWEEN 1000 AND 100000 THEN 'pass' ELSE 'fail' END AS status
+FROM customers"""
+
+AUM_RANGE_SQL = """SELECT customer_id, total_aum FROM customers
+WHERE total_aum < 0 OR total_aum > 1000000000"""
+
+SOURCE_FRESHNESS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS source, '{c}' AS loaded_at_column, newest AS newest_value,
+       CAST(date_diff('day', newest, DATE '2026-04-25') * 24 AS BIGINT) AS age_hours,
+       CASE WHEN newest IS NULL THEN 'error'
+            WHEN date_diff('day', newest, DATE '2026-04-25') * 24 > 48 THEN 'error'
+            WHEN date_diff('day', newest, DATE '2026-04-25') * 24 > 24 THEN 'warn'
+            ELSE 'pass' END AS status
+FROM (SELECT max({c}) AS newest FROM {t})"""
+    for t, c in BUSINESS_DATE_COLUMNS.items()
+)
