@@ -78,3 +78,114 @@ def access_audit_summary(spark: SparkSession, source_dir: str) -> DataFrame:
         _assignments(spark, source_dir),
         governance_gaps(spark, source_dir),
     )
+
+
+# Reference SQL (DuckDB over the raw tables) stating what the jobs above return.
+
+ACTIVE_GRANTS_SQL = """SELECT grantee_name AS role_name, privilege, granted_on AS object_type, name AS object_name
+FROM role_grants WHERE deleted_on IS NULL AND granted_to = 'ROLE'"""
+
+USER_ROLE_ASSIGNMENTS_SQL = """SELECT DISTINCT grantee_name AS user_name, role AS role_name
+FROM user_role_grants WHERE deleted_on IS NULL"""
+
+ROLE_EDGES_SQL = """SELECT DISTINCT grantee_name AS holder_role, name AS granted_role FROM role_grants
+WHERE deleted_on IS NULL AND granted_on = 'ROLE' AND granted_to = 'ROLE'"""
+
+# The closure by recursion over walks; a shortest chain never has more steps than there are edges.
+_ACCESS_CTES = f"""WITH RECURSIVE active AS ({ACTIVE_GRANTS_SQL}),
+assignments AS ({USER_ROLE_ASSIGNMENTS_SQL}),
+edges AS ({ROLE_EDGES_SQL}),
+walks(holder_role, inherited_role, depth) AS (
+  SELECT holder_role, granted_role, 1 FROM edges WHERE holder_role <> granted_role
+  UNION
+  SELECT w.holder_role, e.granted_role, w.depth + 1 FROM walks w JOIN edges e ON w.inherited_role = e.holder_role
+  WHERE e.granted_role <> w.holder_role AND w.depth < (SELECT count(*) FROM edges)),
+reach AS (SELECT holder_role, inherited_role, CAST(min(depth) AS INTEGER) AS depth FROM walks GROUP BY 1, 2),
+ownership AS (
+  SELECT o.object_type, o.object_name, w.owner, o.is_production,
+         CASE WHEN coalesce(w.owner IN ('ACCOUNTADMIN', 'SECURITYADMIN'), false) AND coalesce(o.is_production, false)
+                THEN 'HIGH'
+              WHEN coalesce(w.owner IN ('ACCOUNTADMIN', 'SECURITYADMIN'), false) OR coalesce(o.is_production, false)
+                THEN 'MEDIUM'
+              ELSE 'LOW' END AS risk_level
+  FROM account_objects o LEFT JOIN (
+    SELECT object_type, object_name, min(role_name) AS owner FROM active WHERE privilege = 'OWNERSHIP' GROUP BY 1, 2
+  ) w ON o.object_type = w.object_type AND o.object_name = w.object_name),
+prod_db_grants AS (
+  SELECT role_name AS grantee, object_name AS db FROM active
+  WHERE object_type = 'DATABASE' AND object_name IN (
+    SELECT object_name FROM account_objects WHERE object_type = 'DATABASE' AND coalesce(is_production, false))),
+ci_roles AS (
+  SELECT DISTINCT role_name FROM (SELECT role_name FROM active UNION SELECT holder_role FROM reach)
+  WHERE starts_with(role_name, 'CI_')),
+ci_reach AS (
+  SELECT role_name, role_name AS grantee FROM ci_roles
+  UNION SELECT holder_role, inherited_role FROM reach WHERE holder_role IN (SELECT role_name FROM ci_roles)),
+gaps AS (
+  SELECT 'admin_owned_production' AS rule, object_name AS subject, 'Critical' AS severity, CAST(1 AS BIGINT) AS affected
+  FROM ownership WHERE risk_level = 'HIGH'
+  UNION ALL
+  SELECT 'admin_user', a.user_name, 'Medium', (
+    SELECT count(DISTINCT o.role_name) FROM assignments o LEFT JOIN access_roles r ON o.role_name = r.role_name
+    WHERE o.user_name = a.user_name AND o.role_name NOT IN ('ACCOUNTADMIN', 'SECURITYADMIN')
+      AND NOT coalesce(r.is_system, false))
+  FROM (SELECT DISTINCT user_name FROM assignments WHERE role_name IN ('ACCOUNTADMIN', 'SECURITYADMIN')) a
+  UNION ALL
+  SELECT 'ci_production_access', c.role_name, 'Medium', count(DISTINCT g.db)
+  FROM ci_reach c JOIN prod_db_grants g ON c.grantee = g.grantee GROUP BY c.role_name
+  UNION ALL
+  SELECT 'direct_user_grant', grantee_name, 'Medium', count(*) FROM role_grants
+  WHERE deleted_on IS NULL AND granted_to = 'USER' GROUP BY grantee_name
+  UNION ALL
+  SELECT 'undocumented_role', 'access_roles', 'Low', count(*) FROM access_roles
+  WHERE NOT coalesce(is_system, false) AND (comment IS NULL OR trim(comment) = '') HAVING count(*) > 0
+  UNION ALL
+  SELECT 'unassigned_role', 'access_roles', 'Low', count(*) FROM access_roles
+  WHERE NOT coalesce(is_system, false)
+    AND role_name NOT IN (SELECT role_name FROM assignments UNION SELECT granted_role FROM edges)
+  HAVING count(*) > 0)"""
+
+ROLE_HIERARCHY_SQL = f"{_ACCESS_CTES} SELECT * FROM reach"
+
+REDUNDANT_ROLE_GRANTS_SQL = f"""{_ACCESS_CTES}
+SELECT e.holder_role, e.granted_role, count(DISTINCT v.granted_role) AS via_roles,
+       CAST(min(r.depth) + 1 AS INTEGER) AS shortest_indirect_depth
+FROM edges e
+JOIN edges v ON v.holder_role = e.holder_role AND v.granted_role <> e.granted_role
+JOIN reach r ON r.holder_role = v.granted_role AND r.inherited_role = e.granted_role
+GROUP BY 1, 2"""
+
+ROLE_INVENTORY_SQL = f"""{_ACCESS_CTES}
+SELECT r.role_name, r.is_system, r.created_on,
+       coalesce((SELECT count(DISTINCT user_name) FROM assignments a WHERE a.role_name = r.role_name), 0) AS users,
+       coalesce((SELECT count(DISTINCT holder_role) FROM edges e WHERE e.granted_role = r.role_name), 0)
+         AS granted_to_roles,
+       coalesce((SELECT count(DISTINCT granted_role) FROM edges e WHERE e.holder_role = r.role_name), 0) AS holds_roles,
+       coalesce(length(trim(r.comment)) > 0, false) AS is_documented
+FROM access_roles r"""
+
+ACCOUNT_PRIVILEGES_SQL = f"""{_ACCESS_CTES}
+SELECT role_name, count(DISTINCT privilege) AS privilege_count,
+       array_to_string(list_sort(list_distinct(list(privilege))), ', ') AS privileges
+FROM active WHERE object_type = 'ACCOUNT' GROUP BY 1"""
+
+PRIVILEGE_SPRAWL_SQL = f"""{_ACCESS_CTES}
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, role_name) AS INTEGER) AS rank, role_name,
+       count(*) AS grants, count(DISTINCT object_type) AS object_types
+FROM active GROUP BY role_name ORDER BY grants DESC, role_name LIMIT 10"""
+
+OWNERSHIP_RISK_SQL = f"{_ACCESS_CTES} SELECT * FROM ownership"
+
+GOVERNANCE_GAPS_SQL = f"{_ACCESS_CTES} SELECT * FROM gaps"
+
+ACCESS_AUDIT_SUMMARY_SQL = f"""{_ACCESS_CTES}
+SELECT (SELECT count(*) FROM access_roles) AS total_roles,
+       (SELECT count(*) FROM access_roles WHERE coalesce(is_system, false)) AS system_roles,
+       (SELECT count(*) FROM access_roles WHERE NOT coalesce(is_system, false)) AS custom_roles,
+       (SELECT count(DISTINCT user_name) FROM assignments) AS active_users,
+       (SELECT count(*) FROM active) AS active_grants,
+       (SELECT count(*) FROM gaps WHERE severity = 'Critical') AS critical_issues,
+       (SELECT count(*) FROM gaps WHERE severity = 'High') AS high_issues,
+       (SELECT count(*) FROM gaps WHERE severity = 'Medium') AS medium_issues,
+       (SELECT count(*) FROM gaps WHERE severity = 'Low') AS low_issues,
+       100.0 * (6 - (SELECT count(DISTINCT rule) FROM gaps)) / 6 AS rules_passed_pct"""

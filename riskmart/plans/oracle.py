@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskmart.plans import dashboard, profiling, quality, warehouse
+from riskmart.plans import access, cost, dashboard, profiling, quality, warehouse
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -62,6 +62,26 @@ def reference_jobs() -> dict[str, tuple[Job, str]]:
         "referential_integrity": (profiling.referential_integrity, profiling.REFERENTIAL_INTEGRITY_SQL),
         "parent_coverage": (profiling.parent_coverage, profiling.PARENT_COVERAGE_SQL),
         "inactive_with_activity": (profiling.inactive_with_activity, profiling.INACTIVE_WITH_ACTIVITY_SQL),
+        "cost_summary": (cost.cost_summary, cost.COST_SUMMARY_SQL),
+        "credits_by_service": (cost.credits_by_service, cost.CREDITS_BY_SERVICE_SQL),
+        "credits_by_warehouse": (cost.credits_by_warehouse, cost.CREDITS_BY_WAREHOUSE_SQL),
+        "warehouse_efficiency": (cost.warehouse_efficiency, cost.WAREHOUSE_EFFICIENCY_SQL),
+        "daily_credit_trend": (cost.daily_credit_trend, cost.DAILY_CREDIT_TREND_SQL),
+        "user_activity": (cost.user_activity, cost.USER_ACTIVITY_SQL),
+        "query_type_profile": (cost.query_type_profile, cost.QUERY_TYPE_PROFILE_SQL),
+        "cost_projection": (cost.cost_projection, cost.COST_PROJECTION_SQL),
+        "budget_alerts": (cost.budget_alerts, cost.BUDGET_ALERTS_SQL),
+        "active_grants": (access.active_grants, access.ACTIVE_GRANTS_SQL),
+        "user_role_assignments": (access.user_role_assignments, access.USER_ROLE_ASSIGNMENTS_SQL),
+        "role_edges": (access.role_edges, access.ROLE_EDGES_SQL),
+        "role_hierarchy": (access.role_hierarchy, access.ROLE_HIERARCHY_SQL),
+        "redundant_role_grants": (access.redundant_role_grants, access.REDUNDANT_ROLE_GRANTS_SQL),
+        "role_inventory": (access.role_inventory, access.ROLE_INVENTORY_SQL),
+        "account_privileges": (access.account_privileges, access.ACCOUNT_PRIVILEGES_SQL),
+        "privilege_sprawl": (access.privilege_sprawl, access.PRIVILEGE_SPRAWL_SQL),
+        "ownership_risk": (access.ownership_risk, access.OWNERSHIP_RISK_SQL),
+        "governance_gaps": (access.governance_gaps, access.GOVERNANCE_GAPS_SQL),
+        "access_audit_summary": (access.access_audit_summary, access.ACCESS_AUDIT_SUMMARY_SQL),
     }
 
 
