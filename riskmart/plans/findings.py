@@ -59,3 +59,49 @@ def audit_findings_run(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def scan_pii(spark: SparkSession, source_dir: str) -> DataFrame:
     return ops.scan_pii(read_source(spark, "documents", source_dir), "doc_id", "text")
+
+
+# Reference SQL (DuckDB over the raw tables) stating what the jobs above return.
+
+QUALITY_FINDINGS_SQL = f"""WITH dup AS ({profiling.DUPLICATE_KEY_SUMMARY_SQL}),
+ri AS ({profiling.REFERENTIAL_INTEGRITY_SQL}),
+inactive AS ({profiling.INACTIVE_WITH_ACTIVITY_SQL}),
+found AS (
+  SELECT 'duplicate_key' AS rule, table_name AS subject, 'Critical' AS severity, excess_rows AS affected
+  FROM dup WHERE duplicate_groups > 0
+  UNION ALL
+  SELECT 'orphan_reference', split_part(child, '.', 1), 'High', orphan_rows FROM ri WHERE status = 'FAIL'
+  UNION ALL
+  SELECT 'negative_amount', 'bank_transactions', 'High', count(*) FROM bank_transactions
+  WHERE amount < 0 HAVING count(*) > 0
+  UNION ALL
+  SELECT 'missing_key_column', split_part(child, '.', 1), 'Medium', NULL FROM ri WHERE status = 'N/A'
+  UNION ALL
+  SELECT 'inactive_with_activity', 'customers', 'Low', sum(customers_with_activity) FROM inactive
+  HAVING count(*) > 0)
+SELECT 'data_quality' AS report, 'quality' AS topic, rule, subject, severity, CAST(affected AS BIGINT) AS affected
+FROM found"""
+
+_ROUTED = """SELECT *,
+       CASE severity WHEN 'Critical' THEN 'issue_tracker' WHEN 'High' THEN 'ticket' WHEN 'Medium' THEN 'chat'
+                     WHEN 'Low' THEN 'none' END AS destination,
+       CASE severity WHEN 'Critical' THEN 'P0' WHEN 'High' THEN 'P1' WHEN 'Medium' THEN 'P2' END AS priority,
+       CASE WHEN severity = 'Medium' THEN CASE topic WHEN 'quality' THEN '#data-quality' WHEN 'cost' THEN '#finops'
+                                                     WHEN 'access' THEN '#security' ELSE '#data-engineering' END
+       END AS channel
+FROM findings"""
+
+ROUTE_FINDINGS_SQL = f"WITH findings AS ({QUALITY_FINDINGS_SQL}) {_ROUTED}"
+
+ROUTING_SUMMARY_SQL = f"""WITH findings AS ({QUALITY_FINDINGS_SQL}), routed AS ({_ROUTED})
+SELECT destination, severity, false AS is_total, count(*) AS findings FROM routed GROUP BY 1, 2
+UNION ALL
+SELECT NULL, NULL, true, count(*) FROM routed"""
+
+AUDIT_FINDINGS_RUN_SQL = f"""WITH quality AS ({QUALITY_FINDINGS_SQL}),
+governance AS ({access.GOVERNANCE_GAPS_SQL}),
+findings AS (
+  SELECT * FROM quality
+  UNION ALL
+  SELECT 'access_audit', 'access', rule, subject, severity, affected FROM governance)
+{_ROUTED}"""

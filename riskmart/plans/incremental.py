@@ -44,3 +44,20 @@ def upsert_alert_updates(spark: SparkSession, source_dir: str) -> DataFrame:
     enriched = marts.enrich_alerts(staged, warehouse.staged_customers(spark, source_dir), warehouse.AS_OF)
     write_table(marts.compliance_dashboard(enriched), f"{location}/{MERGED_COMPLIANCE_MART}")
     return merged_alerts
+
+
+# Reference SQL (DuckDB over the raw tables) stating what the jobs above return.
+
+UPSERT_ALERT_UPDATES_SQL = """WITH winners AS (
+  SELECT alert_id, alert_date, customer_id, alert_type, status, severity, updated_at AS last_updated_at
+  FROM (SELECT *, row_number() OVER (
+          PARTITION BY alert_id
+          ORDER BY updated_at DESC, status DESC NULLS LAST, severity DESC NULLS LAST, alert_type DESC NULLS LAST,
+                   alert_date DESC NULLS LAST, customer_id DESC NULLS LAST) AS rn
+        FROM alert_updates)
+  WHERE rn = 1)
+SELECT alert_id, alert_date, customer_id, alert_type, status, severity, CAST(NULL AS TIMESTAMPTZ) AS last_updated_at
+FROM compliance_alerts c
+WHERE c.alert_id IS NULL OR c.alert_id NOT IN (SELECT alert_id FROM alert_updates)
+UNION ALL
+SELECT * FROM winners"""

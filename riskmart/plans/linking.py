@@ -44,3 +44,24 @@ def classify_risk_by_rules(
 ) -> DataFrame:
     """Risk category and matched rule priority for every customer-risk row."""
     return classify(warehouse.customer_risk_profile(spark, source_dir), rules)
+
+
+# Reference SQL (DuckDB over the raw tables) stating what the jobs above return.
+
+LINK_ALERTS_SQL = """WITH a AS (SELECT row_number() OVER () AS rid, alert_id, alert_date, customer_id FROM compliance_alerts)
+SELECT a.alert_id, a.alert_date, a.customer_id,
+       count(t.customer_id) AS linked_transactions,
+       CAST(sum(t.amount) AS DECIMAL(23,2)) AS linked_amount,
+       count(*) FILTER (WHERE t.amount < 0) AS negative_linked,
+       min(t.transaction_date) AS first_linked_date, max(t.transaction_date) AS last_linked_date
+FROM a LEFT JOIN bank_transactions t
+  ON t.customer_id = a.customer_id
+ AND t.transaction_date BETWEEN a.alert_date - 3 AND a.alert_date + 3
+GROUP BY a.rid, a.alert_id, a.alert_date, a.customer_id"""
+
+TRANSACTION_DIRECTION_SQL = """SELECT transaction_id, transaction_date, customer_id, transaction_type, amount,
+       CASE WHEN amount > 0 THEN 'credit' WHEN amount < 0 THEN 'debit' WHEN amount = 0 THEN 'zero' END AS direction
+FROM bank_transactions"""
+
+CLASSIFY_RISK_BY_RULES_SQL = f"""WITH {warehouse.RISK_PROFILE_CTES}
+SELECT customer_id, derived_risk_category, matched_priority FROM risk"""

@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskmart.plans import access, cost, dashboard, profiling, quality, warehouse
+from riskmart.plans import access, cost, dashboard, findings, incremental, linking, profiling, quality, streams, warehouse
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -82,6 +82,16 @@ def reference_jobs() -> dict[str, tuple[Job, str]]:
         "ownership_risk": (access.ownership_risk, access.OWNERSHIP_RISK_SQL),
         "governance_gaps": (access.governance_gaps, access.GOVERNANCE_GAPS_SQL),
         "access_audit_summary": (access.access_audit_summary, access.ACCESS_AUDIT_SUMMARY_SQL),
+        "quality_findings": (findings.quality_findings, findings.QUALITY_FINDINGS_SQL),
+        "route_findings": (findings.route_findings, findings.ROUTE_FINDINGS_SQL),
+        "routing_summary": (findings.routing_summary, findings.ROUTING_SUMMARY_SQL),
+        "audit_findings_run": (findings.audit_findings_run, findings.AUDIT_FINDINGS_RUN_SQL),
+        "link_alerts_to_transactions": (linking.link_alerts_to_transactions, linking.LINK_ALERTS_SQL),
+        "transaction_direction": (linking.transaction_direction, linking.TRANSACTION_DIRECTION_SQL),
+        "classify_risk_by_rules": (linking.classify_risk_by_rules, linking.CLASSIFY_RISK_BY_RULES_SQL),
+        "upsert_alert_updates": (incremental.upsert_alert_updates, incremental.UPSERT_ALERT_UPDATES_SQL),
+        "streaming_alert_upserts": (streams.streaming_alert_upserts, incremental.UPSERT_ALERT_UPDATES_SQL),
+        "streaming_daily_summary": (streams.streaming_daily_summary, warehouse.DAILY_SUMMARY_SQL),
     }
 
 
