@@ -58,29 +58,34 @@ def role_hierarchy(edges: DataFrame, max_depth: int = MAX_HIERARCHY_DEPTH) -> Da
     Breadth-first, one join per level: the newest pairs (the frontier) are
     extended by one edge, pairs already known or pairing a role with itself are
     removed by an anti join, and the search stops when a level adds nothing, so
-    cycles terminate. Each level is materialised (reliable checkpoint when the
-    cluster names a checkpoint folder) so the plan does not grow with depth.
+    cycles terminate. Each level is materialised once (reliable checkpoint when
+    the cluster names a checkpoint folder), so later levels read it back instead
+    of replaying the joins that produced it.
     """
     base = edges.where(F.col("holder_role") != F.col("granted_role")).select(
         "holder_role", F.col("granted_role").alias("inherited_role"), F.lit(1).alias("depth")
     ).distinct()
-    known = cut_lineage(base)
-    frontier = known
+    frontier = cut_lineage(base)
+    known = frontier
+    next_hop = edges.select(F.col("holder_role").alias("_via"), F.col("granted_role").alias("inherited_role"))
     depth = 1
     while depth < max_depth:
+        depth += 1
         step = (
             frontier.select("holder_role", F.col("inherited_role").alias("_via"))
-            .join(edges.select(F.col("holder_role").alias("_via"), F.col("granted_role").alias("inherited_role")), "_via")
+            .join(next_hop, "_via")
             .select("holder_role", "inherited_role")
             .where(F.col("holder_role") != F.col("inherited_role"))
             .distinct()
         )
-        new = step.join(known.select("holder_role", "inherited_role"), ["holder_role", "inherited_role"], "left_anti")
-        depth += 1
-        new = cut_lineage(new.withColumn("depth", F.lit(depth)))
+        pairs = known.select("holder_role", "inherited_role")
+        new = step.join(pairs, ["holder_role", "inherited_role"], "left_anti").withColumn("depth", F.lit(depth))
+        # Each level is materialised once; the closure so far is the union of the
+        # materialised levels, so no level is ever recomputed.
+        new = cut_lineage(new)
         if new.isEmpty():
             break
-        known = cut_lineage(known.unionByName(new))
+        known = known.unionByName(new)
         frontier = new
     return known.select("holder_role", "inherited_role", F.col("depth").cast("int"))
 

@@ -55,6 +55,7 @@ def refresh_daily_summary(
     """
     stored = read_table(spark, stored_path)
     expected = marts.daily_transaction_summary(staged_txns)
+    writers = int(spark.conf.get("spark.sql.shuffle.partitions"))
     if _schema_signature(stored) != _schema_signature(expected):
         raise SchemaChangedError(f"stored daily mart at {stored_path} has schema {stored.schema.simpleString()}")
     newest = newest_date(stored, "transaction_date")
@@ -65,14 +66,14 @@ def refresh_daily_summary(
         recent = staged_txns.where(F.col("transaction_date").isNull() | (F.col("transaction_date") >= date_lit(start)))
     recomputed = marts.daily_transaction_summary(recent)
     (
-        recomputed.repartition("transaction_date")
+        recomputed.repartition(writers, "transaction_date")
         .sortWithinPartitions("transaction_date", "business_line", "branch_city")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("transaction_date")
         .parquet(stored_path)
     )
-    return read_table(spark, stored_path, marts.DAILY_COLUMNS)
+    return read_table(spark, stored_path, marts.DAILY_COLUMNS, marts.DAILY_SCHEMA)
 
 
 def _state(updated_at: Column) -> Column:

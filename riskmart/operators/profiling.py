@@ -1,8 +1,4 @@
-"""Data profiling, generic over any DataFrame.
-
-Wide profiles are computed as one aggregate over the table whose single result
-row is then unpivoted, so a table is scanned once for all its columns.
-"""
+"""Data profiling, generic over any DataFrame."""
 
 from __future__ import annotations
 
@@ -44,21 +40,73 @@ def _as_text(col: Column) -> Column:
     return col.cast("string")
 
 
-def column_profile(df: DataFrame, approximate: bool = False, rsd: float = 0.01) -> DataFrame:
+def _column_row(df: DataFrame, position: int, field: T.StructField) -> DataFrame:
+    c = F.col(field.name)
+    distinct = F.count_distinct(c)
+    mean = F.avg(c).cast("double") if _is_numeric(field.dataType) else F.lit(None).cast("double")
+    stats = df.select(field.name).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.count_if(c.isNull()).alias("null_count"),
+        distinct.alias("distinct_count"),
+        _as_text(F.min(c)).alias("min_value"),
+        _as_text(F.max(c)).alias("max_value"),
+        mean.alias("mean_value"),
+    )
+    return stats.select(
+        F.lit(field.name).alias("column_name"),
+        F.lit(position).cast("int").alias("position"),
+        F.lit(field.dataType.simpleString()).alias("data_type"),
+        F.lit(field.nullable).alias("nullable"),
+        F.col("null_count").cast("bigint"),
+        F.when(F.col("_rows") > 0, F.col("null_count") * 100.0 / F.col("_rows")).cast("double").alias("null_pct"),
+        F.col("distinct_count").cast("bigint"),
+        "min_value",
+        "max_value",
+        "mean_value",
+    )
+
+
+def column_profile(df: DataFrame, approximate: bool = False, lg_config_k: int = 14) -> DataFrame:
     """Per column: type, nullability, NULLs, distinct values, min, max and mean.
 
-    Distinct counts are exact by default (Catalyst expands the rows once per
-    column and pre-aggregates each value before the shuffle); with
-    ``approximate`` they come from HyperLogLog++ sketches with relative
-    standard deviation ``rsd``, a fixed-size state per column.
+    Each column is profiled by its own single-row aggregate over a scan pruned
+    to that column, and the rows are unioned. With one distinct count per
+    aggregate, Spark de-duplicates values map-side (partial aggregation on the
+    value) instead of expanding every row once per column. With
+    ``approximate`` all columns are profiled in one scan and distinct counts
+    come from mergeable HyperLogLog sketches of 2^``lg_config_k`` buckets
+    (relative standard error about 0.8% at the default 14): a fixed-size state
+    per column and partition, however large the table.
     """
+    if approximate:
+        return _single_pass_profile(df, lg_config_k)
+    rows = [_column_row(df, i + 1, f) for i, f in enumerate(df.schema.fields)]
+    out = rows[0]
+    for r in rows[1:]:
+        out = out.unionByName(r)
+    return out
+
+
+def _sketch_input(c: Column, dtype: T.DataType) -> Column:
+    """A value the sketch accepts (integer, text or bytes), one-to-one with the original."""
+    if isinstance(dtype, (T.IntegerType, T.LongType, T.StringType, T.BinaryType)):
+        return c
+    if isinstance(dtype, T.DateType):
+        return F.unix_date(c)
+    if isinstance(dtype, (T.ByteType, T.ShortType, T.BooleanType)):
+        return c.cast("int")
+    return c.cast("string")
+
+
+def _single_pass_profile(df: DataFrame, lg_config_k: int) -> DataFrame:
+    """All columns in one scan: sketches and simple aggregates only, so no row expansion."""
     fields = df.schema.fields
     aggs: list[Column] = [F.count(F.lit(1)).alias("_rows")]
     for i, f in enumerate(fields):
         c = F.col(f.name)
         aggs += [
             F.count_if(c.isNull()).alias(f"n{i}"),
-            (F.approx_count_distinct(c, rsd) if approximate else F.count_distinct(c)).alias(f"d{i}"),
+            F.hll_sketch_estimate(F.hll_sketch_agg(_sketch_input(c, f.dataType), lg_config_k)).alias(f"d{i}"),
             _as_text(F.min(c)).alias(f"lo{i}"),
             _as_text(F.max(c)).alias(f"hi{i}"),
             (F.avg(c).cast("double") if _is_numeric(f.dataType) else F.lit(None).cast("double")).alias(f"m{i}"),

@@ -86,7 +86,7 @@ def daily_transaction_summary_mart(spark: SparkSession, source_dir: str) -> Data
     """Build, store and return the daily cash-flow mart."""
     path = mart_path(spark, source_dir, marts.DAILY_MART)
     write_daily_mart(marts.daily_transaction_summary(staged_transactions(spark, source_dir)), path)
-    return read_table(spark, path, marts.DAILY_COLUMNS)
+    return read_table(spark, path, marts.DAILY_COLUMNS, marts.DAILY_SCHEMA)
 
 
 def compliance_dashboard(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
@@ -141,7 +141,7 @@ def build_all_marts(spark: SparkSession, source_dir: str) -> DataFrame:
 
     rows = [(name, "view", df.count()) for name, df in views]
     rows += [
-        (marts.DAILY_MART, "table", read_table(spark, daily_path).count()),
+        (marts.DAILY_MART, "table", read_table(spark, daily_path, schema=marts.DAILY_SCHEMA).count()),
         (marts.COMPLIANCE_MART, "table", read_table(spark, compliance_path).count()),
         (marts.RISK_MART, "table", read_table(spark, risk_path).count()),
     ]

@@ -110,15 +110,24 @@ def write_clustered(
     """
     keys: list[str | Column] = list(cluster_by) + list(tiebreak or [])
     if partition_by:
-        laid_out = df.repartition(*partition_by).sortWithinPartitions(*keys)
+        # An explicit task count keeps the folders spread over many writers;
+        # left to adaptive coalescing, one task would write every folder in turn.
+        writers = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        laid_out = df.repartition(writers, *partition_by).sortWithinPartitions(*keys)
     else:
         laid_out = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
     write_table(laid_out, path, partition_by)
 
 
-def read_table(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
-    """Read a stored table, in the given column order (partition columns included)."""
-    df = spark.read.parquet(path)
+def read_table(
+    spark: SparkSession, path: str, columns: list[str] | None = None, schema: str | None = None
+) -> DataFrame:
+    """Read a stored table, in the given column order (partition columns included).
+
+    A known ``schema`` skips schema inference from the files' footers.
+    """
+    reader = spark.read.schema(schema) if schema else spark.read
+    df = reader.parquet(path)
     return df.select(*columns) if columns else df
 
 
