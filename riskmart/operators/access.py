@@ -58,9 +58,10 @@ def role_hierarchy(edges: DataFrame, max_depth: int = MAX_HIERARCHY_DEPTH) -> Da
     Breadth-first, one join per level: the newest pairs (the frontier) are
     extended by one edge, pairs already known or pairing a role with itself are
     removed by an anti join, and the search stops when a level adds nothing, so
-    cycles terminate. Each level is materialised once (reliable checkpoint when
-    the cluster names a checkpoint folder), so later levels read it back instead
-    of replaying the joins that produced it.
+    cycles terminate. Every level is cut from its lineage (a reliable
+    checkpoint when the cluster names a checkpoint folder): each level's plan
+    refers to all earlier levels, so without the cut the plan would grow
+    exponentially with depth. The closure is the union of the cut levels.
     """
     base = edges.where(F.col("holder_role") != F.col("granted_role")).select(
         "holder_role", F.col("granted_role").alias("inherited_role"), F.lit(1).alias("depth")
@@ -79,10 +80,9 @@ def role_hierarchy(edges: DataFrame, max_depth: int = MAX_HIERARCHY_DEPTH) -> Da
             .distinct()
         )
         pairs = known.select("holder_role", "inherited_role")
-        new = step.join(pairs, ["holder_role", "inherited_role"], "left_anti").withColumn("depth", F.lit(depth))
-        # Each level is materialised once; the closure so far is the union of the
-        # materialised levels, so no level is ever recomputed.
-        new = cut_lineage(new)
+        new = cut_lineage(
+            step.join(pairs, ["holder_role", "inherited_role"], "left_anti").withColumn("depth", F.lit(depth))
+        )
         if new.isEmpty():
             break
         known = known.unionByName(new)

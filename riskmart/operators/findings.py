@@ -125,10 +125,15 @@ def scan_pii(df: DataFrame, id_column: str, text_column: str) -> DataFrame:
     Whole texts are scanned by the JVM regex engine inside the query; NULL text matches nothing.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
+
+    def count(pattern: str, anchor: str) -> Column:
+        # A match needs its anchor character, so texts without it skip the regex scan.
+        return F.when(F.instr(text, anchor) > 0, F.regexp_count(text, F.lit(pattern))).otherwise(F.lit(0))
+
     counted = df.select(
         F.col(id_column),
-        F.regexp_count(text, F.lit(SSN_PATTERN)).cast("int").alias("ssn_count"),
-        F.regexp_count(text, F.lit(EMAIL_PATTERN)).cast("int").alias("email_count"),
+        count(SSN_PATTERN, "-").cast("int").alias("ssn_count"),
+        count(EMAIL_PATTERN, "@").cast("int").alias("email_count"),
         F.regexp_count(text, F.lit(ACCOUNT_PATTERN)).cast("int").alias("account_count"),
     )
     return counted.where((F.col("ssn_count") + F.col("email_count") + F.col("account_count")) > 0)

@@ -79,9 +79,12 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     names one; otherwise keeps the data cached, which Spark can still rebuild
     from lineage if an executor is lost.
     """
-    if checkpoint_root(df.sparkSession):
-        return df.checkpoint(eager=True)
     cached = df.persist()
+    if checkpoint_root(df.sparkSession):
+        # Persisting first lets the checkpoint write reuse the computed blocks.
+        checkpointed = cached.checkpoint(eager=True)
+        cached.unpersist()
+        return checkpointed
     cached.count()
     return cached
 
