@@ -1,0 +1,24 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from riskmart.sources.tables import cut_lineage
+
+# Largest small side, in rows, that is shipped to every task instead of shuffling the large side.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def broadcast_if_small(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Materialise ``small``, count it, and mark it for broadcast only if it has at most ``max_rows`` rows.
+
+    The count is the size check; beyond the bound the join falls back to a
+    shuffle join (with adaptive skew handling). Materialising first means the
+    check and the join read the same computed rows.
+    """
+    materialised = cut_lineage(small)
+    if materialised.count() <= max_rows:
+        return F.broadcast(materialised)
+    return materialised
