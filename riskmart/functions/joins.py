@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskmart.sources.tables import cut_lineage
+from riskmart.sources.tables import materialise
 
 # Largest small side, in rows, that is shipped to every task instead of shuffling the large side.
 BROADCAST_MAX_ROWS = 1_000_000
@@ -18,7 +18,5 @@ def broadcast_if_small(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) ->
     shuffle join (with adaptive skew handling). Materialising first means the
     check and the join read the same computed rows.
     """
-    materialised = cut_lineage(small)
-    if materialised.count() <= max_rows:
-        return F.broadcast(materialised)
-    return materialised
+    materialised, rows = materialise(small)
+    return F.broadcast(materialised) if rows <= max_rows else materialised

@@ -12,12 +12,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskmart.sources.tables import cut_lineage
+from riskmart.sources.tables import materialise
 
 # The account's administrator roles.
 ADMIN_ROLES = ["ACCOUNTADMIN", "SECURITYADMIN"]
 CI_ROLE_PREFIX = "CI_"
 MAX_HIERARCHY_DEPTH = 10_000
+HOPS_PER_ROUND = 4
 
 
 def active_grants(grants: DataFrame) -> DataFrame:
@@ -52,41 +53,51 @@ def role_edges(grants: DataFrame) -> DataFrame:
     )
 
 
-def role_hierarchy(edges: DataFrame, max_depth: int = MAX_HIERARCHY_DEPTH) -> DataFrame:
+def role_hierarchy(
+    edges: DataFrame, max_depth: int = MAX_HIERARCHY_DEPTH, hops_per_round: int = HOPS_PER_ROUND
+) -> DataFrame:
     """Transitive closure of the role graph with the shortest chain length.
 
-    Breadth-first, one join per level: the newest pairs (the frontier) are
-    extended by one edge, pairs already known or pairing a role with itself are
-    removed by an anti join, and the search stops when a level adds nothing, so
-    cycles terminate. Every level is cut from its lineage (a reliable
-    checkpoint when the cluster names a checkpoint folder): each level's plan
-    refers to all earlier levels, so without the cut the plan would grow
-    exponentially with depth. The closure is the union of the cut levels.
+    Breadth-first from the direct grants. Each round extends the frontier (the
+    pairs at the deepest known depth) by one to ``hops_per_round`` edges in a
+    single plan, keeps the least depth per pair and drops pairs already known
+    or pairing a role with itself; the next round starts from the pairs found
+    at the round's last depth. A pair at distance D has a shortest chain whose
+    prefix ends on the frontier, so the least depth found is exact. The search
+    stops when a round reaches nothing at its last depth, so cycles terminate.
+    Every round is materialised once and cut from its lineage (a reliable
+    checkpoint when the cluster names a checkpoint folder); without the cut,
+    each round's plan would contain all earlier rounds.
     """
     base = edges.where(F.col("holder_role") != F.col("granted_role")).select(
         "holder_role", F.col("granted_role").alias("inherited_role"), F.lit(1).alias("depth")
     ).distinct()
-    frontier = cut_lineage(base)
+    frontier, reached = materialise(base)
     known = frontier
-    next_hop = edges.select(F.col("holder_role").alias("_via"), F.col("granted_role").alias("inherited_role"))
+    next_hop = edges.select(F.col("holder_role").alias("_via"), F.col("granted_role").alias("_next"))
     depth = 1
-    while depth < max_depth:
-        depth += 1
-        step = (
-            frontier.select("holder_role", F.col("inherited_role").alias("_via"))
-            .join(next_hop, "_via")
-            .select("holder_role", "inherited_role")
-            .where(F.col("holder_role") != F.col("inherited_role"))
-            .distinct()
-        )
+    while reached and depth < max_depth:
+        hops = min(hops_per_round, max_depth - depth)
+        walk = frontier.select("holder_role", "inherited_role")
+        candidates = None
+        for hop in range(1, hops + 1):
+            walk = (
+                walk.join(next_hop, walk["inherited_role"] == next_hop["_via"])
+                .select("holder_role", F.col("_next").alias("inherited_role"))
+                .where(F.col("holder_role") != F.col("inherited_role"))
+                .distinct()
+            )
+            level = walk.withColumn("depth", F.lit(depth + hop))
+            candidates = level if candidates is None else candidates.unionByName(level)
+        shortest = candidates.groupBy("holder_role", "inherited_role").agg(F.min("depth").alias("depth"))
         pairs = known.select("holder_role", "inherited_role")
-        new = cut_lineage(
-            step.join(pairs, ["holder_role", "inherited_role"], "left_anti").withColumn("depth", F.lit(depth))
-        )
-        if new.isEmpty():
+        new, added = materialise(shortest.join(pairs, ["holder_role", "inherited_role"], "left_anti"))
+        if not added:
             break
+        depth += hops
         known = known.unionByName(new)
-        frontier = new
+        frontier = new.where(F.col("depth") == F.lit(depth))
+        reached = added
     return known.select("holder_role", "inherited_role", F.col("depth").cast("int"))
 
 

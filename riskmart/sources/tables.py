@@ -72,21 +72,26 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     return None
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` so later iterations do not replay its lineage.
-
-    Uses a reliable checkpoint in the shared checkpoint folder when the cluster
-    names one; otherwise keeps the data cached, which Spark can still rebuild
-    from lineage if an executor is lost.
+def materialise(df: DataFrame) -> tuple[DataFrame, int]:
+    """Compute ``df`` once, cut its lineage, and return it with its row count.
+
+    The rows are written as a Parquet table in a new folder under the shared
+    checkpoint folder the cluster names in ``spark.checkpoint.dir`` (or under
+    the warehouse when none is set) and read back, so later plans start from
+    those files: one job to compute and write, sized by adaptive execution,
+    and a count answered from the files' footers.
     """
-    cached = df.persist()
-    if checkpoint_root(df.sparkSession):
-        # Persisting first lets the checkpoint write reuse the computed blocks.
-        checkpointed = cached.checkpoint(eager=True)
-        cached.unpersist()
-        return checkpointed
-    cached.count()
-    return cached
+    spark = df.sparkSession
+    shared = checkpoint_root(spark)
+    folder = f"{shared.rstrip('/')}/riskmart-{uuid.uuid4().hex}" if shared else scratch_location(spark, "materialised")
+    df.write.parquet(folder)
+    written = spark.read.schema(df.schema).parquet(folder)
+    return written, written.count()
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """``materialise`` without the count."""
+    return materialise(df)[0]
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
