@@ -280,3 +280,31 @@ def escalation_rates(enriched: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("alerts"),
         F.count_if(F.col("alert_status") == F.lit(ESCALATED_STATUS)).alias("escalated_alerts"),
     ).withColumn("escalation_rate", F.col("escalated_alerts") / F.col("alerts"))
+
+
+# Upper bounds, in days open, of the aging buckets of open alerts; older alerts fall in the last bucket.
+AGING_BUCKETS = [(7, "0-7"), (30, "8-30"), (90, "31-90")]
+OLDEST_BUCKET = "91+"
+FUTURE_BUCKET = "future"
+
+
+def alert_aging(staged_alerts: DataFrame, as_of: dt.date) -> DataFrame:
+    """Open alerts per severity and age bucket, with the oldest age in each.
+
+    An alert is open when its trimmed status is set and is not a closing
+    status; alerts dated after ``as_of`` fall in their own bucket. Each alert
+    row counts once (no customer join), so the counts add up to the open
+    alerts of the raw table.
+    """
+    status = F.col("alert_status")
+    days = F.datediff(date_lit(as_of), F.col("alert_date"))
+    is_open = status.isNotNull() & ~status.isin(CLOSED_STATUSES) & F.col("alert_date").isNotNull()
+    bucket = F.when(days < 0, F.lit(FUTURE_BUCKET))
+    for bound, label in AGING_BUCKETS:
+        bucket = bucket.when(days <= bound, F.lit(label))
+    bucket = bucket.otherwise(F.lit(OLDEST_BUCKET))
+    return (
+        staged_alerts.where(is_open)
+        .groupBy("alert_severity", bucket.alias("aging_bucket"))
+        .agg(F.count(F.lit(1)).alias("open_alerts"), F.max(days).cast("bigint").alias("oldest_days"))
+    )

@@ -386,3 +386,35 @@ def approx_quantiles(
         "row_count",
         *[F.col("_q")[i].cast("double").alias(name) for i, name in enumerate(names)],
     )
+
+
+def customer_concentration(txns: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` customers with most ledger rows (ties by id) and their shares of rows and positive volume.
+
+    Rows are counted per customer with map-side partial aggregation, so a
+    customer holding a large share of the ledger costs no more than any other;
+    the totals are one-row aggregates and the ranking a distributed top-k.
+    """
+    positive = F.when(F.col("amount") > 0, F.col("amount"))
+    per = (
+        txns.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id")
+        .agg(F.count(F.lit(1)).alias("transactions"), F.sum(positive).alias("positive_volume"))
+    )
+    totals = per.agg(F.sum("transactions").alias("rows"), F.sum("positive_volume").alias("volume")).first()
+    order = [F.desc("transactions"), F.asc("customer_id")]
+    top = per.orderBy(*order).limit(k)
+
+    def share(column: str, total) -> Column:
+        if not total:
+            return F.lit(None).cast("double")
+        return (F.col(column).cast("double") * 100.0 / F.lit(float(total))).cast("double")
+
+    return top.select(
+        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
+        "customer_id",
+        "transactions",
+        share("transactions", totals["rows"]).alias("pct_of_transactions"),
+        F.coalesce(F.col("positive_volume"), F.lit(0)).cast("decimal(23,2)").alias("positive_volume"),
+        share("positive_volume", totals["volume"]).alias("pct_of_positive_volume"),
+    )

@@ -92,6 +92,8 @@ def reference_jobs() -> dict[str, tuple[Job, str]]:
         "upsert_alert_updates": (incremental.upsert_alert_updates, incremental.UPSERT_ALERT_UPDATES_SQL),
         "streaming_alert_upserts": (streams.streaming_alert_upserts, incremental.UPSERT_ALERT_UPDATES_SQL),
         "streaming_daily_summary": (streams.streaming_daily_summary, warehouse.DAILY_SUMMARY_SQL),
+        "alert_aging": (warehouse.alert_aging, warehouse.ALERT_AGING_SQL),
+        "customer_concentration": (profiling.customer_concentration, profiling.CUSTOMER_CONCENTRATION_SQL),
     }
 
 

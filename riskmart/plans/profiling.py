@@ -245,3 +245,17 @@ INACTIVE_WITH_ACTIVITY_SQL = """WITH pairs AS (
 tx AS (SELECT customer_id, count(*) AS n FROM bank_transactions WHERE customer_id IS NOT NULL GROUP BY 1)
 SELECT account_status, count(*) AS customers_with_activity, CAST(sum(n) AS BIGINT) AS transaction_rows
 FROM pairs JOIN tx USING (customer_id) GROUP BY 1"""
+
+
+def customer_concentration(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    return ops.customer_concentration(read_source(spark, "bank_transactions", source_dir), k)
+
+
+CUSTOMER_CONCENTRATION_SQL = """WITH per AS (
+  SELECT customer_id, count(*) AS transactions, sum(amount) FILTER (WHERE amount > 0) AS positive_volume
+  FROM bank_transactions WHERE customer_id IS NOT NULL GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY transactions DESC, customer_id) AS INTEGER) AS rank, customer_id,
+       transactions, 100.0 * transactions / sum(transactions) OVER () AS pct_of_transactions,
+       CAST(coalesce(positive_volume, 0) AS DECIMAL(23,2)) AS positive_volume,
+       100.0 * CAST(positive_volume AS DOUBLE) / CAST(sum(positive_volume) OVER () AS DOUBLE) AS pct_of_positive_volume
+FROM per ORDER BY transactions DESC, customer_id LIMIT 10"""

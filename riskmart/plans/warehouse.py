@@ -260,3 +260,20 @@ UNION ALL SELECT 'mart_daily_transaction_summary', 'table',
 UNION ALL SELECT 'mart_compliance_dashboard', 'table',
   (SELECT count(*) FROM stg_a a LEFT JOIN stg_c c ON a.customer_id = c.customer_id)
 UNION ALL SELECT 'mart_customer_risk_profile', 'table', (SELECT count(*) FROM stg_c)"""
+
+
+def alert_aging(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Open alerts per staged severity and age bucket at ``as_of``."""
+    return marts.alert_aging(staged_alerts(spark, source_dir), as_of)
+
+
+ALERT_AGING_SQL = f"""WITH {sqlparts.STAGED_ALERTS_CTE},
+aged AS (
+  SELECT alert_severity, date_diff('day', alert_date, {sqlparts.AS_OF_SQL}) AS days FROM stg_a
+  WHERE alert_status IS NOT NULL AND alert_status NOT IN ('Closed - SAR Filed', 'Closed - No Action')
+    AND alert_date IS NOT NULL)
+SELECT alert_severity,
+       CASE WHEN days < 0 THEN 'future' WHEN days <= 7 THEN '0-7' WHEN days <= 30 THEN '8-30'
+            WHEN days <= 90 THEN '31-90' ELSE '91+' END AS aging_bucket,
+       count(*) AS open_alerts, CAST(max(days) AS BIGINT) AS oldest_days
+FROM aged GROUP BY 1, 2"""

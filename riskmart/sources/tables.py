@@ -13,7 +13,6 @@ import os
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskmart.sources.schemas import RAW_SCHEMAS
 
@@ -29,10 +28,6 @@ def read_source(spark: SparkSession, name: str, location: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(location, name))
 
 
-def read_sources(spark: SparkSession, location: str, *names: str) -> list[DataFrame]:
-    return [read_source(spark, n, location) for n in names]
-
-
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Expose a lazily computed model under ``name`` without storing it."""
     df.createOrReplaceTempView(name)
@@ -137,11 +132,3 @@ def read_table(
     reader = spark.read.schema(schema) if schema else spark.read
     df = reader.parquet(path)
     return df.select(*columns) if columns else df
-
-
-def stored_columns(df: DataFrame) -> list[str]:
-    return [f.name for f in df.schema.fields]
-
-
-def literal_date(value) -> Column:
-    return F.lit(value).cast("date")

@@ -245,3 +245,36 @@ def test_profiling_referential_integrity_marks_missing_columns(spark):
     ]).collect()
     assert [(r.status, r.orphan_rows, r.null_rows, r.orphan_keys) for r in rows] == [
         ("FAIL", 1, 1, 1), ("N/A", None, None, None)]
+
+
+def test_alert_trend_pivot_round_trips_to_the_monthly_counts(spark, odd_dir):
+    from riskmart.plans import dashboard
+
+    trend = dashboard.monthly_alert_trend(spark, odd_dir).where(
+        F.col("month").isNotNull() & F.col("severity").isNotNull()
+    )
+    pivot = dashboard.alert_trend_pivot(spark, odd_dir)
+    severities = [c for c in pivot.columns if c != "month"]
+    long = {(r.month, r.severity): r.alert_count for r in trend.collect()}
+    assert sorted(severities) == sorted({s for _, s in long})
+    for row in pivot.collect():
+        for s in severities:
+            assert row[s] == long.get((row.month, s), 0)
+    assert pivot.count() == len({m for m, _ in long})
+    chosen = dashboard.alert_trend_pivot(spark, odd_dir, ["High", "Low"])
+    assert chosen.columns == ["month", "High", "Low"]
+    assert dashboard.alert_trend_pivot(spark, odd_dir, []).count() == 0
+
+
+def test_segment_risk_pivot_round_trips_to_the_long_form(spark, odd_dir):
+    from riskmart.plans import dashboard
+
+    long = {(r.client_segment, r.risk_rating): r.total_alerts
+            for r in dashboard.segment_risk_alerts(spark, odd_dir).collect()}
+    pivot = dashboard.segment_risk_pivot(spark, odd_dir)
+    ratings = [c for c in pivot.columns if c != "client_segment"]
+    assert sorted(ratings) == sorted({r for _, r in long})
+    for row in pivot.collect():
+        for r in ratings:
+            assert row[r] == long.get((row.client_segment, r), 0)
+    assert {r.client_segment for r in pivot.collect()} == {s for s, _ in long}
