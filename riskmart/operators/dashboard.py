@@ -11,9 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskmart.functions.ranking import positions
+
 
 def _positive(amount: str = "amount") -> Column:
     return F.when(F.col(amount) > 0, F.col(amount))
@@ -98,8 +100,7 @@ def filter_options(alerts: DataFrame, customers: DataFrame) -> DataFrame:
         F.lit("segment").alias("dimension"), F.col("client_segment").alias("value")
     )
     options = severities.distinct().unionByName(segments.distinct())
-    window = Window.partitionBy("dimension").orderBy("value")
-    return options.withColumn("position", F.row_number().over(window).cast("int"))
+    return positions(options, "dimension", "value").select("dimension", "value", "position")
 
 
 def selected(column: str, values: Sequence[str] | None) -> Column:

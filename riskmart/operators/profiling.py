@@ -238,15 +238,19 @@ def value_distribution(df: DataFrame, table: str, columns: Sequence[str]) -> Dat
                             for c in columns])).alias("p")
     ).select("p.column_name", "p.value")
     counts = pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("row_count"))
-    per_column = Window.partitionBy("column_name")
+    # One row per profiled column: a bound known from the arguments, so it is broadcast.
     non_null = F.when(F.col("value").isNotNull(), F.col("row_count"))
-    return counts.select(
+    per_column = counts.groupBy("column_name").agg(
+        F.sum("row_count").alias("_rows"),
+        (F.max(non_null) / F.min(non_null)).cast("double").alias("max_min_ratio"),
+    )
+    return counts.join(F.broadcast(per_column), "column_name").select(
         F.lit(table).alias("table_name"),
         "column_name",
         "value",
         "row_count",
-        (F.col("row_count") * 100.0 / F.sum("row_count").over(per_column)).cast("double").alias("pct"),
-        (F.max(non_null).over(per_column) / F.min(non_null).over(per_column)).cast("double").alias("max_min_ratio"),
+        (F.col("row_count") * 100.0 / F.col("_rows")).cast("double").alias("pct"),
+        "max_min_ratio",
     )
 
 

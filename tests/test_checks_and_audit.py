@@ -278,3 +278,16 @@ def test_segment_risk_pivot_round_trips_to_the_long_form(spark, odd_dir):
         for r in ratings:
             assert row[r] == long.get((row.client_segment, r), 0)
     assert {r.client_segment for r in pivot.collect()} == {s for s, _ in long}
+
+
+def test_positions_across_many_partitions_match_a_sort(spark):
+    from riskmart.functions.ranking import positions
+
+    rows = [("a", f"v{i:05d}") for i in range(0, 3000, 3)] + [("b", f"w{i:04d}") for i in range(700)]
+    df = spark.createDataFrame(rows, "dimension string, value string").repartition(13)
+    got = {(r.dimension, r.value): r.position for r in positions(df, "dimension", "value").collect()}
+    expected = {}
+    for dim in ("a", "b"):
+        for i, v in enumerate(sorted(v for d, v in rows if d == dim)):
+            expected[(dim, v)] = i + 1
+    assert got == expected
