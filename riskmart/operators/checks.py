@@ -84,13 +84,22 @@ def check_relationship(child: DataFrame, column: str, parent: DataFrame, field_n
     return child.where(F.col(column).isNotNull()).join(keys, column, "left_anti")
 
 
+def _parent_keys(parent: DataFrame, field_name: str, alias: str) -> DataFrame:
+    return parent.select(F.col(field_name).alias(alias)).where(F.col(alias).isNotNull()).distinct()
+
+
 def orphan_keys(child: DataFrame, column: str, parent: DataFrame, field_name: str) -> DataFrame:
-    """Distinct orphan keys of a relationship with the child rows carrying each."""
-    return (
-        check_relationship(child, column, parent, field_name)
+    """Distinct orphan keys of a relationship with the child rows carrying each.
+
+    Child rows are counted per key before the anti join, so a key held by a
+    third of all rows is one row by the time anything is joined.
+    """
+    per_key = (
+        child.where(F.col(column).isNotNull())
         .groupBy(column)
         .agg(F.count(F.lit(1)).alias("orphan_rows"))
     )
+    return per_key.join(_parent_keys(parent, field_name, column), column, "left_anti")
 
 
 def check_between(df: DataFrame, column: str, lo, hi) -> DataFrame:
@@ -128,19 +137,16 @@ def check_rate(df: DataFrame, predicate: Column, lo: float, hi: float, severity:
 def check_orphan_rate(child: DataFrame, column: str, parent: DataFrame, field_name: str, max_rate: float) -> DataFrame:
     """Foreign-key test with a tolerance: NULL or unmatched keys over all child rows.
 
-    Parent keys are deduplicated before the join so repeated parents never
-    multiply child rows; the rate is aggregated before it is compared.
+    Child rows are counted per key and parent keys deduplicated before the
+    join, so repeated parents never multiply child rows and a hot key is a
+    single row; the rate is aggregated before it is compared.
     """
-    keys = (
-        parent.select(F.col(field_name).alias("_key"))
-        .where(F.col("_key").isNotNull())
-        .distinct()
-        .withColumn("_matched", F.lit(True))
-    )
-    flagged = child.select(F.col(column).alias("_key")).join(keys, "_key", "left")
+    keys = _parent_keys(parent, field_name, "_key").withColumn("_matched", F.lit(True))
+    per_key = child.groupBy(F.col(column).alias("_key")).agg(F.count(F.lit(1)).alias("_rows"))
+    flagged = per_key.join(keys, "_key", "left")
     counted = flagged.agg(
-        F.count(F.lit(1)).alias("total"),
-        F.count_if(F.col("_matched").isNull()).alias("orphans"),
+        F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("total"),
+        F.coalesce(F.sum(F.when(F.col("_matched").isNull(), F.col("_rows"))), F.lit(0)).cast("bigint").alias("orphans"),
     )
     rate = F.when(F.col("total") > 0, F.col("orphans") / F.col("total")).cast("double")
     return counted.select(
@@ -250,9 +256,9 @@ def run_suite(models: dict[str, DataFrame], suite: Sequence[ModelTests]) -> Data
                 )
             )
         for column, parent_model, parent_field in spec.relationships:
-            orphans = check_relationship(df, column, models[parent_model], parent_field)
+            orphans = orphan_keys(df, column, models[parent_model], parent_field)
             results.append(
-                orphans.agg(F.count(F.lit(1)).alias("failures")).select(
+                orphans.agg(F.coalesce(F.sum("orphan_rows"), F.lit(0)).alias("failures")).select(
                     F.lit(spec.model).alias("model"), F.lit("relationships").alias("test"),
                     F.lit(column).alias("column_name"), F.col("failures").cast("bigint"),
                 )

@@ -307,12 +307,15 @@ def referential_integrity(relationships: Sequence[Relationship]) -> DataFrame:
                 .distinct()
                 .withColumn("_matched", F.lit(True))
             )
-            flagged = rel.child.select(F.col(rel.column).alias("_key")).join(keys, "_key", "left")
+            # Child rows are counted per key first: the join then sees one row per key.
+            per_key = rel.child.groupBy(F.col(rel.column).alias("_key")).agg(F.count(F.lit(1)).alias("_rows"))
+            flagged = per_key.join(keys, "_key", "left")
             orphan = F.col("_key").isNotNull() & F.col("_matched").isNull()
             row = flagged.agg(
-                F.count_if(orphan).alias("orphan_rows"),
-                F.count_if(F.col("_key").isNull()).alias("null_rows"),
-                F.count_distinct(F.when(orphan, F.col("_key"))).alias("orphan_keys"),
+                F.coalesce(F.sum(F.when(orphan, F.col("_rows"))), F.lit(0)).cast("bigint").alias("orphan_rows"),
+                F.coalesce(F.sum(F.when(F.col("_key").isNull(), F.col("_rows"))), F.lit(0)).cast("bigint")
+                .alias("null_rows"),
+                F.count_if(orphan).alias("orphan_keys"),
             ).select(
                 F.lit(label_child).alias("child"),
                 F.lit(label_parent).alias("parent"),
