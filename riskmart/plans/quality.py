@@ -164,7 +164,7 @@ def data_test_suite() -> list[checks.ModelTests]:
 
 def run_data_tests(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the staged views and marts, then run the whole suite over them."""
-    warehouse.build_all_marts(spark, source_dir)
+    warehouse.publish_and_build(spark, source_dir)
     models = {
         staging.STAGED_CUSTOMERS_VIEW: spark.table(staging.STAGED_CUSTOMERS_VIEW),
         staging.STAGED_TRANSACTIONS_VIEW: spark.table(staging.STAGED_TRANSACTIONS_VIEW),

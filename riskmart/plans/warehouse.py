@@ -117,16 +117,16 @@ def customer_risk_profile_mart(spark: SparkSession, source_dir: str) -> DataFram
     return read_table(spark, path, marts.RISK_PROFILE_COLUMNS)
 
 
-def build_all_marts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Publish the three staged views, then build the three marts in dependency order.
+def publish_and_build(spark: SparkSession, source_dir: str) -> dict[str, tuple[str, str | DataFrame]]:
+    """Publish the three staged views, then build the three marts from them in dependency order.
 
-    Returns one row per published object with its kind and row count.
+    Returns, per published object, its kind and its view DataFrame or table path.
     """
-    views = [
-        (staging.STAGED_CUSTOMERS_VIEW, stage_customers(spark, source_dir)),
-        (staging.STAGED_TRANSACTIONS_VIEW, stage_transactions(spark, source_dir)),
-        (staging.STAGED_ALERTS_VIEW, stage_alerts(spark, source_dir)),
-    ]
+    views = {
+        staging.STAGED_CUSTOMERS_VIEW: stage_customers(spark, source_dir),
+        staging.STAGED_TRANSACTIONS_VIEW: stage_transactions(spark, source_dir),
+        staging.STAGED_ALERTS_VIEW: stage_alerts(spark, source_dir),
+    }
     # Marts read the published views, so the build follows the model dependencies.
     customers = spark.table(staging.STAGED_CUSTOMERS_VIEW)
     txns = spark.table(staging.STAGED_TRANSACTIONS_VIEW)
@@ -139,12 +139,24 @@ def build_all_marts(spark: SparkSession, source_dir: str) -> DataFrame:
     risk_path = mart_path(spark, source_dir, marts.RISK_MART)
     write_risk_mart(marts.customer_risk_profile(customers, txns, alerts), risk_path)
 
-    rows = [(name, "view", df.count()) for name, df in views]
-    rows += [
-        (marts.DAILY_MART, "table", read_table(spark, daily_path, schema=marts.DAILY_SCHEMA).count()),
-        (marts.COMPLIANCE_MART, "table", read_table(spark, compliance_path).count()),
-        (marts.RISK_MART, "table", read_table(spark, risk_path).count()),
-    ]
+    built: dict[str, tuple[str, str | DataFrame]] = {name: ("view", df) for name, df in views.items()}
+    built[marts.DAILY_MART] = ("table", daily_path)
+    built[marts.COMPLIANCE_MART] = ("table", compliance_path)
+    built[marts.RISK_MART] = ("table", risk_path)
+    return built
+
+
+def build_all_marts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Nightly run: publish the staged views and build the marts, then report each object's row count."""
+    rows = []
+    for name, (kind, target) in publish_and_build(spark, source_dir).items():
+        if kind == "view":
+            count = target.count()
+        elif name == marts.DAILY_MART:
+            count = read_table(spark, target, schema=marts.DAILY_SCHEMA).count()
+        else:
+            count = read_table(spark, target).count()
+        rows.append((name, kind, count))
     return spark.createDataFrame(rows, "object_name string, object_kind string, row_count bigint")
 
 
