@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskmart.functions.columns import cents, from_cents
 from riskmart.functions.keys import fast_surrogate_key
 
 TRANSACTION_KEY_COLUMNS = ["transaction_id", "transaction_date", "customer_id", "transaction_type", "amount"]
@@ -26,7 +27,7 @@ def link_alerts_to_transactions(alerts: DataFrame, txns: DataFrame, days: int =
         .groupBy("customer_id", "transaction_date")
         .agg(
             F.count(F.lit(1)).alias("n"),
-            F.sum("amount").alias("amount_sum"),
+            F.sum(cents("amount")).alias("amount_cents"),
             F.count_if(F.col("amount") < 0).alias("negatives"),
         )
     )
@@ -45,7 +46,7 @@ def link_alerts_to_transactions(alerts: DataFrame, txns: DataFrame, days: int =
         .groupBy("customer_id", "alert_date")
         .agg(
             F.sum("n").alias("_linked"),
-            F.sum("amount_sum").alias("_amount"),
+            F.sum("amount_cents").alias("_amount_cents"),
             F.sum("negatives").alias("_negatives"),
             F.min("transaction_date").alias("first_linked_date"),
             F.max("transaction_date").alias("last_linked_date"),
@@ -57,7 +58,7 @@ def link_alerts_to_transactions(alerts: DataFrame, txns: DataFrame, days: int =
         "alert_date",
         "customer_id",
         F.coalesce(F.col("_linked"), F.lit(0)).cast("bigint").alias("linked_transactions"),
-        F.col("_amount").cast("decimal(23,2)").alias("linked_amount"),
+        from_cents("_amount_cents", 23).alias("linked_amount"),
         F.coalesce(F.col("_negatives"), F.lit(0)).cast("bigint").alias("negative_linked"),
         "first_linked_date",
         "last_linked_date",

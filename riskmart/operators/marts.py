@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskmart.functions.columns import date_lit, exact_mean
+from riskmart.functions.columns import cents, date_lit, exact_mean, from_cents
 from riskmart.functions.joins import broadcast_if_small
 from riskmart.operators.risk_rules import classify_risk
 
@@ -59,24 +59,25 @@ def daily_flow_aggregates(staged_txns: DataFrame, keys: list[str] = DAILY_KEYS)
     Kept separate so streaming and incremental refreshes can merge partial
     results before computing the mean.
     """
-    amt = F.col("transaction_amount")
+    amt = cents("transaction_amount")
     return staged_txns.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("transaction_count"),
-        F.sum(F.when(_is_credit(), amt).otherwise(F.lit(0))).alias("total_credit_amount"),
-        F.sum(F.when(_is_debit(), amt).otherwise(F.lit(0))).alias("total_debit_amount"),
-        F.sum(F.when(_is_credit(), amt).when(_is_debit(), -amt).otherwise(F.lit(0))).alias("net_flow"),
-        F.sum(amt).alias("amount_sum"),
+        F.sum(F.when(_is_credit(), amt).otherwise(F.lit(0))).alias("credit_cents"),
+        F.sum(F.when(_is_debit(), amt).otherwise(F.lit(0))).alias("debit_cents"),
+        F.sum(F.when(_is_credit(), amt).when(_is_debit(), -amt).otherwise(F.lit(0))).alias("net_cents"),
+        F.sum(amt).alias("amount_cents"),
         F.count(amt).alias("amount_count"),
     )
 
 
 def finish_daily_summary(partials: DataFrame) -> DataFrame:
-    return partials.select(
+    """Money columns of the partial aggregates (whole cents) as the mart's decimals."""
+    return partials.withColumn("amount_sum", from_cents("amount_cents", 28)).select(
         *DAILY_KEYS,
         F.col("transaction_count").cast("bigint"),
-        F.col("total_credit_amount").cast("decimal(28,2)"),
-        F.col("total_debit_amount").cast("decimal(28,2)"),
-        F.col("net_flow").cast("decimal(28,2)"),
+        from_cents("credit_cents", 28).alias("total_credit_amount"),
+        from_cents("debit_cents", 28).alias("total_debit_amount"),
+        from_cents("net_cents", 28).alias("net_flow"),
         exact_mean("amount_sum", "amount_count", 6, 22).alias("average_transaction_amount"),
     )
 
@@ -156,24 +157,27 @@ def compliance_dashboard(enriched: DataFrame) -> DataFrame:
 
 def customer_transaction_summary(staged_txns: DataFrame) -> DataFrame:
     """Ten transaction metrics per customer id (NULL ids dropped: they match no customer)."""
-    amt = F.col("transaction_amount")
+    amt = cents("transaction_amount")
     return (
         staged_txns.where(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
         .agg(
             F.count(F.lit(1)).alias("total_transactions"),
-            F.sum(amt).alias("total_transaction_amount"),
+            F.sum(amt).alias("_amount_cents"),
             F.count(amt).alias("_amount_count"),
             F.min("transaction_date").alias("first_transaction_date"),
             F.max("transaction_date").alias("last_transaction_date"),
             F.count_distinct("account_type").alias("distinct_account_types"),
             F.count_distinct("currency").alias("distinct_currencies"),
             F.count_if(F.col("is_negative_amount")).alias("negative_amount_count"),
-            F.sum(F.when(_is_credit(), amt).otherwise(F.lit(0))).alias("total_credits"),
-            F.sum(F.when(_is_debit(), amt).otherwise(F.lit(0))).alias("total_debits"),
+            F.sum(F.when(_is_credit(), amt).otherwise(F.lit(0))).alias("_credit_cents"),
+            F.sum(F.when(_is_debit(), amt).otherwise(F.lit(0))).alias("_debit_cents"),
         )
+        .withColumn("total_transaction_amount", from_cents("_amount_cents", 28))
+        .withColumn("total_credits", from_cents("_credit_cents", 28))
+        .withColumn("total_debits", from_cents("_debit_cents", 28))
         .withColumn("avg_transaction_amount", exact_mean("total_transaction_amount", "_amount_count", 2, 18))
-        .drop("_amount_count")
+        .drop("_amount_count", "_amount_cents", "_credit_cents", "_debit_cents")
     )
 
 
