@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskmart.functions.columns import date_lit
@@ -76,47 +76,48 @@ def refresh_daily_summary(
     return read_table(spark, stored_path, marts.DAILY_COLUMNS, marts.DAILY_SCHEMA)
 
 
-def _state(updated_at: Column) -> Column:
-    """Ordering of candidate states of one alert: newest first, then the tie rules.
-
-    Structs compare field by field with NULL lowest; strings by code point.
+def upsert_by_key(
+    stored: DataFrame,
+    updates: DataFrame,
+    key: str,
+    version: str,
+    tie_breakers: list[str],
+    columns: list[str],
+) -> DataFrame:
+    """Merge ``updates`` into ``stored`` by ``key``: newest ``version`` wins, ties broken by ``tie_breakers``.
+
+    ``stored`` rows with a NULL ``version`` were never updated. Per key the
+    winner is the greatest (version, *tie_breakers) among the updates and any
+    previously merged row, compared field by field with NULL lowest, so an
+    older change arriving late never replaces a newer one and repeated rows
+    change nothing. It is one aggregate per key (no sort of whole groups).
+    Stored rows of a key with a winner are replaced by it; every other stored
+    row, repeats and NULL keys included, is kept as it is.
     """
-    return F.struct(
-        updated_at.alias("last_updated_at"),
-        F.col("status"),
-        F.col("severity"),
-        F.col("alert_type"),
-        F.col("alert_date"),
-        F.col("customer_id"),
+    others = [c for c in columns if c not in (key, version)]
+    ordered = [version] + list(tie_breakers) + [c for c in others if c not in tie_breakers]
+    merged_before = stored.where(F.col(version).isNotNull()).select(*columns)
+    candidates = updates.select(*columns).unionByName(merged_before)
+    winners = candidates.groupBy(key).agg(F.max(F.struct(*ordered)).alias("_w")).select(
+        key, *[F.col(f"_w.{c}").alias(c) for c in ordered]
     )
+    untouched = stored.where(F.col(version).isNull()).join(winners.select(key), key, "left_anti")
+    return untouched.select(*columns).unionByName(winners.select(*columns))
+
+
+# Tie rule among changes with the same updated_at: greatest status, severity, alert type,
+# then alert date and customer id.
+ALERT_TIE_BREAKERS = ["status", "severity", "alert_type", "alert_date", "customer_id"]
 
 
 def merge_alert_updates(stored: DataFrame, updates: DataFrame) -> DataFrame:
-    """Merge a feed of alert changes into stored alerts by alert_id.
+    """Merge a feed of alert changes into stored alerts by alert_id (see ``upsert_by_key``).
 
     ``stored`` has the alert columns and ``last_updated_at`` (NULL for rows never
-    updated). Per alert_id the winner is the greatest state among the feed's
-    rows and any previously merged state, so an older change arriving late
-    never overwrites a newer one and repeated rows change nothing. Stored rows
-    of an id with a winner are replaced by it; every other stored row (repeats
-    and NULL ids included) is kept.
+    updated); the feed's ``updated_at`` is the version.
     """
     feed = updates.select(*ALERT_COLUMNS, F.col("updated_at").alias("last_updated_at"))
-    merged_before = stored.where(F.col("last_updated_at").isNotNull()).select(*MERGED_ALERT_COLUMNS)
-    candidates = feed.unionByName(merged_before)
-    winners = candidates.groupBy("alert_id").agg(F.max(_state(F.col("last_updated_at"))).alias("w")).select(
-        "alert_id",
-        F.col("w.alert_date").alias("alert_date"),
-        F.col("w.customer_id").alias("customer_id"),
-        F.col("w.alert_type").alias("alert_type"),
-        F.col("w.status").alias("status"),
-        F.col("w.severity").alias("severity"),
-        F.col("w.last_updated_at").alias("last_updated_at"),
-    )
-    untouched = stored.where(F.col("last_updated_at").isNull()).join(
-        winners.select("alert_id"), "alert_id", "left_anti"
-    )
-    return untouched.select(*MERGED_ALERT_COLUMNS).unionByName(winners.select(*MERGED_ALERT_COLUMNS))
+    return upsert_by_key(stored, feed, "alert_id", "last_updated_at", ALERT_TIE_BREAKERS, MERGED_ALERT_COLUMNS)
 
 
 def as_stored_alerts(alerts: DataFrame) -> DataFrame:
