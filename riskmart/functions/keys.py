@@ -23,7 +23,7 @@ NULL_TOKEN = "_null_"
 
 def _key_text(col: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.StringType):
-        escaped = F.regexp_replace(col, r"([\\|])", r"\\$1")
+        escaped = F.replace(F.replace(col, F.lit("\\"), F.lit("\\\\")), F.lit(SEPARATOR), F.lit("\\" + SEPARATOR))
         return (
             F.when(col.isNull(), F.lit(NULL_TOKEN))
             .when(escaped == F.lit(NULL_TOKEN), F.lit("\\" + NULL_TOKEN))
