@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from riskmart.functions.columns import date_lit
 from riskmart.operators import marts
-from riskmart.sources.tables import read_table
+from riskmart.sources.tables import read_table, shuffle_partitions
 
 ALERT_COLUMNS = ["alert_id", "alert_date", "customer_id", "alert_type", "status", "severity"]
 MERGED_ALERT_COLUMNS = ALERT_COLUMNS + ["last_updated_at"]
@@ -55,7 +55,7 @@ def refresh_daily_summary(
     """
     stored = read_table(spark, stored_path)
     expected = marts.daily_transaction_summary(staged_txns)
-    writers = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    writers = shuffle_partitions(spark)
     if _schema_signature(stored) != _schema_signature(expected):
         raise SchemaChangedError(f"stored daily mart at {stored_path} has schema {stored.schema.simpleString()}")
     newest = newest_date(stored, "transaction_date")

@@ -89,6 +89,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return materialise(df)[0]
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's shuffle partition count, or the default parallelism when it is not a number."""
+    value = spark.conf.get("spark.sql.shuffle.partitions", None)
+    try:
+        return max(1, int(value))
+    except (TypeError, ValueError):
+        return max(1, spark.sparkContext.defaultParallelism)
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Replace the table at ``path`` in full."""
     writer = df.write.mode("overwrite").format("parquet")
@@ -115,7 +124,7 @@ def write_clustered(
     if partition_by:
         # An explicit task count keeps the folders spread over many writers;
         # left to adaptive coalescing, one task would write every folder in turn.
-        writers = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        writers = shuffle_partitions(df.sparkSession)
         laid_out = df.repartition(writers, *partition_by).sortWithinPartitions(*keys)
     else:
         laid_out = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
