@@ -20,12 +20,15 @@ from riskmart.streaming import versions
 
 
 def _merge_batch(target: str):
+    tracker = versions.VersionTracker(target)
+
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         version = batch_id + 1
-        previous = versions.latest_version(spark, target, below=version)
+        previous = tracker.previous(spark, version)
         stored = versions.read_version(spark, target, previous).select(*MERGED_ALERT_COLUMNS)
         versions.write_version(merge_alert_updates(stored, batch), target, version)
+        tracker.committed(version)
 
     return merge
 

@@ -22,10 +22,12 @@ from riskmart.streaming import versions
 
 
 def _changed_groups_upsert(target: str):
+    tracker = versions.VersionTracker(target)
+
     def upsert(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         changed = marts.finish_daily_summary(batch)
-        previous = versions.latest_version(spark, target, below=batch_id)
+        previous = tracker.previous(spark, batch_id)
         if previous is None:
             merged = changed
         else:
@@ -38,6 +40,7 @@ def _changed_groups_upsert(target: str):
             kept = stored.join(keys, cond, "left_anti")
             merged = kept.unionByName(changed)
         versions.write_version(merged, target, batch_id)
+        tracker.committed(batch_id)
 
     return upsert
 

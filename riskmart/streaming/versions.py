@@ -42,3 +42,27 @@ def read_latest(spark: SparkSession, path: str) -> DataFrame | None:
 
 def write_version(df: DataFrame, path: str, version: int) -> None:
     df.write.mode("overwrite").parquet(version_path(path, version))
+
+
+class VersionTracker:
+    """Newest committed version of one streamed table, listed once per start.
+
+    Micro-batches run one after another, so after the first listing the
+    newest version is simply the last one written; a restarted stream (a new
+    tracker) lists the folder again and so sees everything committed before.
+    """
+
+    def __init__(self, path: str):
+        self.path = path
+        self._latest: int | None = None
+        self._listed = False
+
+    def previous(self, spark: SparkSession, version: int) -> int | None:
+        """Newest version below ``version``."""
+        if not self._listed or self._latest is None or self._latest >= version:
+            self._latest = latest_version(spark, self.path, below=version)
+            self._listed = True
+        return self._latest
+
+    def committed(self, version: int) -> None:
+        self._latest = version
