@@ -30,14 +30,27 @@ def rows_with_nulls(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.where(any_null).withColumn("null_columns", names)
 
 
-def check_unique(df: DataFrame, column: str) -> DataFrame:
-    """Non-NULL values seen more than once, with their counts."""
-    return (
+def check_unique(df: DataFrame, column: str, hex_digest: bool = False) -> DataFrame:
+    """Non-NULL values seen more than once, with their counts.
+
+    With ``hex_digest`` the column holds hex digests (the surrogate keys):
+    values are grouped by their bytes, one-to-one with the text and half its
+    size, so the shuffle carries half as much.
+    """
+    if not hex_digest:
+        return (
+            df.where(F.col(column).isNotNull())
+            .groupBy(column)
+            .agg(F.count(F.lit(1)).alias("occurrences"))
+            .where(F.col("occurrences") > 1)
+        )
+    grouped = (
         df.where(F.col(column).isNotNull())
-        .groupBy(column)
+        .groupBy(F.unhex(F.col(column)).alias("_digest"))
         .agg(F.count(F.lit(1)).alias("occurrences"))
         .where(F.col("occurrences") > 1)
     )
+    return grouped.select(F.lower(F.hex("_digest")).alias(column), "occurrences")
 
 
 def check_unique_combination(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -204,6 +217,7 @@ class ModelTests:
     model: str
     not_null: list[str] = field(default_factory=list)
     unique: list[str] = field(default_factory=list)
+    hex_digests: list[str] = field(default_factory=list)  # unique columns holding hex digests
     accepted_values: dict[str, list[str]] = field(default_factory=dict)
     relationships: list[tuple[str, str, str]] = field(default_factory=list)  # (column, parent model, field)
     unique_combinations: list[list[str]] = field(default_factory=list)
@@ -250,7 +264,7 @@ def run_suite(models: dict[str, DataFrame], suite: Sequence[ModelTests]) -> Data
             )
         for c in spec.unique:
             results.append(
-                check_unique(df, c).agg(F.count(F.lit(1)).alias("failures")).select(
+                check_unique(df, c, hex_digest=c in spec.hex_digests).agg(F.count(F.lit(1)).alias("failures")).select(
                     F.lit(spec.model).alias("model"), F.lit("unique").alias("test"),
                     F.lit(c).alias("column_name"), F.col("failures").cast("bigint"),
                 )

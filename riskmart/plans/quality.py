@@ -115,6 +115,7 @@ def data_test_suite() -> list[checks.ModelTests]:
             not_null=["surrogate_customer_key", "customer_id", "risk_rating", "account_status", "onboarding_date",
                       "total_assets_under_management", "client_segment"],
             unique=["surrogate_customer_key", "customer_id"],
+            hex_digests=["surrogate_customer_key"],
             accepted_values=_allowed("customers"),
         ),
         checks.ModelTests(
@@ -123,6 +124,7 @@ def data_test_suite() -> list[checks.ModelTests]:
                       "account_type", "transaction_type", "transaction_amount", "is_negative_amount",
                       "currency", "branch_city", "business_line"],
             unique=["surrogate_transaction_key"],
+            hex_digests=["surrogate_transaction_key"],
             accepted_values=_allowed("bank_transactions"),
             relationships=[("customer_id", stg_c, "customer_id")],
         ),
@@ -131,6 +133,7 @@ def data_test_suite() -> list[checks.ModelTests]:
             not_null=["surrogate_alert_key", "alert_id", "alert_date", "customer_id", "alert_type",
                       "alert_status", "alert_severity", "is_orphan_customer"],
             unique=["surrogate_alert_key"],
+            hex_digests=["surrogate_alert_key"],
             accepted_values={
                 "alert_type": ACCEPTED_VALUES[("compliance_alerts", "alert_type")],
                 "alert_status": ACCEPTED_VALUES[("compliance_alerts", "status")],
@@ -146,6 +149,7 @@ def data_test_suite() -> list[checks.ModelTests]:
             marts.COMPLIANCE_MART,
             not_null=["surrogate_alert_key", "alert_date", "customer_id"],
             unique=["surrogate_alert_key"],
+            hex_digests=["surrogate_alert_key"],
         ),
         checks.ModelTests(
             marts.RISK_MART,
@@ -153,6 +157,7 @@ def data_test_suite() -> list[checks.ModelTests]:
                       "onboarding_date", "total_assets_under_management", "client_segment",
                       "total_transactions", "total_transaction_amount", "total_alerts", "derived_risk_category"],
             unique=["surrogate_customer_risk_key", "customer_id"],
+            hex_digests=["surrogate_customer_risk_key"],
             accepted_values={
                 "risk_rating": ACCEPTED_VALUES[("customers", "risk_rating")],
                 "client_segment": ACCEPTED_VALUES[("customers", "client_segment")],

@@ -291,3 +291,14 @@ def test_positions_across_many_partitions_match_a_sort(spark):
         for i, v in enumerate(sorted(v for d, v in rows if d == dim)):
             expected[(dim, v)] = i + 1
     assert got == expected
+
+
+def test_unique_on_hex_digests_matches_unique_on_text(spark, odd_dir):
+    from riskmart.plans import warehouse
+
+    staged = warehouse.staged_transactions(spark, odd_dir)
+    text = {(r.surrogate_transaction_key, r.occurrences)
+            for r in checks.check_unique(staged, "surrogate_transaction_key").collect()}
+    digest = {(r.surrogate_transaction_key, r.occurrences)
+              for r in checks.check_unique(staged, "surrogate_transaction_key", hex_digest=True).collect()}
+    assert text == digest and text
