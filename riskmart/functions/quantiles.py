@@ -52,9 +52,21 @@ def exact_rank_values(df: DataFrame, column: str, ranks: list[int], buckets: int
 
 
 def exact_median(df: DataFrame, column: str, count: int, buckets: int = 1024) -> float | None:
-    """Middle value of ``count`` non-NULL values, or the mean of the two middle ones."""
+    """Middle value of ``count`` non-NULL values, or the mean of the two middle ones.
+
+    For an even count the upper middle value is either the lower one repeated
+    or the next larger value, which one more aggregate settles.
+    """
     if count == 0:
         return None
     lower, upper = (count + 1) // 2, count // 2 + 1
-    found = exact_rank_values(df, column, [lower, upper], buckets)
-    return (float(found[lower]) + float(found[upper])) / 2.0
+    low = exact_rank_values(df, column, [lower], buckets)[lower]
+    if upper == lower:
+        return float(low)
+    v = F.col(column)
+    row = df.agg(
+        F.count_if(v <= F.lit(low)).alias("at_or_below"),
+        F.min(F.when(v > F.lit(low), v)).alias("next_value"),
+    ).first()
+    high = low if row["at_or_below"] >= upper else row["next_value"]
+    return (float(low) + float(high)) / 2.0

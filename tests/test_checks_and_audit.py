@@ -302,3 +302,17 @@ def test_unique_on_hex_digests_matches_unique_on_text(spark, odd_dir):
     digest = {(r.surrogate_transaction_key, r.occurrences)
               for r in checks.check_unique(staged, "surrogate_transaction_key", hex_digest=True).collect()}
     assert text == digest and text
+
+
+def test_exact_median_of_even_and_odd_counts_with_repeats(spark):
+    from riskmart.functions.quantiles import exact_median
+
+    cases = {
+        (Decimal("1.00"), Decimal("2.00"), Decimal("3.00"), Decimal("4.00")): 2.5,
+        (Decimal("1.00"), Decimal("2.00"), Decimal("2.00"), Decimal("9.00")): 2.0,
+        (Decimal("-5.00"), Decimal("7.50"), Decimal("100.00")): 7.5,
+        (Decimal("3.00"),): 3.0,
+    }
+    for values, expected in cases.items():
+        df = spark.createDataFrame([(v,) for v in values] + [(None,)], "a decimal(13,2)")
+        assert exact_median(df, "a", len(values)) == expected
