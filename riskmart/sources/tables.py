@@ -84,11 +84,6 @@ def materialise(df: DataFrame) -> tuple[DataFrame, int]:
     return written, written.count()
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """``materialise`` without the count."""
-    return materialise(df)[0]
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle partition count, or the default parallelism when it is not a number."""
     value = spark.conf.get("spark.sql.shuffle.partitions", None)

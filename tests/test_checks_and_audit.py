@@ -316,3 +316,12 @@ def test_exact_median_of_even_and_odd_counts_with_repeats(spark):
     for values, expected in cases.items():
         df = spark.createDataFrame([(v,) for v in values] + [(None,)], "a decimal(13,2)")
         assert exact_median(df, "a", len(values)) == expected
+
+
+def test_relationship_check_returns_child_rows_without_parent(spark):
+    child = spark.createDataFrame([(1, "a"), (2, "b"), (2, "c"), (None, "d")], "customer_id bigint, tag string")
+    parent = spark.createDataFrame([(1,), (1,), (None,)], "customer_id bigint")
+    rows = sorted(r.tag for r in checks.check_relationship(child, "customer_id", parent, "customer_id").collect())
+    assert rows == ["b", "c"]
+    keys = {(r.customer_id, r.orphan_rows) for r in checks.orphan_keys(child, "customer_id", parent, "customer_id").collect()}
+    assert keys == {(2, 2)}
