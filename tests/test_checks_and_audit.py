@@ -325,3 +325,18 @@ def test_relationship_check_returns_child_rows_without_parent(spark):
     assert rows == ["b", "c"]
     keys = {(r.customer_id, r.orphan_rows) for r in checks.orphan_keys(child, "customer_id", parent, "customer_id").collect()}
     assert keys == {(2, 2)}
+
+
+def test_credits_by_service_families_group_and_share(spark):
+    rows = [
+        ("WAREHOUSE_METERING", 1, "w", TS(2026, 4, 1, 1), TS(2026, 4, 1, 2), Decimal("3.000000")),
+        ("CLOUD_SERVICES", 1, "c", TS(2026, 4, 1, 1), TS(2026, 4, 1, 2), Decimal("1.000000")),
+        ("PIPE", 2, "p", TS(2026, 4, 1, 1), TS(2026, 4, 1, 2), Decimal("4.000000")),
+        ("PIPE", 2, "p", TS(2026, 4, 1, 3), TS(2026, 4, 1, 4), None),
+    ]
+    df = spark.createDataFrame(rows, SERVICE_METERING)
+    plain = {r.service_type: (r.credits, r.pct_of_total) for r in cost.credits_by_service(df).collect()}
+    assert plain["PIPE"] == (Decimal("4.000000"), 50.0)
+    families = {"WAREHOUSE_METERING": "compute", "CLOUD_SERVICES": "compute"}
+    grouped = {r.service_type: (r.credits, r.pct_of_total) for r in cost.credits_by_service(df, families).collect()}
+    assert grouped == {"compute": (Decimal("4.000000"), 50.0), "PIPE": (Decimal("4.000000"), 50.0)}
