@@ -113,6 +113,23 @@ def near_duplicates(
     )
 
 
+def drop_near_duplicates(
+    docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 3, max_distance: int = 2
+) -> DataFrame:
+    """Keep one document of each group, the one with the smallest key; the columns stay as they are.
+
+    Of rows that share that key, the one with the smallest text stays. A group without any key keeps one row.
+    """
+    groups = near_duplicates(docs, key, text, shingle, max_distance)
+    kept = groups.where(F.col(key).eqNullSafe(F.col("component_id"))).select(F.col(key).alias("kept_key")).distinct()
+    rows = docs.select(F.struct("*").alias("row"), F.col(key).alias("key"))
+    first = Window.partitionBy("key").orderBy(F.col("row").getField(text))
+    return (
+        rows.join(kept, F.col("key").eqNullSafe(F.col("kept_key")), "left_semi")
+        .withColumn("place", F.row_number().over(first)).where("place = 1").select("row.*")
+    )
+
+
 def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's fingerprint and the group of near copies it belongs to."""
     docs = spark.read.parquet(table_path(source_dir, "documents"))
