@@ -124,11 +124,14 @@ def assess_quality(
     )
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     unlike = F.lit(False) if threshold is None else F.coalesce(F.col("score") < threshold, F.lit(False))
+    # Filters on a verdict that counts as nondeterministic stay above the measures, where each is computed once;
+    # pushed below, they would repeat the measures of the whole text for every word.
+    kept = ~failed & ~unlike & (F.monotonically_increasing_id() >= 0)
     return measured.select("row", F.struct(
         "n_words", F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.regexp_count(body, F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
         duplicate_lines(body).alias("n_dup_lines"), "n_repeat_words", "score",
-        failed.alias("base_failed"), (~failed & ~unlike).alias("kept"),
+        failed.alias("base_failed"), kept.alias("kept"),
     ).alias("quality"))
 
 
