@@ -23,9 +23,10 @@ def date_lit(value: dt.date | str) -> Column:
 
 def trailing_window(ts: Column | str, as_of: dt.date, days: int) -> Column:
     """True when the UTC date of ``ts`` is one of the ``days`` dates ending on ``as_of``."""
-    d = utc_date(ts)
-    start = as_of - dt.timedelta(days=days - 1)
-    return (d >= date_lit(start)) & (d <= date_lit(as_of))
+    col = F.col(ts) if isinstance(ts, str) else ts
+    end = dt.datetime.combine(as_of, dt.time(), dt.UTC) + dt.timedelta(days=1)
+    # Constant bounds on the column itself, so that the scan can skip older files and row groups.
+    return (col >= F.lit(end - dt.timedelta(days=days))) & (col < F.lit(end))
 
 
 def trimmed(name: str) -> Column:

@@ -17,7 +17,6 @@ from riskmart.sources.tables import materialise
 # The account's administrator roles.
 ADMIN_ROLES = ["ACCOUNTADMIN", "SECURITYADMIN"]
 CI_ROLE_PREFIX = "CI_"
-MAX_HIERARCHY_DEPTH = 10_000
 HOPS_PER_ROUND = 4
 
 
@@ -53,9 +52,7 @@ def role_edges(grants: DataFrame) -> DataFrame:
     )
 
 
-def role_hierarchy(
-    edges: DataFrame, max_depth: int = MAX_HIERARCHY_DEPTH, hops_per_round: int = HOPS_PER_ROUND
-) -> DataFrame:
+def role_hierarchy(edges: DataFrame, hops_per_round: int = HOPS_PER_ROUND) -> DataFrame:
     """Transitive closure of the role graph with the shortest chain length.
 
     Breadth-first from the direct grants. Each round extends the frontier (the
@@ -76,11 +73,10 @@ def role_hierarchy(
     known = frontier
     next_hop = edges.select(F.col("holder_role").alias("_via"), F.col("granted_role").alias("_next"))
     depth = 1
-    while reached and depth < max_depth:
-        hops = min(hops_per_round, max_depth - depth)
+    while reached:
         walk = frontier.select("holder_role", "inherited_role")
         candidates = None
-        for hop in range(1, hops + 1):
+        for hop in range(1, hops_per_round + 1):
             walk = (
                 walk.join(next_hop, walk["inherited_role"] == next_hop["_via"])
                 .select("holder_role", F.col("_next").alias("inherited_role"))
@@ -94,7 +90,7 @@ def role_hierarchy(
         new, added = materialise(shortest.join(pairs, ["holder_role", "inherited_role"], "left_anti"))
         if not added:
             break
-        depth += hops
+        depth += hops_per_round
         known = known.unionByName(new)
         frontier = new.where(F.col("depth") == F.lit(depth))
         reached = added

@@ -136,12 +136,29 @@ def alerts_by_status(breakdown: DataFrame, severities: Sequence[str] | None = No
     return counted.orderBy(F.desc("alert_count"), "status")
 
 
+def _distinct_names(pivoted: DataFrame) -> DataFrame:
+    """Number the columns whose names differ only in case from an earlier one ("HIGH" after "High": "HIGH_2").
+
+    Tables can't hold two such names. Each raw value keeps its own column.
+    """
+    taken: set[str] = set()
+    names = []
+    for name in pivoted.columns:
+        unique, number = name, 1
+        while unique.lower() in taken:
+            number += 1
+            unique = f"{name}_{number}"
+        taken.add(unique.lower())
+        names.append(unique)
+    return pivoted.toDF(*names)
+
+
 def alert_trend_pivot(trend: DataFrame, severities: Sequence[str] | None = None) -> DataFrame:
     """One row per month, one zero-filled column of alert counts per selected severity."""
     rows = trend.where(selected("severity", severities) & F.col("month").isNotNull())
     grouped = rows.groupBy("month")
     pivoted = grouped.pivot("severity") if severities is None else grouped.pivot("severity", list(severities))
-    return pivoted.agg(F.sum("alert_count")).fillna(0).orderBy("month")
+    return _distinct_names(pivoted.agg(F.sum("alert_count")).fillna(0)).orderBy("month")
 
 
 def customers_by_risk(matrix: DataFrame, segments: Sequence[str] | None = None) -> DataFrame:
@@ -166,6 +183,5 @@ def segment_risk_alerts(matrix: DataFrame, segments: Sequence[str] | None = None
 def segment_risk_pivot(matrix: DataFrame, segments: Sequence[str] | None = None) -> DataFrame:
     """One row per selected segment, one zero-filled column of alert totals per rating."""
     long = segment_risk_alerts(matrix, segments)
-    return long.groupBy("client_segment").pivot("risk_rating").agg(F.sum("total_alerts")).fillna(0).orderBy(
-        "client_segment"
-    )
+    pivoted = long.groupBy("client_segment").pivot("risk_rating").agg(F.sum("total_alerts")).fillna(0)
+    return _distinct_names(pivoted).orderBy("client_segment")

@@ -7,6 +7,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from riskmart.functions.columns import date_lit
@@ -42,6 +43,25 @@ def _schema_signature(df: DataFrame) -> list[tuple[str, str]]:
     return sorted((f.name, f.dataType.simpleString()) for f in df.schema.fields)
 
 
+def _stored_daily(spark: SparkSession, path: str) -> DataFrame:
+    """The stored mart with the schema of its files, or an empty one where it holds no files."""
+    try:
+        return read_table(spark, path)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return spark.createDataFrame([], marts.DAILY_SCHEMA)
+
+
+def _emptied_dates(stored: DataFrame, recent: DataFrame, start: dt.date | None) -> list[dt.date | None]:
+    """Stored dates of the refreshed range that have no ledger rows any more."""
+    if start is None:
+        return []
+    dates = stored.select("transaction_date").where(F.col("transaction_date").isNull() | (F.col("transaction_date") >= date_lit(start)))
+    left = dates.distinct().exceptAll(recent.select("transaction_date").distinct())
+    return [row.transaction_date for row in left.collect()]
+
+
 def refresh_daily_summary(
     spark: SparkSession, stored_path: str, staged_txns: DataFrame, lookback_days: int
 ) -> DataFrame:
@@ -53,7 +73,7 @@ def refresh_daily_summary(
     are. The write reads only the detail, never the stored mart, and a stored
     schema different from the mart's fails the run before anything is written.
     """
-    stored = read_table(spark, stored_path)
+    stored = _stored_daily(spark, stored_path)
     expected = marts.daily_transaction_summary(staged_txns)
     writers = shuffle_partitions(spark)
     if _schema_signature(stored) != _schema_signature(expected):
@@ -65,6 +85,7 @@ def refresh_daily_summary(
         start = newest - dt.timedelta(days=lookback_days)
         recent = staged_txns.where(F.col("transaction_date").isNull() | (F.col("transaction_date") >= date_lit(start)))
     recomputed = marts.daily_transaction_summary(recent)
+    emptied = _emptied_dates(stored, recent, None if newest is None else start)
     (
         recomputed.repartition(writers, "transaction_date")
         .sortWithinPartitions("transaction_date", "business_line", "branch_city")
@@ -73,6 +94,10 @@ def refresh_daily_summary(
         .partitionBy("transaction_date")
         .parquet(stored_path)
     )
+    nothing = spark.createDataFrame([], marts.DAILY_SCHEMA).drop("transaction_date")
+    for date in emptied:
+        folder = "__HIVE_DEFAULT_PARTITION__" if date is None else date.isoformat()
+        nothing.write.mode("overwrite").parquet(f"{stored_path.rstrip('/')}/transaction_date={folder}")
     return read_table(spark, stored_path, marts.DAILY_COLUMNS, marts.DAILY_SCHEMA)
 
 

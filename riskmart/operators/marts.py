@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskmart.functions.columns import cents, date_lit, exact_mean, from_cents
-from riskmart.functions.joins import broadcast_if_small
+from riskmart.sources.tables import materialise
 from riskmart.operators.risk_rules import classify_risk
 
 # Transaction types whose amounts are credits and debits; other types add 0 to flows.
@@ -142,10 +142,10 @@ def compliance_dashboard(enriched: DataFrame) -> DataFrame:
         F.col("alert_date").alias("_date"),
         F.sum("_alerts").over(window).cast("bigint").alias("rolling_30d_alerts_by_segment"),
     )
-    # Both tables have one row per key value: broadcast them after a size check
-    # so the alert rows are joined in place instead of shuffled by these keys.
-    rates = broadcast_if_small(rates.withColumnRenamed("alert_severity", "_severity"))
-    rolling = broadcast_if_small(rolling)
+    # Both tables hold one row per key. Stored first, their size is known to the planner, which then ships
+    # them to the alert rows instead of shuffling these by a handful of keys.
+    rates = materialise(rates.withColumnRenamed("alert_severity", "_severity"))[0]
+    rolling = materialise(rolling)[0]
     out = enriched.join(rates, enriched["alert_severity"].eqNullSafe(rates["_severity"]), "left")
     out = out.join(
         rolling,

@@ -89,7 +89,9 @@ def column_profile(df: DataFrame, approximate: bool = False, lg_config_k: int =
 
 def _sketch_input(c: Column, dtype: T.DataType) -> Column:
     """A value the sketch accepts (integer, text or bytes), one-to-one with the original."""
-    if isinstance(dtype, (T.IntegerType, T.LongType, T.StringType, T.BinaryType)):
+    if isinstance(dtype, T.StringType):
+        return F.concat(c, F.lit("."))  # the sketch skips empty strings
+    if isinstance(dtype, (T.IntegerType, T.LongType, T.BinaryType)):
         return c
     if isinstance(dtype, T.DateType):
         return F.unix_date(c)

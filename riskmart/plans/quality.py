@@ -169,14 +169,7 @@ def data_test_suite() -> list[checks.ModelTests]:
 
 def run_data_tests(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the staged views and marts, then run the whole suite over them."""
-    warehouse.publish_and_build(spark, source_dir)
-    models = {
-        staging.STAGED_CUSTOMERS_VIEW: spark.table(staging.STAGED_CUSTOMERS_VIEW),
-        staging.STAGED_TRANSACTIONS_VIEW: spark.table(staging.STAGED_TRANSACTIONS_VIEW),
-        staging.STAGED_ALERTS_VIEW: spark.table(staging.STAGED_ALERTS_VIEW),
-    }
-    for mart in (marts.DAILY_MART, marts.COMPLIANCE_MART, marts.RISK_MART):
-        models[mart] = read_table(spark, warehouse.mart_path(spark, source_dir, mart))
+    models = {name: df for name, (_, df) in warehouse.publish_and_build(spark, source_dir).items()}
     return checks.run_suite(models, data_test_suite())
 
 

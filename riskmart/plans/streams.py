@@ -21,6 +21,11 @@ def _run_folders(spark: SparkSession, purpose: str) -> tuple[str, str]:
     return run, checkpoint
 
 
+def _table_files(source_dir: str, table: str) -> str:
+    """A pattern that a file stream accepts for a table stored as one file or as a folder of files."""
+    return f"{source_dir.rstrip('/')}/{{{table}.parquet}}"
+
+
 def _await(query) -> None:
     query.awaitTermination()
     error = query.exception()
@@ -32,7 +37,7 @@ def streaming_daily_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     run, checkpoint = _run_folders(spark, "daily-summary-stream")
     target = f"{run}/mart_daily_transaction_summary"
     _await(daily_summary.start_daily_summary_stream(
-        spark, source_dir, target, checkpoint, file_pattern="bank_transactions.parquet"
+        spark, _table_files(source_dir, "bank_transactions"), target, checkpoint
     ))
     return daily_summary.read_daily_summary(spark, target)
 
@@ -42,6 +47,6 @@ def streaming_alert_upserts(spark: SparkSession, source_dir: str) -> DataFrame:
     target = f"{run}/compliance_alerts_merged"
     initial = as_stored_alerts(read_source(spark, "compliance_alerts", source_dir))
     _await(alert_upserts.start_alert_upsert_stream(
-        spark, initial, source_dir, target, checkpoint, file_pattern="alert_updates.parquet"
+        spark, initial, _table_files(source_dir, "alert_updates"), target, checkpoint
     ))
     return alert_upserts.read_alerts(spark, target)

@@ -10,6 +10,7 @@ tables behind.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,8 +58,12 @@ def stage_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
     return publish_view(staged_alerts(spark, source_dir), staging.STAGED_ALERTS_VIEW)
 
 
-def mart_path(spark: SparkSession, source_dir: str, mart: str) -> str:
-    return f"{warehouse_location(spark, source_dir)}/{mart}"
+def new_mart_path(spark: SparkSession, source_dir: str, mart: str) -> str:
+    """A new folder for one build of a mart, so that builds running at once never touch each other's files.
+
+    Once the build is complete, the view named like the mart points its readers there.
+    """
+    return f"{warehouse_location(spark, source_dir)}/{mart}/build-{uuid.uuid4().hex[:16]}"
 
 
 def write_daily_mart(daily: DataFrame, path: str) -> None:
@@ -84,9 +89,9 @@ def write_compliance_mart(dashboard: DataFrame, path: str) -> None:
 
 def daily_transaction_summary_mart(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build, store and return the daily cash-flow mart."""
-    path = mart_path(spark, source_dir, marts.DAILY_MART)
+    path = new_mart_path(spark, source_dir, marts.DAILY_MART)
     write_daily_mart(marts.daily_transaction_summary(staged_transactions(spark, source_dir)), path)
-    return read_table(spark, path, marts.DAILY_COLUMNS, marts.DAILY_SCHEMA)
+    return publish_view(read_table(spark, path, marts.DAILY_COLUMNS, marts.DAILY_SCHEMA), marts.DAILY_MART)
 
 
 def compliance_dashboard(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
@@ -97,9 +102,9 @@ def compliance_dashboard(spark: SparkSession, source_dir: str, as_of: dt.date =
 def compliance_dashboard_mart(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build, store and return the compliance mart."""
     dashboard = compliance_dashboard(spark, source_dir)
-    path = mart_path(spark, source_dir, marts.COMPLIANCE_MART)
+    path = new_mart_path(spark, source_dir, marts.COMPLIANCE_MART)
     write_compliance_mart(dashboard, path)
-    return read_table(spark, path, dashboard.columns)
+    return publish_view(read_table(spark, path, dashboard.columns), marts.COMPLIANCE_MART)
 
 
 def customer_risk_profile(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -112,51 +117,43 @@ def customer_risk_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def customer_risk_profile_mart(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build, store and return the customer risk mart."""
-    path = mart_path(spark, source_dir, marts.RISK_MART)
+    path = new_mart_path(spark, source_dir, marts.RISK_MART)
     write_risk_mart(customer_risk_profile(spark, source_dir), path)
-    return read_table(spark, path, marts.RISK_PROFILE_COLUMNS)
+    return publish_view(read_table(spark, path, marts.RISK_PROFILE_COLUMNS), marts.RISK_MART)
 
 
-def publish_and_build(spark: SparkSession, source_dir: str) -> dict[str, tuple[str, str | DataFrame]]:
+def publish_and_build(spark: SparkSession, source_dir: str) -> dict[str, tuple[str, DataFrame]]:
     """Publish the three staged views, then build the three marts from them in dependency order.
 
-    Returns, per published object, its kind and its view DataFrame or table path.
+    Returns, per published object, its kind and a DataFrame over it.
     """
     views = {
         staging.STAGED_CUSTOMERS_VIEW: stage_customers(spark, source_dir),
         staging.STAGED_TRANSACTIONS_VIEW: stage_transactions(spark, source_dir),
         staging.STAGED_ALERTS_VIEW: stage_alerts(spark, source_dir),
     }
-    # Marts read the published views, so the build follows the model dependencies.
-    customers = spark.table(staging.STAGED_CUSTOMERS_VIEW)
-    txns = spark.table(staging.STAGED_TRANSACTIONS_VIEW)
-    alerts = spark.table(staging.STAGED_ALERTS_VIEW)
+    customers, txns, alerts = views.values()
 
-    daily_path = mart_path(spark, source_dir, marts.DAILY_MART)
+    daily_path = new_mart_path(spark, source_dir, marts.DAILY_MART)
     write_daily_mart(marts.daily_transaction_summary(txns), daily_path)
-    compliance_path = mart_path(spark, source_dir, marts.COMPLIANCE_MART)
+    compliance_path = new_mart_path(spark, source_dir, marts.COMPLIANCE_MART)
     write_compliance_mart(marts.compliance_dashboard(marts.enrich_alerts(alerts, customers, AS_OF)), compliance_path)
-    risk_path = mart_path(spark, source_dir, marts.RISK_MART)
+    risk_path = new_mart_path(spark, source_dir, marts.RISK_MART)
     write_risk_mart(marts.customer_risk_profile(customers, txns, alerts), risk_path)
 
-    built: dict[str, tuple[str, str | DataFrame]] = {name: ("view", df) for name, df in views.items()}
-    built[marts.DAILY_MART] = ("table", daily_path)
-    built[marts.COMPLIANCE_MART] = ("table", compliance_path)
-    built[marts.RISK_MART] = ("table", risk_path)
-    return built
+    stored = {
+        marts.DAILY_MART: read_table(spark, daily_path, marts.DAILY_COLUMNS, marts.DAILY_SCHEMA),
+        marts.COMPLIANCE_MART: read_table(spark, compliance_path),
+        marts.RISK_MART: read_table(spark, risk_path),
+    }
+    return {name: ("view", df) for name, df in views.items()} | {
+        name: ("table", publish_view(df, name)) for name, df in stored.items()
+    }
 
 
 def build_all_marts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Nightly run: publish the staged views and build the marts, then report each object's row count."""
-    rows = []
-    for name, (kind, target) in publish_and_build(spark, source_dir).items():
-        if kind == "view":
-            count = target.count()
-        elif name == marts.DAILY_MART:
-            count = read_table(spark, target, schema=marts.DAILY_SCHEMA).count()
-        else:
-            count = read_table(spark, target).count()
-        rows.append((name, kind, count))
+    rows = [(name, kind, df.count()) for name, (kind, df) in publish_and_build(spark, source_dir).items()]
     return spark.createDataFrame(rows, "object_name string, object_kind string, row_count bigint")
 
 

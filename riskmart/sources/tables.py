@@ -31,7 +31,7 @@ def read_source(spark: SparkSession, name: str, location: str) -> DataFrame:
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Expose a lazily computed model under ``name`` without storing it."""
     df.createOrReplaceTempView(name)
-    return df.sparkSession.table(name)
+    return df
 
 
 def warehouse_root(spark: SparkSession) -> str:
@@ -45,7 +45,9 @@ def warehouse_location(spark: SparkSession, source_location: str) -> str:
     Each source gets its own folder, so builds from different sources never
     replace each other's tables.
     """
-    digest = hashlib.sha1(os.path.abspath(source_location).encode()).hexdigest()[:12]
+    plain = "://" not in source_location and not source_location.startswith("file:")
+    location = os.path.abspath(source_location) if plain else source_location.rstrip("/")
+    digest = hashlib.sha1(location.encode()).hexdigest()[:12]
     return f"{warehouse_root(spark)}/riskmart_{digest}"
 
 

@@ -256,10 +256,11 @@ def test_alert_trend_pivot_round_trips_to_the_monthly_counts(spark, odd_dir):
     pivot = dashboard.alert_trend_pivot(spark, odd_dir)
     severities = [c for c in pivot.columns if c != "month"]
     long = {(r.month, r.severity): r.alert_count for r in trend.collect()}
-    assert sorted(severities) == sorted({s for _, s in long})
+    raw = sorted({s for _, s in long})
+    assert len({c.lower() for c in severities}) == len(severities) == len(raw)
     for row in pivot.collect():
-        for s in severities:
-            assert row[s] == long.get((row.month, s), 0)
+        for column, s in zip(severities, raw, strict=True):
+            assert row[column] == long.get((row.month, s), 0)
     assert pivot.count() == len({m for m, _ in long})
     chosen = dashboard.alert_trend_pivot(spark, odd_dir, ["High", "Low"])
     assert chosen.columns == ["month", "High", "Low"]
@@ -273,10 +274,11 @@ def test_segment_risk_pivot_round_trips_to_the_long_form(spark, odd_dir):
             for r in dashboard.segment_risk_alerts(spark, odd_dir).collect()}
     pivot = dashboard.segment_risk_pivot(spark, odd_dir)
     ratings = [c for c in pivot.columns if c != "client_segment"]
-    assert sorted(ratings) == sorted({r for _, r in long})
+    raw = sorted({r for _, r in long})
+    assert len({c.lower() for c in ratings}) == len(ratings) == len(raw)
     for row in pivot.collect():
-        for r in ratings:
-            assert row[r] == long.get((row.client_segment, r), 0)
+        for column, r in zip(ratings, raw, strict=True):
+            assert row[column] == long.get((row.client_segment, r), 0)
     assert {r.client_segment for r in pivot.collect()} == {s for s, _ in long}
 
 
@@ -340,3 +342,19 @@ def test_credits_by_service_families_group_and_share(spark):
     families = {"WAREHOUSE_METERING": "compute", "CLOUD_SERVICES": "compute"}
     grouped = {r.service_type: (r.credits, r.pct_of_total) for r in cost.credits_by_service(df, families).collect()}
     assert grouped == {"compute": (Decimal("4.000000"), 50.0), "PIPE": (Decimal("4.000000"), 50.0)}
+
+
+def test_pivots_can_be_stored(spark, odd_dir, tmp_path):
+    from riskmart.plans import dashboard
+
+    for name, job in (("trend", dashboard.alert_trend_pivot), ("segments", dashboard.segment_risk_pivot)):
+        pivot = job(spark, odd_dir)
+        pivot.write.parquet(str(tmp_path / name))
+        assert spark.read.parquet(str(tmp_path / name)).columns == pivot.columns
+
+
+def test_approximate_profile_counts_empty_strings(spark):
+    from riskmart.operators import profiling
+
+    table = spark.createDataFrame([("",), ("a",), ("b",), (None,)], "c string")
+    assert profiling.column_profile(table, approximate=True).first().distinct_count == 3

@@ -144,3 +144,33 @@ def test_customer_mart_rows_follow_customer_rows(spark, odd_dir):
     profile = warehouse.customer_risk_profile(spark, odd_dir)
     assert profile.count() == customers.count()
     assert staging.stage_customers(customers).count() == customers.count()
+
+
+def test_streams_read_tables_stored_as_folders(spark, tiny_dir, tmp_path):
+    from riskmart.plans import incremental, streams, warehouse
+
+    source = str(tmp_path)
+    for table in ("bank_transactions", "compliance_alerts", "alert_updates", "customers"):
+        spark.read.parquet(f"{tiny_dir}/{table}.parquet").repartition(3).write.parquet(f"{source}/{table}.parquet")
+
+    def rows(df):
+        return sorted(map(str, df.collect()))
+
+    daily = streams.streaming_daily_summary(spark, source)
+    assert rows(daily) == rows(warehouse.daily_transaction_summary_mart(spark, source)) and daily.count()
+    alerts = streams.streaming_alert_upserts(spark, source)
+    assert rows(alerts) == rows(incremental.upsert_alert_updates(spark, source).select(*alerts.columns))
+
+
+def test_refresh_empties_dates_without_ledger_rows(spark, tiny_dir, tmp_path):
+    from riskmart.operators import incremental, marts
+    from riskmart.plans import warehouse
+
+    ledger = warehouse.staged_transactions(spark, tiny_dir)
+    stored = str(tmp_path / "daily")
+    warehouse.write_daily_mart(marts.daily_transaction_summary(ledger), stored)
+    newest = incremental.newest_date(ledger, "transaction_date")
+    left = ledger.where(ledger.transaction_date.isNull() | (ledger.transaction_date != newest))
+    refreshed = incremental.refresh_daily_summary(spark, stored, left, 3)
+    expected = marts.daily_transaction_summary(left).select(*refreshed.columns)
+    assert sorted(map(str, refreshed.collect())) == sorted(map(str, expected.collect()))

@@ -13,11 +13,10 @@ def _rows(df):
 
 def test_build_all_marts_twice_leaves_the_same_tables(spark, tiny_dir):
     first = {r.object_name: (r.object_kind, r.row_count) for r in warehouse.build_all_marts(spark, tiny_dir).collect()}
-    risk_path = warehouse.mart_path(spark, tiny_dir, marts.RISK_MART)
-    risk_before = _rows(read_table(spark, risk_path))
+    risk_before = _rows(spark.table(marts.RISK_MART))
     second = {r.object_name: (r.object_kind, r.row_count) for r in warehouse.build_all_marts(spark, tiny_dir).collect()}
     assert first == second and len(first) == 6
-    assert _rows(read_table(spark, risk_path)) == risk_before
+    assert _rows(spark.table(marts.RISK_MART)) == risk_before
     assert {k for k, (kind, _) in first.items() if kind == "table"} == {
         marts.DAILY_MART, marts.COMPLIANCE_MART, marts.RISK_MART}
 
