@@ -29,11 +29,18 @@ def labelled_domain() -> Column:
     return F.when(F.col("toxic") == 1, 2).when(F.col("quality") == 0, 1).when((F.col("quality") == 1) & (F.col("toxic") == 0), 0)
 
 
-def train_domain_classifier(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", rows: int = TRAINING_ROWS) -> PipelineModel:
-    """Logistic regression on the words present, fitted on up to ``rows`` labelled documents chosen by a hash of their key."""
+def train_domain_classifier(
+    docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", rows: int = TRAINING_ROWS
+) -> PipelineModel | None:
+    """Logistic regression on the words present, fitted on up to ``rows`` labelled documents chosen by a hash of their key.
+
+    Without any labelled document there is no classifier.
+    """
     known = labels.select(key, labelled_domain().cast("double").alias("domain")).where("domain IS NOT NULL")
     sample = F.broadcast(known.dropDuplicates([key]).orderBy(F.xxhash64(key), key).limit(rows))
-    training, _ = materialise(docs.join(sample, key).select(F.coalesce(text, F.lit("")).alias("text"), "domain"))
+    training, found = materialise(docs.join(sample, key).select(F.coalesce(text, F.lit("")).alias("text"), "domain"))
+    if not found:
+        return None
     return Pipeline(stages=[
         RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[^\p{L}\p{N}#$%&*|!?]+"),
         HashingTF(inputCol="words", outputCol="features", numFeatures=FEATURES, binary=True),
@@ -41,9 +48,12 @@ def train_domain_classifier(docs: DataFrame, labels: DataFrame, key: str = "doc_
     ]).fit(training)
 
 
-def memberships(docs: DataFrame, model: PipelineModel, text: str = "text") -> DataFrame:
-    """``row`` (the input's columns), number of tokens, and the probability of each domain."""
+def memberships(docs: DataFrame, model: PipelineModel | None, text: str = "text") -> DataFrame:
+    """``row`` (the input's columns), number of tokens, and the probability of each domain; all clean without a classifier."""
     rows = docs.select(F.struct("*").alias("row"), F.coalesce(text, F.lit("")).alias("text"))
+    if model is None:
+        tokens = F.size(F.array_remove(F.split("text", r"\s+"), "")).cast("long")
+        return rows.select("row", tokens.alias("n_tokens"), F.lit([1.0] + [0.0] * (len(DOMAINS) - 1)).alias("membership"))
     known = [int(label) for label in range(model.stages[-1].numClasses)]
     scored = vector_to_array("probability")
     shares = F.array(*[F.get(scored, F.lit(i)) if i in known else F.lit(0.0) for i in range(len(DOMAINS))])

@@ -53,10 +53,12 @@ def find_candidates(docs: DataFrame, dictionary: list[str], key: str = "doc_id",
     )
 
 
-def train_triage(candidates: DataFrame, labelled: DataFrame, rows: int = TRAINING_ROWS) -> PipelineModel:
-    """Fit the forest on up to ``rows`` labelled findings (``key``, ``candidate``, ``is_secret``)."""
+def train_triage(candidates: DataFrame, labelled: DataFrame, rows: int = TRAINING_ROWS) -> PipelineModel | None:
+    """Fit the forest on up to ``rows`` labelled findings (``key``, ``candidate``, ``is_secret``); None without any."""
     known = labelled.dropna().dropDuplicates(["key", "candidate"]).orderBy(F.xxhash64("key", "candidate"), "key", "candidate").limit(rows)
     training = candidates.join(F.broadcast(known), ["key", "candidate"]).withColumn("label", F.col("is_secret").cast("double"))
+    if training.isEmpty():
+        return None
     return Pipeline(stages=[
         FeatureHasher(inputCols=CONTEXT, outputCol="context", numFeatures=128),
         VectorAssembler(inputCols=[*MEASURES, "context"], outputCol="features"),
@@ -72,12 +74,14 @@ def scan_secrets(
     Returns the document's key, the position of the candidate's word, the candidate's SHA-256 digest (reports
     don't repeat secrets), its length, the forest's ``probability`` and ``is_secret``. NULL and empty texts have no
     candidates; a NULL path counts as an empty one; repeated rows repeat their findings.
+    Without labelled findings ``probability`` and ``is_secret`` are NULL.
     """
     candidates, _ = materialise(find_candidates(docs, common_words(docs, text), key, text, path))
     model = train_triage(candidates, labelled.withColumnRenamed(key, "key"))
-    judged = model.transform(candidates)
+    unjudged = candidates.withColumns({"score": F.lit(None).cast("double"), "is_secret": F.lit(None).cast("boolean")})
+    judged = unjudged if model is None else model.transform(candidates).withColumns(
+        {"score": F.get(vector_to_array("probability"), F.lit(1)), "is_secret": F.col("prediction") == 1})
     return judged.select(
         F.col("key").alias(key), "word_at", F.sha2("candidate", 256).alias("candidate_sha256"),
-        F.col("length").cast("int").alias("length"), F.get(vector_to_array("probability"), F.lit(1)).alias("probability"),
-        (F.col("prediction") == 1).alias("is_secret"),
+        F.col("length").cast("int").alias("length"), F.col("score").alias("probability"), "is_secret",
     )
