@@ -106,9 +106,10 @@ def mix_to_targets(
     A target for a domain that no document belongs to can't be met; rates then minimise the remaining gaps.
     """
     model = train_domain_classifier(docs, labels, key, text)
-    scored = memberships(docs, model, text)
-    weights, _ = materialise(scored.select("n_tokens", "membership"))
-    result = scored.withColumn("rate", rate(fit_rates(weights, targets or TARGET_SHARES)))
+    # Stored, so that each text is scored once; the descent reads only the two columns it needs.
+    scored, _ = materialise(memberships(docs, model, text))
+    steps = fit_rates(scored.select("n_tokens", "membership"), targets or TARGET_SHARES)
+    result = scored.withColumn("rate", rate(steps))
     draw = F.pmod(F.xxhash64(F.col("row").getField(key), F.col("row").getField(text)), F.lit(1 << 20)) / (1 << 20)
     likely = F.get(F.lit(list(DOMAINS)), (F.array_position("membership", F.array_max("membership")) - 1).cast("int"))
     return result.select("row", F.struct(
