@@ -29,10 +29,9 @@ def _kth(values: DataFrame, rank: int, lo, hi, below: int, buckets: int):
             values.where((v >= F.lit(lo)) & (v <= F.lit(hi)))
             .groupBy(bucket.alias("b"))
             .agg(F.count(F.lit(1)).alias("n"), F.min(v).alias("lo"), F.max(v).alias("hi"))
-            .orderBy("b")
             .collect()
         )
-        for row in hist:
+        for row in sorted(hist, key=lambda bucket: bucket["b"]):
             if below + row["n"] >= rank:
                 lo, hi = row["lo"], row["hi"]
                 break

@@ -82,6 +82,36 @@ def governance_findings(gaps: DataFrame) -> DataFrame:
     )
 
 
+def cost_findings(summary: DataFrame, services: DataFrame, warehouses: DataFrame, statements: DataFrame) -> DataFrame:
+    """Cost findings of one window of the metering and query logs.
+
+    ``summary``, ``services`` and ``warehouses`` are the results of ``cost.cost_summary``, ``credits_by_service``
+    and ``warehouse_efficiency``; ``statements`` are the window's query log rows. Found are a service with more
+    than half of all credits, more idle than active days, warehouses that cost over twice the overall rate per
+    query (any credits without queries qualify), and statement types that take over five seconds on average.
+    """
+    c = ("finops", "cost")
+    dominant = services.where("pct_of_total > 50").select(
+        *_finding(*c, "dominant_service", F.col("service_type"), "Medium", F.lit(None))
+    )
+    idle = summary.where("idle_days > active_days").select(
+        *_finding(*c, "idle_days", F.lit("account"), "Medium", F.col("idle_days"))
+    )
+    total = warehouses.agg(F.sum("credits").alias("credits"), F.sum("queries").alias("queries")).first()
+    # credits / queries > 2 * total credits / total queries, without dividing.
+    costly = F.col("credits") * F.lit(total["queries"]) > F.col("queries") * 2 * F.lit(total["credits"])
+    inefficient = warehouses.where(costly if total["queries"] else F.lit(False)).select(
+        *_finding(*c, "inefficient_warehouse", F.col("warehouse_name"), "High", F.col("queries"))
+    )
+    slow = (
+        statements.groupBy("query_type")
+        .agg(F.count(F.lit(1)).alias("statements"), F.avg("execution_ms").alias("mean_ms"))
+        .where("mean_ms > 5000")
+        .select(*_finding(*c, "slow_statement_type", F.col("query_type"), "High", F.col("statements")))
+    )
+    return dominant.unionByName(idle).unionByName(inefficient).unionByName(slow)
+
+
 def _lookup(mapping: dict, key: Column, default=None) -> Column:
     expr = None
     for k, v in mapping.items():

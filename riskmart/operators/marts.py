@@ -132,10 +132,18 @@ def compliance_dashboard(enriched: DataFrame) -> DataFrame:
     on the alert's date, every alert of that day included; NULL dates count the
     NULL-date alerts of their segment.
     """
-    rates = enriched.groupBy("alert_severity").agg(
-        F.avg(F.col("is_escalated").cast("int")).alias("escalation_rate_by_severity")
+    # One pass over the alerts serves both tables.
+    counts, _ = materialise(
+        enriched.groupBy("alert_severity", "client_segment", "alert_date").agg(
+            F.count(F.lit(1)).alias("_rows"),
+            F.count("is_escalated").alias("_known"),
+            F.count_if("is_escalated").alias("_escalated"),
+        )
+    )
+    rates = counts.groupBy(F.col("alert_severity").alias("_severity")).agg(
+        F.try_divide(F.sum("_escalated"), F.sum("_known")).alias("escalation_rate_by_severity")
     )
-    per_day = enriched.groupBy("client_segment", "alert_date").agg(F.count(F.lit(1)).alias("_alerts"))
+    per_day = counts.groupBy("client_segment", "alert_date").agg(F.sum("_rows").alias("_alerts"))
     window = Window.partitionBy("client_segment").orderBy(F.unix_date("alert_date")).rangeBetween(-29, 0)
     rolling = per_day.select(
         F.col("client_segment").alias("_segment"),
@@ -144,7 +152,7 @@ def compliance_dashboard(enriched: DataFrame) -> DataFrame:
     )
     # Both tables hold one row per key. Stored first, their size is known to the planner, which then ships
     # them to the alert rows instead of shuffling these by a handful of keys.
-    rates = materialise(rates.withColumnRenamed("alert_severity", "_severity"))[0]
+    rates = materialise(rates)[0]
     rolling = materialise(rolling)[0]
     out = enriched.join(rates, enriched["alert_severity"].eqNullSafe(rates["_severity"]), "left")
     out = out.join(
@@ -156,22 +164,37 @@ def compliance_dashboard(enriched: DataFrame) -> DataFrame:
 
 
 def customer_transaction_summary(staged_txns: DataFrame) -> DataFrame:
-    """Ten transaction metrics per customer id (NULL ids dropped: they match no customer)."""
+    """Ten transaction metrics per customer id (NULL ids dropped: they match no customer).
+
+    The ledger is first reduced to one row per customer, account type and currency: distinct counts multiply
+    the rows they read, and so they multiply these few instead of the ledger.
+    """
     amt = cents("transaction_amount")
     return (
         staged_txns.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id", "account_type", "currency")
+        .agg(
+            F.count(F.lit(1)).alias("_rows"),
+            F.sum(amt).alias("_amounts"),
+            F.count(amt).alias("_amount_rows"),
+            F.min("transaction_date").alias("_first"),
+            F.max("transaction_date").alias("_last"),
+            F.count_if(F.col("is_negative_amount")).alias("_negatives"),
+            F.sum(F.when(_is_credit(), amt).otherwise(F.lit(0))).alias("_credits"),
+            F.sum(F.when(_is_debit(), amt).otherwise(F.lit(0))).alias("_debits"),
+        )
         .groupBy("customer_id")
         .agg(
-            F.count(F.lit(1)).alias("total_transactions"),
-            F.sum(amt).alias("_amount_cents"),
-            F.count(amt).alias("_amount_count"),
-            F.min("transaction_date").alias("first_transaction_date"),
-            F.max("transaction_date").alias("last_transaction_date"),
+            F.sum("_rows").alias("total_transactions"),
+            F.sum("_amounts").alias("_amount_cents"),
+            F.sum("_amount_rows").alias("_amount_count"),
+            F.min("_first").alias("first_transaction_date"),
+            F.max("_last").alias("last_transaction_date"),
             F.count_distinct("account_type").alias("distinct_account_types"),
             F.count_distinct("currency").alias("distinct_currencies"),
-            F.count_if(F.col("is_negative_amount")).alias("negative_amount_count"),
-            F.sum(F.when(_is_credit(), amt).otherwise(F.lit(0))).alias("_credit_cents"),
-            F.sum(F.when(_is_debit(), amt).otherwise(F.lit(0))).alias("_debit_cents"),
+            F.sum("_negatives").alias("negative_amount_count"),
+            F.sum("_credits").alias("_credit_cents"),
+            F.sum("_debits").alias("_debit_cents"),
         )
         .withColumn("total_transaction_amount", from_cents("_amount_cents", 28))
         .withColumn("total_credits", from_cents("_credit_cents", 28))

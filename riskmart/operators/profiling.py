@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from riskmart.functions.columns import date_lit, exact_mean
 from riskmart.functions.quantiles import exact_median
+from riskmart.sources.tables import materialise
 
 
 def table_overview(df: DataFrame, table: str, date_column: str) -> DataFrame:
@@ -188,13 +189,19 @@ def duplicate_key_summary(df: DataFrame, table: str, key: str) -> DataFrame:
 
 
 def duplicate_key_diagnosis(df: DataFrame, key: str) -> DataFrame:
-    """Per repeated key: rows, distinct full rows, and exact copy / id collision / mixed."""
+    """Per repeated key: rows, distinct full rows, and exact copy / id collision / mixed.
+
+    Repeated keys are found from the key column alone and stored, so the planner knows their size and only
+    rows that hold one of them are compared in full.
+    """
+    repeated, _ = materialise(
+        df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(key)
+    )
     full_row = F.struct(*[F.col(c) for c in df.columns])
     per_key = (
-        df.where(F.col(key).isNotNull())
+        df.join(repeated, key, "left_semi")
         .groupBy(key)
         .agg(F.count(F.lit(1)).alias("row_count"), F.count_distinct(full_row).alias("distinct_rows"))
-        .where(F.col("row_count") > 1)
     )
     diagnosis = (
         F.when(F.col("distinct_rows") == 1, "exact_copy")

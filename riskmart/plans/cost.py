@@ -69,10 +69,10 @@ def budget_alerts(spark: SparkSession, source_dir: str, budget_month: dt.date =
 
 # Reference SQL (DuckDB over the raw tables) stating what the jobs above return.
 
-_WINDOW = f"{utc_date('start_time')} BETWEEN DATE '2026-03-27' AND DATE '2026-04-25'"
+WINDOW_SQL = f"{utc_date('start_time')} BETWEEN DATE '2026-03-27' AND DATE '2026-04-25'"
 
-COST_SUMMARY_SQL = f"""WITH svc AS (SELECT * FROM service_metering WHERE {_WINDOW}),
-wh AS (SELECT warehouse_name, sum(credits_used) AS c FROM warehouse_metering WHERE {_WINDOW} GROUP BY 1),
+COST_SUMMARY_SQL = f"""WITH svc AS (SELECT * FROM service_metering WHERE {WINDOW_SQL}),
+wh AS (SELECT warehouse_name, sum(credits_used) AS c FROM warehouse_metering WHERE {WINDOW_SQL} GROUP BY 1),
 per_service AS (SELECT service_type, sum(credits_used) AS c FROM svc GROUP BY 1),
 per_day AS (SELECT {utc_date('start_time')} AS d, sum(credits_used) AS c FROM svc GROUP BY 1),
 top AS (SELECT service_type, c FROM per_service WHERE c IS NOT NULL ORDER BY c DESC, service_type LIMIT 1)
@@ -85,7 +85,7 @@ SELECT CAST((SELECT sum(credits_used) FROM svc) AS DECIMAL(28,6)) AS total_credi
 
 CREDITS_BY_SERVICE_SQL = f"""WITH per AS (
   SELECT service_type, CAST(coalesce(sum(credits_used), 0) AS DECIMAL(28,6)) AS credits
-  FROM service_metering WHERE {_WINDOW} GROUP BY 1)
+  FROM service_metering WHERE {WINDOW_SQL} GROUP BY 1)
 SELECT service_type, credits,
        CASE WHEN sum(credits) OVER () <> 0 THEN 100.0 * CAST(credits AS DOUBLE) / CAST(sum(credits) OVER () AS DOUBLE)
        END AS pct_of_total
@@ -94,7 +94,7 @@ FROM per"""
 CREDITS_BY_WAREHOUSE_SQL = f"""WITH per AS (
   SELECT warehouse_name, CAST(sum(credits_used) AS DECIMAL(28,6)) AS credits,
          count(DISTINCT {utc_date('start_time')}) AS days_used
-  FROM warehouse_metering WHERE {_WINDOW} GROUP BY 1)
+  FROM warehouse_metering WHERE {WINDOW_SQL} GROUP BY 1)
 SELECT warehouse_name, credits,
        CASE WHEN sum(credits) OVER () <> 0 THEN 100.0 * CAST(credits AS DOUBLE) / CAST(sum(credits) OVER () AS DOUBLE)
        END AS pct_of_total,
@@ -102,10 +102,10 @@ SELECT warehouse_name, credits,
 FROM per"""
 
 WAREHOUSE_EFFICIENCY_SQL = f"""WITH m AS (
-  SELECT warehouse_name, sum(credits_used) AS credits FROM warehouse_metering WHERE {_WINDOW} GROUP BY 1),
+  SELECT warehouse_name, sum(credits_used) AS credits FROM warehouse_metering WHERE {WINDOW_SQL} GROUP BY 1),
 q AS (
   SELECT warehouse_name, count(*) AS queries, avg(execution_ms / 1000.0) AS mean_seconds
-  FROM query_history WHERE {_WINDOW} AND warehouse_name IS NOT NULL GROUP BY 1)
+  FROM query_history WHERE {WINDOW_SQL} AND warehouse_name IS NOT NULL GROUP BY 1)
 SELECT coalesce(m.warehouse_name, q.warehouse_name) AS warehouse_name,
        CAST(coalesce(m.credits, 0) AS DECIMAL(28,6)) AS credits, coalesce(q.queries, 0) AS queries,
        CASE WHEN coalesce(q.queries, 0) > 0 THEN CAST(coalesce(m.credits, 0) AS DOUBLE) / q.queries END
@@ -115,7 +115,7 @@ FROM m FULL OUTER JOIN q ON m.warehouse_name = q.warehouse_name"""
 
 DAILY_CREDIT_TREND_SQL = f"""WITH wd AS (
   SELECT {utc_date('start_time')} AS usage_date, warehouse_name, sum(credits_used) AS c
-  FROM warehouse_metering WHERE {_WINDOW} GROUP BY 1, 2),
+  FROM warehouse_metering WHERE {WINDOW_SQL} GROUP BY 1, 2),
 per_day AS (
   SELECT usage_date, CAST(sum(c) AS DECIMAL(28,6)) AS credits, count(*) FILTER (WHERE c > 0) AS active_warehouses
   FROM wd GROUP BY 1)
@@ -126,7 +126,7 @@ FROM per_day"""
 USER_ACTIVITY_SQL = f"""WITH per AS (
   SELECT user_name, count(*) AS queries, CAST(sum(cloud_credits) AS DECIMAL(28,6)) AS cloud_credits,
          avg(execution_ms / 1000.0) AS mean_seconds
-  FROM query_history WHERE {_WINDOW} GROUP BY 1)
+  FROM query_history WHERE {WINDOW_SQL} GROUP BY 1)
 SELECT CAST(row_number() OVER (ORDER BY queries DESC, user_name) AS INTEGER) AS rank, user_name, queries,
        100.0 * queries / sum(queries) OVER () AS pct_of_queries, cloud_credits, CAST(mean_seconds AS DOUBLE) AS mean_seconds
 FROM per ORDER BY queries DESC, user_name LIMIT 10"""
@@ -134,12 +134,12 @@ FROM per ORDER BY queries DESC, user_name LIMIT 10"""
 QUERY_TYPE_PROFILE_SQL = f"""WITH per AS (
   SELECT query_type, count(*) AS statements, avg(execution_ms / 1000.0) AS mean_seconds,
          avg(bytes_scanned / 1048576.0) AS mean_mb_scanned, CAST(sum(cloud_credits) AS DECIMAL(28,6)) AS cloud_credits
-  FROM query_history WHERE {_WINDOW} GROUP BY 1)
+  FROM query_history WHERE {WINDOW_SQL} GROUP BY 1)
 SELECT CAST(row_number() OVER (ORDER BY statements DESC, query_type) AS INTEGER) AS rank, query_type, statements,
        CAST(mean_seconds AS DOUBLE) AS mean_seconds, CAST(mean_mb_scanned AS DOUBLE) AS mean_mb_scanned, cloud_credits
 FROM per ORDER BY statements DESC, query_type LIMIT 10"""
 
-COST_PROJECTION_SQL = f"""WITH w AS (SELECT CAST(sum(credits_used) AS DECIMAL(28,6)) AS c FROM service_metering WHERE {_WINDOW})
+COST_PROJECTION_SQL = f"""WITH w AS (SELECT CAST(sum(credits_used) AS DECIMAL(28,6)) AS c FROM service_metering WHERE {WINDOW_SQL})
 SELECT c AS window_credits, CAST(c AS DOUBLE) * 30 / 30 AS monthly_projection,
        CAST(c AS DOUBLE) * 0.8 AS projected_with_low_savings, CAST(c AS DOUBLE) * 0.7 AS projected_with_high_savings
 FROM w"""

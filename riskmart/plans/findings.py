@@ -6,13 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskmart.operators import findings as ops
-from riskmart.plans import access, profiling
-from riskmart.sources.tables import read_source, read_table, warehouse_location, write_table
+from riskmart.operators.cost import in_window
+from riskmart.plans import access, cost, profiling, warehouse
+from riskmart.sources.tables import (
+    materialise,
+    publish_view,
+    read_source,
+    read_table,
+    warehouse_location,
+    write_table,
+)
 
 ROUTED_FINDINGS_TABLE = "audit_routed_findings"
 ROUTING_SUMMARY_TABLE = "audit_routing_summary"
 QUALITY_FINDINGS_TABLE = "audit_quality_findings"
 GOVERNANCE_FINDINGS_TABLE = "audit_governance_findings"
+COST_FINDINGS_TABLE = "audit_cost_findings"
 
 
 def quality_findings(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -57,6 +66,23 @@ def audit_findings_run(spark: SparkSession, source_dir: str) -> DataFrame:
     return routed.select(*ops.FINDING_COLUMNS, "destination", "priority", "channel")
 
 
+def cost_findings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Find what drives compute cost in the trailing 30 days, route the findings and store them.
+
+    Each run writes a new folder and then points the view ``audit_cost_findings`` there.
+    """
+    warehouses, _ = materialise(cost.warehouse_efficiency(spark, source_dir))
+    found = ops.cost_findings(
+        cost.cost_summary(spark, source_dir),
+        cost.credits_by_service(spark, source_dir),
+        warehouses,
+        in_window(read_source(spark, "query_history", source_dir), cost.AS_OF, cost.WINDOW_DAYS),
+    )
+    path = warehouse.new_mart_path(spark, source_dir, COST_FINDINGS_TABLE)
+    write_table(ops.route_findings(found), path)
+    return publish_view(read_table(spark, path), COST_FINDINGS_TABLE)
+
+
 def scan_pii(spark: SparkSession, source_dir: str) -> DataFrame:
     return ops.scan_pii(read_source(spark, "documents", source_dir), "doc_id", "text")
 
@@ -105,3 +131,22 @@ findings AS (
   UNION ALL
   SELECT 'access_audit', 'access', rule, subject, severity, affected FROM governance)
 {_ROUTED}"""
+
+COST_FINDINGS_SQL = f"""WITH summary AS ({cost.COST_SUMMARY_SQL}),
+services AS ({cost.CREDITS_BY_SERVICE_SQL}),
+warehouses AS ({cost.WAREHOUSE_EFFICIENCY_SQL}),
+total AS (SELECT CAST(sum(credits) AS DOUBLE) AS credits, CAST(sum(queries) AS DOUBLE) AS queries FROM warehouses),
+found AS (
+  SELECT 'dominant_service' AS rule, service_type AS subject, 'Medium' AS severity, NULL AS affected
+  FROM services WHERE pct_of_total > 50
+  UNION ALL
+  SELECT 'idle_days', 'account', 'Medium', idle_days FROM summary WHERE idle_days > 15
+  UNION ALL
+  SELECT 'inefficient_warehouse', w.warehouse_name, 'High', w.queries FROM warehouses w, total t
+  WHERE t.queries > 0 AND CAST(w.credits AS DOUBLE) > 2 * w.queries * t.credits / t.queries
+  UNION ALL
+  SELECT 'slow_statement_type', query_type, 'High', count(*) FROM query_history
+  WHERE {cost.WINDOW_SQL} GROUP BY query_type HAVING avg(execution_ms) > 5000),
+findings AS (
+  SELECT 'finops' AS report, 'cost' AS topic, rule, subject, severity, CAST(affected AS BIGINT) AS affected FROM found)
+{_ROUTED}"""

@@ -82,6 +82,7 @@ def reference_jobs() -> dict[str, tuple[Job, str]]:
         "ownership_risk": (access.ownership_risk, access.OWNERSHIP_RISK_SQL),
         "governance_gaps": (access.governance_gaps, access.GOVERNANCE_GAPS_SQL),
         "access_audit_summary": (access.access_audit_summary, access.ACCESS_AUDIT_SUMMARY_SQL),
+        "cost_findings": (findings.cost_findings, findings.COST_FINDINGS_SQL),
         "quality_findings": (findings.quality_findings, findings.QUALITY_FINDINGS_SQL),
         "route_findings": (findings.route_findings, findings.ROUTE_FINDINGS_SQL),
         "routing_summary": (findings.routing_summary, findings.ROUTING_SUMMARY_SQL),

@@ -358,3 +358,23 @@ def test_approximate_profile_counts_empty_strings(spark):
 
     table = spark.createDataFrame([("",), ("a",), ("b",), (None,)], "c string")
     assert profiling.column_profile(table, approximate=True).first().distinct_count == 3
+
+
+def test_cost_findings_follow_their_rules(spark):
+    summary = spark.createDataFrame([(14, 16)], "active_days bigint, idle_days bigint")
+    services = spark.createDataFrame([("compute", 50.5), ("storage", 49.5), (None, None)], "service_type string, pct_of_total double")
+    warehouses = spark.sql("""SELECT name AS warehouse_name, CAST(credits AS DECIMAL(28,6)) AS credits, queries
+        FROM VALUES ('at the limit', 20, 10L), ('above it', 21, 10L), ('no queries', 1, 0L), ('idle', 0, 0L), ('cheap', 58, 80L)
+        AS t(name, credits, queries)""")
+    statements = spark.createDataFrame(
+        [("COPY", 4000), ("COPY", 6002), ("COPY", None), ("SELECT", 5000), ("MERGE", None)], "query_type string, execution_ms bigint"
+    )
+    found = findings.cost_findings(summary, services, warehouses, statements)
+    assert {(r["rule"], r["subject"], r["severity"], r["affected"]) for r in found.collect()} == {
+        ("dominant_service", "compute", "Medium", None),
+        ("idle_days", "account", "Medium", 16),
+        ("inefficient_warehouse", "above it", "High", 10),
+        ("inefficient_warehouse", "no queries", "High", 0),
+        ("slow_statement_type", "COPY", "High", 3),
+    }
+    assert findings.cost_findings(summary, services, warehouses.limit(0), statements).where("rule = 'inefficient_warehouse'").isEmpty()
