@@ -314,3 +314,27 @@ def access_audit_summary(
         "low_issues",
         ((F.lit(rules) - F.col("_rules_hit")) * 100.0 / F.lit(rules)).cast("double").alias("rules_passed_pct"),
     )
+
+
+def user_access_review(assignments: DataFrame, hierarchy: DataFrame, grants: DataFrame, objects: DataFrame) -> DataFrame:
+    """Production objects each user can reach, with the distinct privileges and how the user holds them.
+
+    A user has the assigned roles and all that these inherit; grants made to the user directly count as well.
+    """
+    inherited = assignments.join(hierarchy, F.col("role_name") == F.col("holder_role"))
+    held = assignments.select("user_name", "role_name").union(inherited.select("user_name", "inherited_role")).distinct()
+    production = objects.where("is_production").select("object_type", "object_name").distinct()
+    live = (
+        grants.where(F.col("deleted_on").isNull() & F.col("granted_to").isin("ROLE", "USER"))
+        .select(F.col("granted_on").alias("object_type"), F.col("name").alias("object_name"), "granted_to", "grantee_name", "privilege")
+        .join(production, ["object_type", "object_name"]).distinct()
+    )
+    by_role = live.where("granted_to = 'ROLE'").join(held, F.col("grantee_name") == F.col("role_name"))
+    direct = live.where("granted_to = 'USER'").withColumns(
+        {"user_name": F.col("grantee_name"), "role_name": F.lit(None).cast("string")})
+    columns = ["user_name", "object_type", "object_name", "privilege", "role_name"]
+    return by_role.select(*columns).union(direct.select(*columns)).groupBy("user_name", "object_type", "object_name").agg(
+        F.sort_array(F.collect_set("privilege")).alias("privileges"),
+        F.count_distinct("role_name").alias("granting_roles"),
+        F.bool_or(F.col("role_name").isNull()).alias("has_direct_grant"),
+    )

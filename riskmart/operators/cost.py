@@ -230,3 +230,36 @@ def budget_alerts(services: DataFrame, budget_month: dt.date, thresholds: tuple[
         F.col("_first.d").alias("alert_date"),
         F.col("_first.cum").cast(CREDITS).alias("cumulative_credits"),
     )
+
+
+def warehouse_chargeback(metering: DataFrame, queries: DataFrame) -> DataFrame:
+    """Charge each warehouse's credits to the users whose statements started on it in the same UTC hour.
+
+    An hour's credits are split by execution time, or equally where no statement took any. Credits of hours
+    without statements are on the row without a user. Both logs are aggregated to hours before they meet.
+    """
+    hour = F.floor(F.unix_seconds("start_time") / 3600).alias("hour")
+    billed = metering.groupBy("warehouse_name", hour).agg(F.sum("credits_used").alias("credits"))
+    used = (
+        queries.where(F.col("warehouse_name").isNotNull())
+        .groupBy("warehouse_name", hour, "user_name")
+        .agg(F.count(F.lit(1)).alias("statements"), F.sum("execution_ms").alias("ms"))
+    )
+    in_hour = Window.partitionBy("warehouse_name", "hour")
+    weighted = used.withColumns({"all_ms": F.sum("ms").over(in_hour), "all_statements": F.sum("statements").over(in_hour)})
+    part = F.when(F.col("all_ms") > 0, F.col("ms") / F.col("all_ms")).otherwise(F.col("statements") / F.col("all_statements"))
+    charged = (
+        weighted.withColumn("part", part).join(billed, ["warehouse_name", "hour"], "left")
+        .groupBy("user_name")
+        .agg(
+            F.sum("statements").alias("statements"),
+            F.sum(F.col("part") * F.coalesce(F.col("credits"), F.lit(0)).cast("double")).alias("credits"),
+        )
+    )
+    idle = billed.join(used, ["warehouse_name", "hour"], "left_anti").agg(
+        F.lit(None).cast("string").alias("user_name"), F.lit(0).cast("bigint").alias("statements"),
+        F.coalesce(F.sum("credits"), F.lit(0)).cast("double").alias("credits"),
+    )
+    total = float(_total(billed, "credits") or 0)
+    share = F.lit(None).cast("double") if not total else F.col("credits") * 100.0 / F.lit(total)
+    return charged.unionByName(idle).withColumn("pct_of_total", share)

@@ -6,8 +6,8 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskmart.functions.columns import date_lit
@@ -53,52 +53,57 @@ def _stored_daily(spark: SparkSession, path: str) -> DataFrame:
         return spark.createDataFrame([], marts.DAILY_SCHEMA)
 
 
-def _emptied_dates(stored: DataFrame, recent: DataFrame, start: dt.date | None) -> list[dt.date | None]:
-    """Stored dates of the refreshed range that have no ledger rows any more."""
-    if start is None:
-        return []
-    dates = stored.select("transaction_date").where(F.col("transaction_date").isNull() | (F.col("transaction_date") >= date_lit(start)))
-    left = dates.distinct().exceptAll(recent.select("transaction_date").distinct())
-    return [row.transaction_date for row in left.collect()]
+def dates_to_refresh(stored: DataFrame, staged_txns: DataFrame, lookback_days: int, latest: dt.date | None = None) -> Column:
+    """Which transaction dates a refresh replaces: recent ones, the NULL date, and any that aren't stored yet.
 
+    Recent is everything from the newest stored date, ignoring those after ``latest``, minus ``lookback_days``.
+    Dates that aren't stored are left over from a stopped run. Both lists of dates are bounded by the calendar.
+    """
+    date = F.col("transaction_date")
+    newest = newest_date(stored.where(date <= date_lit(latest)) if latest else stored, "transaction_date")
+    if newest is None:
+        return F.lit(True)
+    recent = date.isNull() | (date >= date_lit(newest - dt.timedelta(days=lookback_days)))
+    missing = staged_txns.where(~recent).select(date).distinct().exceptAll(stored.select(date).distinct())
+    left_over = [row.transaction_date for row in missing.collect()]
+    return recent | date.isin(left_over) if left_over else recent
 
-def refresh_daily_summary(
-    spark: SparkSession, stored_path: str, staged_txns: DataFrame, lookback_days: int
-) -> DataFrame:
-    """Recompute the stored daily mart from its newest date minus ``lookback_days`` onward.
 
-    Every date on or after that start (late rows included) and the NULL-date
-    group are recomputed from the staged detail and their date partitions
-    replaced with dynamic partition overwrite; older partitions stay as they
-    are. The write reads only the detail, never the stored mart, and a stored
-    schema different from the mart's fails the run before anything is written.
+def refresh_daily_summary(
+    spark: SparkSession, stored_path: str, staged_txns: DataFrame, lookback_days: int, latest: dt.date | None = None
+) -> tuple[DataFrame, Column]:
+    """Recompute the recent dates of the stored daily mart and return it with the condition that names them.
+
+    The refreshed dates (see ``dates_to_refresh``) are recomputed from the staged detail, late rows included, and
+    their date partitions replaced with dynamic partition overwrite; other partitions stay as they are. The write
+    reads only the detail, never the stored mart, and a stored schema different from the mart's fails the run before
+    anything is written. Stored dates are replaced before newer ones are added, so a stopped run, started again,
+    starts no later than the first one did.
     """
     stored = _stored_daily(spark, stored_path)
     expected = marts.daily_transaction_summary(staged_txns)
-    writers = shuffle_partitions(spark)
     if _schema_signature(stored) != _schema_signature(expected):
         raise SchemaChangedError(f"stored daily mart at {stored_path} has schema {stored.schema.simpleString()}")
+    refreshed = dates_to_refresh(stored, staged_txns, lookback_days, latest)
+    recent = staged_txns.where(refreshed)
+    dates = stored.where(refreshed).select("transaction_date").distinct()
+    emptied = [row.transaction_date for row in dates.exceptAll(recent.select("transaction_date").distinct()).collect()]
     newest = newest_date(stored, "transaction_date")
-    if newest is None:
-        recent = staged_txns
-    else:
-        start = newest - dt.timedelta(days=lookback_days)
-        recent = staged_txns.where(F.col("transaction_date").isNull() | (F.col("transaction_date") >= date_lit(start)))
-    recomputed = marts.daily_transaction_summary(recent)
-    emptied = _emptied_dates(stored, recent, None if newest is None else start)
-    (
-        recomputed.repartition(writers, "transaction_date")
-        .sortWithinPartitions("transaction_date", "business_line", "branch_city")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("transaction_date")
-        .parquet(stored_path)
-    )
+    newer = F.lit(True) if newest is None else F.coalesce(F.col("transaction_date") > date_lit(newest), F.lit(False))
+    for part in (recent.where(~newer), recent.where(newer)):
+        (
+            marts.daily_transaction_summary(part).repartition(shuffle_partitions(spark), "transaction_date")
+            .sortWithinPartitions("transaction_date", "business_line", "branch_city")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("transaction_date")
+            .parquet(stored_path)
+        )
     nothing = spark.createDataFrame([], marts.DAILY_SCHEMA).drop("transaction_date")
     for date in emptied:
         folder = "__HIVE_DEFAULT_PARTITION__" if date is None else date.isoformat()
         nothing.write.mode("overwrite").parquet(f"{stored_path.rstrip('/')}/transaction_date={folder}")
-    return read_table(spark, stored_path, marts.DAILY_COLUMNS, marts.DAILY_SCHEMA)
+    return read_table(spark, stored_path, marts.DAILY_COLUMNS, marts.DAILY_SCHEMA), refreshed
 
 
 def upsert_by_key(

@@ -301,6 +301,20 @@ def customer_risk_profile(
     return classify_risk(profile).select(*RISK_PROFILE_COLUMNS)
 
 
+def risk_changes(previous: DataFrame, current: DataFrame) -> DataFrame:
+    """Customers whose derived risk category differs between two builds of the risk mart, compared per rating."""
+
+    def categories(mart: DataFrame, name: str) -> DataFrame:
+        known = mart.where(F.col("customer_id").isNotNull())
+        return known.select("customer_id", "risk_rating", F.col("derived_risk_category").alias(name)).distinct()
+
+    old, new = categories(previous, "previous_category"), categories(current, "current_category")
+    same = (old["customer_id"] == new["customer_id"]) & old["risk_rating"].eqNullSafe(new["risk_rating"])
+    return old.join(new, same).where("previous_category != current_category").select(
+        old["customer_id"], old["risk_rating"], "previous_category", "current_category"
+    )
+
+
 def escalation_rates(enriched: DataFrame) -> DataFrame:
     """Escalation rate per severity, a NULL status counting as not escalated."""
     return enriched.groupBy("alert_severity").agg(

@@ -80,6 +80,15 @@ def access_audit_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def user_access_review(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which production databases and warehouses every user can reach, for the periodic access review."""
+    grants = _grants(spark, source_dir)
+    return ops.user_access_review(
+        _assignments(spark, source_dir), ops.role_hierarchy(ops.role_edges(grants)), grants,
+        read_source(spark, "account_objects", source_dir),
+    )
+
+
 # Reference SQL (DuckDB over the raw tables) stating what the jobs above return.
 
 ACTIVE_GRANTS_SQL = """SELECT grantee_name AS role_name, privilege, granted_on AS object_type, name AS object_name
@@ -189,3 +198,17 @@ SELECT (SELECT count(*) FROM access_roles) AS total_roles,
        (SELECT count(*) FROM gaps WHERE severity = 'Medium') AS medium_issues,
        (SELECT count(*) FROM gaps WHERE severity = 'Low') AS low_issues,
        100.0 * (6 - (SELECT count(DISTINCT rule) FROM gaps)) / 6 AS rules_passed_pct"""
+
+USER_ACCESS_REVIEW_SQL = f"""{_ACCESS_CTES},
+held AS (
+  SELECT user_name, role_name FROM assignments
+  UNION SELECT user_name, inherited_role FROM assignments JOIN reach ON role_name = holder_role),
+reached AS (
+  SELECT h.user_name, g.granted_on, g.name, g.privilege, h.role_name
+  FROM role_grants g JOIN held h ON g.grantee_name = h.role_name WHERE g.granted_to = 'ROLE' AND g.deleted_on IS NULL
+  UNION ALL
+  SELECT grantee_name, granted_on, name, privilege, NULL FROM role_grants WHERE granted_to = 'USER' AND deleted_on IS NULL)
+SELECT user_name, granted_on AS object_type, name AS object_name, list_sort(list(DISTINCT privilege)) AS privileges,
+       count(DISTINCT role_name) AS granting_roles, bool_or(role_name IS NULL) AS has_direct_grant
+FROM reached WHERE (granted_on, name) IN (SELECT (object_type, object_name) FROM account_objects WHERE is_production)
+GROUP BY 1, 2, 3"""

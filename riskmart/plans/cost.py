@@ -67,6 +67,13 @@ def budget_alerts(spark: SparkSession, source_dir: str, budget_month: dt.date =
     return ops.budget_alerts(read_source(spark, "service_metering", source_dir), budget_month)
 
 
+def warehouse_chargeback(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Who caused the compute credits of the trailing 30 days, for charging them to teams."""
+    return ops.warehouse_chargeback(
+        _windowed(spark, source_dir, "warehouse_metering", as_of), _windowed(spark, source_dir, "query_history", as_of)
+    )
+
+
 # Reference SQL (DuckDB over the raw tables) stating what the jobs above return.
 
 WINDOW_SQL = f"{utc_date('start_time')} BETWEEN DATE '2026-03-27' AND DATE '2026-04-25'"
@@ -159,3 +166,20 @@ SELECT g.month, CAST(g.threshold_pct AS INTEGER) AS threshold_pct,
        CAST((SELECT r.cum FROM running r, budget WHERE r.month = g.month AND r.cum >= g.threshold_pct * budget.b / 100
              ORDER BY r.d LIMIT 1) AS DECIMAL(28,6)) AS cumulative_credits
 FROM grid g"""
+
+WAREHOUSE_CHARGEBACK_SQL = f"""WITH billed AS (
+  SELECT warehouse_name AS w, date_trunc('hour', start_time) AS h, sum(credits_used) AS c
+  FROM warehouse_metering WHERE {WINDOW_SQL} GROUP BY ALL),
+stmts AS (
+  SELECT warehouse_name AS w, date_trunc('hour', start_time) AS h, user_name, execution_ms,
+         sum(execution_ms) OVER same_hour AS ms, count(*) OVER same_hour AS n
+  FROM query_history WHERE warehouse_name IS NOT NULL AND {WINDOW_SQL}
+  WINDOW same_hour AS (PARTITION BY warehouse_name, date_trunc('hour', start_time))),
+charged AS (
+  SELECT user_name, count(*) AS statements,
+         sum(coalesce(CAST(c AS DOUBLE), 0) * CASE WHEN ms > 0 THEN execution_ms / ms ELSE 1.0 / n END) AS credits
+  FROM stmts LEFT JOIN billed USING (w, h) GROUP BY 1
+  UNION ALL
+  SELECT NULL, 0, coalesce(CAST(sum(c) AS DOUBLE), 0) FROM billed
+  WHERE NOT EXISTS (SELECT 1 FROM stmts s WHERE s.w = billed.w AND s.h = billed.h))
+SELECT *, 100.0 * credits / nullif(CAST((SELECT sum(c) FROM billed) AS DOUBLE), 0) AS pct_of_total FROM charged"""

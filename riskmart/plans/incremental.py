@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskmart.operators import incremental as ops
-from riskmart.operators import marts, staging
-from riskmart.plans import warehouse
+from riskmart.operators import marts, resolution, staging
+from riskmart.plans import sqlparts, warehouse
 from riskmart.sources.tables import read_source, read_table, warehouse_location, write_table
 
 MERGED_ALERTS_TABLE = "compliance_alerts_merged"
@@ -16,7 +17,26 @@ LOOKBACK_DAYS = 3
 
 def refresh_daily_mart(spark: SparkSession, source_dir: str, stored_path: str, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
     """Refresh the daily mart stored at ``stored_path`` from the ledger under ``source_dir``."""
-    return ops.refresh_daily_summary(spark, stored_path, warehouse.staged_transactions(spark, source_dir), lookback_days)
+    mart, _ = ops.refresh_daily_summary(spark, stored_path, warehouse.staged_transactions(spark, source_dir), lookback_days)
+    return mart
+
+
+def refresh_all_marts(spark: SparkSession, source_dir: str, stored_path: str, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+    """Nightly run that refreshes the daily mart at ``stored_path`` by date and rebuilds the two smaller marts.
+
+    Reports each object's row count and, for the daily mart, how many of its dates were replaced and kept.
+    """
+    staged = warehouse.staged_transactions(spark, source_dir)
+    daily, refreshed = ops.refresh_daily_summary(spark, stored_path, staged, lookback_days, warehouse.AS_OF)
+    dates = daily.select("transaction_date").distinct()
+    replaced, total = dates.agg(F.count_if(refreshed), F.count(F.lit(1))).first()
+    rows = [
+        (name, kind, df.count(), *((replaced, total - replaced) if name == marts.DAILY_MART else (None, None)))
+        for name, (kind, df) in warehouse.publish_and_build(spark, source_dir, daily).items()
+    ]
+    return spark.createDataFrame(
+        rows, "object_name string, object_kind string, row_count bigint, replaced_partitions bigint, kept_partitions bigint"
+    )
 
 
 def new_transaction_rows(spark: SparkSession, source_dir: str, target: DataFrame) -> DataFrame:
@@ -46,6 +66,32 @@ def upsert_alert_updates(spark: SparkSession, source_dir: str) -> DataFrame:
     return merged_alerts
 
 
+def customer_risk_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers whose risk category moves once the alert change feed is applied, for the risk team's review.
+
+    The risk mart is built and stored before and after the feed, and the stored builds are compared.
+    """
+    alerts, customers = (read_source(spark, t, source_dir) for t in ("compliance_alerts", "customers"))
+    merged = ops.merge_alert_updates(ops.as_stored_alerts(alerts), read_source(spark, "alert_updates", source_dir))
+    builds = []
+    for state in (alerts, merged.select(*ops.ALERT_COLUMNS)):
+        profile = marts.customer_risk_profile(
+            staging.stage_customers(customers), warehouse.staged_transactions(spark, source_dir),
+            staging.stage_alerts(state, customers),
+        )
+        path = warehouse.new_mart_path(spark, source_dir, marts.RISK_MART)
+        warehouse.write_risk_mart(profile, path)
+        builds.append(read_table(spark, path, marts.RISK_PROFILE_COLUMNS))
+    return marts.risk_changes(*builds)
+
+
+def alert_resolution_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days from alert to closing, per severity and alert type, for alerts closed in the change feed."""
+    return resolution.alert_resolution_times(
+        read_source(spark, "alert_updates", source_dir), read_source(spark, "compliance_alerts", source_dir)
+    )
+
+
 # Reference SQL (DuckDB over the raw tables) stating what the jobs above return.
 
 UPSERT_ALERT_UPDATES_SQL = """WITH winners AS (
@@ -61,3 +107,34 @@ FROM compliance_alerts c
 WHERE c.alert_id IS NULL OR c.alert_id NOT IN (SELECT alert_id FROM alert_updates)
 UNION ALL
 SELECT * FROM winners"""
+
+ALERT_RESOLUTION_TIMES_SQL = f"""WITH feed AS (
+  SELECT alert_id, alert_date, updated_at, trim(status) AS status, trim(severity) AS severity, trim(alert_type) AS alert_type,
+         coalesce(trim(status) IN ('Closed - SAR Filed', 'Closed - No Action'), false) AS closed
+  FROM alert_updates),
+ranked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY alert_id
+    ORDER BY updated_at, status DESC NULLS LAST, severity DESC NULLS LAST, alert_type DESC NULLS LAST,
+             alert_date DESC NULLS LAST) AS place
+  FROM feed f
+  WHERE closed AND NOT EXISTS (
+    SELECT 1 FROM feed o WHERE o.alert_id = f.alert_id AND NOT o.closed AND o.updated_at >= f.updated_at)),
+before AS (
+  SELECT alert_id FROM compliance_alerts WHERE alert_id IS NOT NULL GROUP BY 1
+  HAVING bool_and(coalesce(trim(status) IN ('Closed - SAR Filed', 'Closed - No Action'), false))),
+closings AS (
+  SELECT severity, alert_type, {sqlparts.utc_date('updated_at')} - alert_date AS days FROM ranked
+  WHERE place = 1 AND (alert_id NOT IN (SELECT alert_id FROM before)
+                       OR alert_id IN (SELECT alert_id FROM feed WHERE NOT closed)))
+SELECT severity, alert_type, count(*) AS closed_alerts, avg(days) AS mean_days, median(days) AS median_days,
+       max(days) AS max_days
+FROM closings GROUP BY 1, 2"""
+
+_MERGED_RISK_SQL = warehouse.CUSTOMER_RISK_PROFILE_SQL.replace("FROM compliance_alerts", "FROM merged_alerts")
+CUSTOMER_RISK_CHANGES_SQL = f"""WITH merged_alerts AS ({UPSERT_ALERT_UPDATES_SQL}),
+old AS (SELECT DISTINCT customer_id, risk_rating, derived_risk_category AS c FROM ({warehouse.CUSTOMER_RISK_PROFILE_SQL})),
+new AS (SELECT DISTINCT customer_id, risk_rating, derived_risk_category AS c FROM ({_MERGED_RISK_SQL}))
+SELECT old.customer_id, old.risk_rating, old.c AS previous_category, new.c AS current_category
+FROM old JOIN new ON old.customer_id = new.customer_id AND old.risk_rating IS NOT DISTINCT FROM new.risk_rating
+WHERE old.c <> new.c"""

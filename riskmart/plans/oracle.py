@@ -94,6 +94,11 @@ def reference_jobs() -> dict[str, tuple[Job, str]]:
         "streaming_alert_upserts": (streams.streaming_alert_upserts, incremental.UPSERT_ALERT_UPDATES_SQL),
         "streaming_daily_summary": (streams.streaming_daily_summary, warehouse.DAILY_SUMMARY_SQL),
         "alert_aging": (warehouse.alert_aging, warehouse.ALERT_AGING_SQL),
+        "alert_resolution_times": (incremental.alert_resolution_times, incremental.ALERT_RESOLUTION_TIMES_SQL),
+        "customer_risk_changes": (incremental.customer_risk_changes, incremental.CUSTOMER_RISK_CHANGES_SQL),
+        "quarantine_transactions": (quality.quarantine_transactions, quality.QUARANTINE_TRANSACTIONS_SQL),
+        "user_access_review": (access.user_access_review, access.USER_ACCESS_REVIEW_SQL),
+        "warehouse_chargeback": (cost.warehouse_chargeback, cost.WAREHOUSE_CHARGEBACK_SQL),
         "customer_concentration": (profiling.customer_concentration, profiling.CUSTOMER_CONCENTRATION_SQL),
     }
 

@@ -8,11 +8,11 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskmart.operators import checks, marts, staging
+from riskmart.operators import checks, marts, quarantine, staging
 from riskmart.operators.risk_rules import RISK_CATEGORIES
 from riskmart.plans import warehouse
 from riskmart.sources.schemas import ACCEPTED_VALUES, BUSINESS_DATE_COLUMNS
-from riskmart.sources.tables import read_source, read_table
+from riskmart.sources.tables import materialise, publish_view, read_source, read_table, write_table
 
 AS_OF = warehouse.AS_OF
 
@@ -173,6 +173,26 @@ def run_data_tests(spark: SparkSession, source_dir: str) -> DataFrame:
     return checks.run_suite(models, data_test_suite())
 
 
+def quarantine_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Split the ledger into accepted and quarantined rows before marts are built from it.
+
+    Both tables are stored in a new folder each run; once both are complete, the views ``transactions_accepted`` and
+    ``transactions_quarantined`` point there. Returns the quarantined rows with the tests they fail.
+    """
+    ledger = read_source(spark, "bank_transactions", source_dir).select(*BANK_TRANSACTION_COLUMNS)
+    customers = read_source(spark, "customers", source_dir)
+    tested, _ = materialise(quarantine.failed_tests(ledger, customers, TRANSACTION_KEY, _allowed("bank_transactions")))
+    build = warehouse.new_mart_path(spark, source_dir, "transaction_gate")
+    parts = {
+        "accepted": quarantine.accepted_rows(tested, BANK_TRANSACTION_COLUMNS),
+        "quarantined": quarantine.quarantined_rows(tested, BANK_TRANSACTION_COLUMNS),
+    }
+    for name, rows in parts.items():
+        write_table(rows, f"{build}/{name}")
+    stored = {name: spark.read.schema(rows.schema).parquet(f"{build}/{name}") for name, rows in parts.items()}
+    return [publish_view(rows, f"transactions_{name}") for name, rows in stored.items()][-1]
+
+
 # Reference SQL (DuckDB over the raw tables) stating what the jobs above return.
 
 def _accepted_pairs_sql() -> str:
@@ -247,3 +267,23 @@ SOURCE_FRESHNESS_SQL = "\nUNION ALL\n".join(
 FROM (SELECT max({c}) AS newest FROM {t})"""
     for t, c in BUSINESS_DATE_COLUMNS.items()
 )
+
+_ROW_TESTS_SQL = ", ".join(
+    [f"CASE WHEN {c} IS NULL THEN 'not_null:{c}' END" for c in BANK_TRANSACTION_COLUMNS]
+    + [
+        f"CASE WHEN trim({c}) NOT IN ({', '.join(repr(v) for v in values)}) THEN 'accepted_values:{c}' END"
+        for c, values in _allowed("bank_transactions").items()
+    ]
+)
+QUARANTINE_TRANSACTIONS_SQL = f"""WITH numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY {", ".join(BANK_TRANSACTION_COLUMNS)}) AS copy,
+         count(*) OVER (PARTITION BY {", ".join(BANK_TRANSACTION_COLUMNS)}) AS copies,
+         count(*) OVER (PARTITION BY {", ".join(TRANSACTION_KEY)}) AS same_key
+  FROM bank_transactions),
+tested AS (
+  SELECT {", ".join(BANK_TRANSACTION_COLUMNS)}, list_sort(list_filter([{_ROW_TESTS_SQL},
+    CASE WHEN customer_id NOT IN (SELECT customer_id FROM customers WHERE customer_id IS NOT NULL)
+         THEN 'relationships:customer_id' END,
+    CASE WHEN same_key > copies OR copy > 1 THEN 'unique' END], lambda t: t IS NOT NULL)) AS failed_tests
+  FROM numbered)
+SELECT * FROM tested WHERE len(failed_tests) > 0"""

@@ -23,7 +23,6 @@ from riskmart.sources.tables import (
     read_table,
     warehouse_location,
     write_clustered,
-    write_table,
 )
 
 AS_OF = dt.date(2026, 4, 25)
@@ -84,7 +83,8 @@ def write_risk_mart(profile: DataFrame, path: str) -> None:
 
 
 def write_compliance_mart(dashboard: DataFrame, path: str) -> None:
-    write_table(dashboard, path)
+    """Store the compliance mart range-clustered by alert date and severity, as the dashboard filters it."""
+    write_clustered(dashboard, path, cluster_by=["alert_date", "alert_severity"], tiebreak=["alert_id"])
 
 
 def daily_transaction_summary_mart(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -122,10 +122,13 @@ def customer_risk_profile_mart(spark: SparkSession, source_dir: str) -> DataFram
     return publish_view(read_table(spark, path, marts.RISK_PROFILE_COLUMNS), marts.RISK_MART)
 
 
-def publish_and_build(spark: SparkSession, source_dir: str) -> dict[str, tuple[str, DataFrame]]:
+def publish_and_build(
+    spark: SparkSession, source_dir: str, daily: DataFrame | None = None
+) -> dict[str, tuple[str, DataFrame]]:
     """Publish the three staged views, then build the three marts from them in dependency order.
 
-    Returns, per published object, its kind and a DataFrame over it.
+    A ``daily`` mart that is stored already is published instead of built. Returns, per published object, its kind
+    and a DataFrame over it.
     """
     views = {
         staging.STAGED_CUSTOMERS_VIEW: stage_customers(spark, source_dir),
@@ -134,15 +137,17 @@ def publish_and_build(spark: SparkSession, source_dir: str) -> dict[str, tuple[s
     }
     customers, txns, alerts = views.values()
 
-    daily_path = new_mart_path(spark, source_dir, marts.DAILY_MART)
-    write_daily_mart(marts.daily_transaction_summary(txns), daily_path)
+    if daily is None:
+        daily_path = new_mart_path(spark, source_dir, marts.DAILY_MART)
+        write_daily_mart(marts.daily_transaction_summary(txns), daily_path)
+        daily = read_table(spark, daily_path, marts.DAILY_COLUMNS, marts.DAILY_SCHEMA)
     compliance_path = new_mart_path(spark, source_dir, marts.COMPLIANCE_MART)
     write_compliance_mart(marts.compliance_dashboard(marts.enrich_alerts(alerts, customers, AS_OF)), compliance_path)
     risk_path = new_mart_path(spark, source_dir, marts.RISK_MART)
     write_risk_mart(marts.customer_risk_profile(customers, txns, alerts), risk_path)
 
     stored = {
-        marts.DAILY_MART: read_table(spark, daily_path, marts.DAILY_COLUMNS, marts.DAILY_SCHEMA),
+        marts.DAILY_MART: daily,
         marts.COMPLIANCE_MART: read_table(spark, compliance_path),
         marts.RISK_MART: read_table(spark, risk_path),
     }

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskmart.operators import incremental, marts, staging
-from riskmart.plans import warehouse
+from riskmart.plans import quality, warehouse
 from riskmart.sources.tables import read_source, read_table
 from riskmart.streaming import alert_upserts, daily_summary
 from tests.reference import assert_same_rows, duck
@@ -31,7 +31,7 @@ def test_refresh_equals_full_rebuild_and_keeps_older_partitions(spark, sf_small,
     path = _fresh(scratch, "daily")
     older = staged.where(F.col("transaction_date") <= F.lit("2026-04-10").cast("date"))
     warehouse.write_daily_mart(marts.daily_transaction_summary(older), path)
-    refreshed = incremental.refresh_daily_summary(spark, path, staged, 3)
+    refreshed, _ = incremental.refresh_daily_summary(spark, path, staged, 3)
     full = marts.daily_transaction_summary(staged)
     assert _sorted_rows(refreshed) == _sorted_rows(full.select(*marts.DAILY_COLUMNS))
 
@@ -43,7 +43,7 @@ def test_refresh_equals_full_rebuild_and_keeps_older_partitions(spark, sf_small,
         .otherwise(F.col("transaction_count")),
     )
     warehouse.write_daily_mart(stale, stale_path)
-    after = incremental.refresh_daily_summary(spark, stale_path, staged, 3)
+    after, _ = incremental.refresh_daily_summary(spark, stale_path, staged, 3)
     kept = after.where(F.col("transaction_date") == F.lit("2025-01-02").cast("date")).select("transaction_count")
     assert {r.transaction_count for r in kept.collect()} == {-1}
 
@@ -164,13 +164,37 @@ def test_streams_read_tables_stored_as_folders(spark, tiny_dir, tmp_path):
 
 def test_refresh_empties_dates_without_ledger_rows(spark, tiny_dir, tmp_path):
     from riskmart.operators import incremental, marts
-    from riskmart.plans import warehouse
+    from riskmart.plans import quality, warehouse
 
     ledger = warehouse.staged_transactions(spark, tiny_dir)
     stored = str(tmp_path / "daily")
     warehouse.write_daily_mart(marts.daily_transaction_summary(ledger), stored)
     newest = incremental.newest_date(ledger, "transaction_date")
     left = ledger.where(ledger.transaction_date.isNull() | (ledger.transaction_date != newest))
-    refreshed = incremental.refresh_daily_summary(spark, stored, left, 3)
+    refreshed, _ = incremental.refresh_daily_summary(spark, stored, left, 3)
     expected = marts.daily_transaction_summary(left).select(*refreshed.columns)
     assert sorted(map(str, refreshed.collect())) == sorted(map(str, expected.collect()))
+
+
+def test_a_stopped_refresh_is_completed_by_the_next_one(spark, tiny_dir, tmp_path):
+    staged = warehouse.staged_transactions(spark, tiny_dir)
+    day = F.col("transaction_date")
+    # As after a run that stopped once it had added some newer dates: dates before them are still missing.
+    partly = staged.where((day <= "2026-03-20") | (day == "2026-04-10"))
+    stored = str(tmp_path / "daily")
+    warehouse.write_daily_mart(marts.daily_transaction_summary(partly), stored)
+    refreshed, _ = incremental.refresh_daily_summary(spark, stored, staged, 3)
+    assert _sorted_rows(refreshed) == _sorted_rows(marts.daily_transaction_summary(staged).select(*marts.DAILY_COLUMNS))
+
+
+def test_accepted_and_quarantined_rows_are_the_ledger(spark, odd_dir):
+    quarantined = quality.quarantine_transactions(spark, odd_dir)
+    accepted = spark.table("transactions_accepted")
+    ledger = read_source(spark, "bank_transactions", odd_dir).select(*accepted.columns)
+    assert accepted.count() and quarantined.count()
+    assert _sorted_rows(accepted.union(quarantined.drop("failed_tests"))) == _sorted_rows(ledger)
+
+
+def test_an_empty_feed_changes_no_risk_category(spark, tiny_dir):
+    mart = warehouse.customer_risk_profile(spark, tiny_dir)
+    assert marts.risk_changes(mart, mart).isEmpty()
