@@ -52,9 +52,16 @@ def fast_surrogate_key(*columns: str) -> Column:
 
 
 def key_collisions(df: DataFrame, key: str, columns: list[str]) -> DataFrame:
-    """One row: keys shared by two or more different tuples, and those tuples' count."""
-    per_key = df.select(key, *columns).distinct().groupBy(key).agg(F.count(F.lit(1)).alias("tuples"))
-    return per_key.where(F.col("tuples") > 1).agg(
+    """One row: keys shared by two or more different tuples, and those tuples' count.
+
+    Tuples are first compared by a second hash, the same key over the columns in reverse, which needs one compact
+    aggregate over the table; only tuples of keys with differing hashes are then compared in full.
+    """
+    second = df.select(key, fast_surrogate_key(*reversed(columns)).alias("_second"))
+    ranges = second.groupBy(key).agg(F.min("_second").alias("_least"), F.max("_second").alias("_greatest"))
+    shared = ranges.where("_least != _greatest").select(key)
+    per_key = df.select(key, *columns).join(shared, key, "left_semi").distinct().groupBy(key).agg(F.count(F.lit(1)).alias("tuples"))
+    return per_key.agg(
         F.count(F.lit(1)).alias("colliding_keys"),
         F.coalesce(F.sum("tuples"), F.lit(0)).cast("bigint").alias("colliding_tuples"),
     )

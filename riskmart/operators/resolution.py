@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskmart.functions.columns import trimmed, utc_date
-
-CLOSED_STATUSES = ["Closed - SAR Filed", "Closed - No Action"]
+from riskmart.operators.marts import CLOSED_STATUSES
 
 
 def closing_updates(updates: DataFrame, alerts: DataFrame) -> DataFrame:

@@ -8,14 +8,7 @@ from pyspark.sql import functions as F
 from riskmart.operators import findings as ops
 from riskmart.operators.cost import in_window
 from riskmart.plans import access, cost, profiling, warehouse
-from riskmart.sources.tables import (
-    materialise,
-    publish_view,
-    read_source,
-    read_table,
-    warehouse_location,
-    write_table,
-)
+from riskmart.sources.tables import materialise, read_source
 
 ROUTED_FINDINGS_TABLE = "audit_routed_findings"
 ROUTING_SUMMARY_TABLE = "audit_routing_summary"
@@ -47,22 +40,17 @@ def audit_findings_run(spark: SparkSession, source_dir: str) -> DataFrame:
     """Gather quality and governance findings, route them and store the routed table and its summary.
 
     Both finding sources are written out completely before routing starts, so
-    routing never sees a partial source; every table is replaced on each run.
+    routing never sees a partial source. Every run writes new folders and then
+    points the views named like its tables there, so runs never mix.
     Nothing is sent to external services.
     """
-    location = warehouse_location(spark, source_dir)
-    quality_path = f"{location}/{QUALITY_FINDINGS_TABLE}"
-    governance_path = f"{location}/{GOVERNANCE_FINDINGS_TABLE}"
-    write_table(quality_findings(spark, source_dir), quality_path)
-    write_table(ops.governance_findings(access.governance_gaps(spark, source_dir)), governance_path)
-
-    gathered = read_table(spark, quality_path, ops.FINDING_COLUMNS).unionByName(
-        read_table(spark, governance_path, ops.FINDING_COLUMNS)
+    gathered = warehouse.store_build(quality_findings(spark, source_dir), source_dir, QUALITY_FINDINGS_TABLE).unionByName(
+        warehouse.store_build(
+            ops.governance_findings(access.governance_gaps(spark, source_dir)), source_dir, GOVERNANCE_FINDINGS_TABLE
+        )
     )
-    routed_path = f"{location}/{ROUTED_FINDINGS_TABLE}"
-    write_table(ops.route_findings(gathered), routed_path)
-    routed = read_table(spark, routed_path)
-    write_table(ops.routing_summary(routed), f"{location}/{ROUTING_SUMMARY_TABLE}")
+    routed = warehouse.store_build(ops.route_findings(gathered), source_dir, ROUTED_FINDINGS_TABLE)
+    warehouse.store_build(ops.routing_summary(routed), source_dir, ROUTING_SUMMARY_TABLE)
     return routed.select(*ops.FINDING_COLUMNS, "destination", "priority", "channel")
 
 
@@ -78,9 +66,7 @@ def cost_findings(spark: SparkSession, source_dir: str) -> DataFrame:
         warehouses,
         in_window(read_source(spark, "query_history", source_dir), cost.AS_OF, cost.WINDOW_DAYS),
     )
-    path = warehouse.new_mart_path(spark, source_dir, COST_FINDINGS_TABLE)
-    write_table(ops.route_findings(found), path)
-    return publish_view(read_table(spark, path), COST_FINDINGS_TABLE)
+    return warehouse.store_build(ops.route_findings(found), source_dir, COST_FINDINGS_TABLE)
 
 
 def scan_pii(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riskmart.operators import incremental as ops
 from riskmart.operators import marts, resolution, staging
 from riskmart.plans import sqlparts, warehouse
-from riskmart.sources.tables import read_source, read_table, warehouse_location, write_table
+from riskmart.sources.tables import read_source, read_table
 
 MERGED_ALERTS_TABLE = "compliance_alerts_merged"
 MERGED_COMPLIANCE_MART = "mart_compliance_dashboard_merged"
@@ -47,22 +47,19 @@ def new_transaction_rows(spark: SparkSession, source_dir: str, target: DataFrame
 def upsert_alert_updates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge the alert change feed into the stored alerts and rebuild the compliance mart from them.
 
-    The initial stored state is the raw alert table; the merged table and the
-    mart built from it are each replaced in full, so rerunning the same feed
-    leaves both unchanged.
+    The initial stored state is the raw alert table. The merged table and the mart built from it are stored in new
+    folders and published as ``compliance_alerts_merged`` and ``mart_compliance_dashboard_merged``; rerunning the
+    same feed gives the same rows.
     """
-    location = warehouse_location(spark, source_dir)
     stored = ops.as_stored_alerts(read_source(spark, "compliance_alerts", source_dir))
     merged = ops.merge_alert_updates(stored, read_source(spark, "alert_updates", source_dir))
-    merged_path = f"{location}/{MERGED_ALERTS_TABLE}"
-    write_table(merged, merged_path)
-    merged_alerts = read_table(spark, merged_path, ops.MERGED_ALERT_COLUMNS)
+    merged_alerts = warehouse.store_build(merged.select(*ops.MERGED_ALERT_COLUMNS), source_dir, MERGED_ALERTS_TABLE)
 
     staged = staging.stage_alerts(
         merged_alerts.select(*ops.ALERT_COLUMNS), read_source(spark, "customers", source_dir)
     )
     enriched = marts.enrich_alerts(staged, warehouse.staged_customers(spark, source_dir), warehouse.AS_OF)
-    write_table(marts.compliance_dashboard(enriched), f"{location}/{MERGED_COMPLIANCE_MART}")
+    warehouse.store_build(marts.compliance_dashboard(enriched), source_dir, MERGED_COMPLIANCE_MART)
     return merged_alerts
 
 

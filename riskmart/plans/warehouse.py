@@ -23,6 +23,7 @@ from riskmart.sources.tables import (
     read_table,
     warehouse_location,
     write_clustered,
+    write_table,
 )
 
 AS_OF = dt.date(2026, 4, 25)
@@ -65,6 +66,14 @@ def new_mart_path(spark: SparkSession, source_dir: str, mart: str) -> str:
     return f"{warehouse_location(spark, source_dir)}/{mart}/build-{uuid.uuid4().hex[:16]}"
 
 
+def store_build(df: DataFrame, source_dir: str, name: str) -> DataFrame:
+    """Store ``df`` in a new folder, point the view ``name`` there once it is complete, and return the stored rows."""
+    spark = df.sparkSession
+    path = new_mart_path(spark, source_dir, name)
+    write_table(df, path)
+    return publish_view(spark.read.schema(df.schema).parquet(path), name)
+
+
 def write_daily_mart(daily: DataFrame, path: str) -> None:
     """Store the daily mart in one folder per transaction date, sorted within each."""
     write_clustered(

@@ -6,7 +6,7 @@ from __future__ import annotations
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from riskmart.functions.keys import surrogate_key
+from riskmart.functions.keys import key_collisions, surrogate_key
 
 TRICKY = st.sampled_from(["", "|", "\\", "\\|", "|\\", "_null_", "\\_null_", "a|b", "a", "b|", "|c", " "])
 TEXT = st.one_of(st.none(), TRICKY, st.text(alphabet="ab|\\_nul ", max_size=6))
@@ -23,3 +23,10 @@ def test_keys_are_one_to_one_with_tuples(spark, rows):
         t = (r.a, r.b, r.n)
         assert by_tuple.setdefault(t, r.k) == r.k
         assert by_key.setdefault(r.k, t) == t
+
+
+def test_collisions_count_different_tuples_only(spark):
+    rows = [(1, "a", None), (1, None, "a"), (1, "a", None), (2, "b", "b"), (2, "b", "b"), (3, None, None)]
+    df = spark.createDataFrame(rows, "k bigint, a string, b string")
+    assert tuple(key_collisions(df, "k", ["a", "b"]).first()) == (1, 2)
+    assert tuple(key_collisions(df.where("k > 1"), "k", ["a", "b"]).first()) == (0, 0)

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 from riskmart.operators import marts
-from riskmart.plans import findings, warehouse
-from riskmart.sources.tables import read_table, warehouse_location
+from riskmart.plans import findings, incremental, warehouse
 
 
 def _rows(df):
@@ -25,7 +24,12 @@ def test_audit_run_replaces_its_tables_and_stores_the_summary(spark, tiny_dir):
     once = _rows(findings.audit_findings_run(spark, tiny_dir))
     twice = _rows(findings.audit_findings_run(spark, tiny_dir))
     assert once == twice and once
-    location = warehouse_location(spark, tiny_dir)
-    summary = read_table(spark, f"{location}/{findings.ROUTING_SUMMARY_TABLE}").collect()
+    summary = spark.table(findings.ROUTING_SUMMARY_TABLE).collect()
     totals = [r.findings for r in summary if r.is_total]
     assert totals == [len(once)]
+
+
+def test_upsert_publishes_a_compliance_mart_of_the_merged_alerts(spark, tiny_dir):
+    merged = incremental.upsert_alert_updates(spark, tiny_dir)
+    mart = spark.table(incremental.MERGED_COMPLIANCE_MART)
+    assert _rows(mart.select("alert_id", "alert_date").distinct()) == _rows(merged.select("alert_id", "alert_date").distinct())
