@@ -93,6 +93,17 @@ def linked_fingerprints(codes: DataFrame, max_distance: int) -> DataFrame:
     return halfway.select(F.col("fingerprint").alias("a"), hub.alias("b")).where("a != b").distinct()
 
 
+def _grouped(docs: DataFrame, key: str, text: str, shingle: int, max_distance: int) -> DataFrame:
+    """Per row its ``key``, ``fingerprint``, the ``root`` fingerprint of its group and the group's smallest key."""
+    codes, _ = materialise(fingerprints(docs, key, text, shingle))
+    distinct = codes.groupBy("fingerprint").agg(F.min("key").alias("first"))
+    groups = connected_components(linked_fingerprints(distinct.select("fingerprint"), max_distance))
+    members = distinct.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    members = members.withColumn("root", F.coalesce("root", "fingerprint"))
+    names = members.groupBy("root").agg(F.min("first").alias("component_id"))
+    return codes.join(members.join(names, "root").select("fingerprint", "root", "component_id"), "fingerprint")
+
+
 def near_duplicates(
     docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 3, max_distance: int = 2
 ) -> DataFrame:
@@ -102,15 +113,8 @@ def near_duplicates(
     empty and blank texts share fingerprint 0 and are linked like any other; repeated rows keep one result
     row each; a NULL key never becomes a group's id unless all its keys are NULL.
     """
-    codes, _ = materialise(fingerprints(docs, key, text, shingle))
-    distinct = codes.groupBy("fingerprint").agg(F.min("key").alias("first"))
-    groups = connected_components(linked_fingerprints(distinct.select("fingerprint"), max_distance))
-    members = distinct.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    members = members.withColumn("root", F.coalesce("root", "fingerprint"))
-    names = members.groupBy("root").agg(F.min("first").alias("component_id"))
-    return codes.join(members.join(names, "root").select("fingerprint", "component_id"), "fingerprint").select(
-        F.col("key").alias(key), "fingerprint", "component_id"
-    )
+    found = _grouped(docs, key, text, shingle, max_distance)
+    return found.select(F.col("key").alias(key), "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
@@ -118,15 +122,19 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep one document of each group, the one with the smallest key; the columns stay as they are.
 
-    Of rows that share that key, the one with the smallest text stays. A group without any key keeps one row.
+    Of rows that share that key, the one with the smallest text stays; a NULL key comes after all others. Keys
+    need not be unique: a row is known by its key and a digest of its text, so groups never compete for a key.
     """
-    groups = near_duplicates(docs, key, text, shingle, max_distance)
-    kept = groups.where(F.col(key).eqNullSafe(F.col("component_id"))).select(F.col(key).alias("kept_key")).distinct()
-    rows = docs.select(F.struct("*").alias("row"), F.col(key).alias("key"))
-    first = Window.partitionBy("key").orderBy(F.col("row").getField(text))
+    digest = F.unhex(F.md5(F.coalesce(text, F.lit(""))))
+    name = F.struct(F.col(key).isNull().alias("unnamed"), F.col(key).alias("key"), digest.alias("digest"))
+    groups = _grouped(docs.select(name.alias("name"), F.col(text).alias("text")), "name", "text", shingle, max_distance)
+    first = groups.where(F.col("key.key").eqNullSafe(F.col("component_id.key"))).select("key.key", "key.digest", "root").distinct()
+    rows = docs.select(F.struct("*").alias("row"), F.col(key).alias("row_key"), digest.alias("row_digest"))
+    same = F.col("row_key").eqNullSafe(F.col("key")) & (F.col("row_digest") == F.col("digest"))
+    # An aggregate, since it shrinks a large group of copies before the rows are moved.
     return (
-        rows.join(kept, F.col("key").eqNullSafe(F.col("kept_key")), "left_semi")
-        .withColumn("place", F.row_number().over(first)).where("place = 1").select("row.*")
+        rows.join(first, same).groupBy("root")
+        .agg(F.min_by("row", F.struct(F.col("row").getField(text))).alias("row")).select("row.*")
     )
 
 

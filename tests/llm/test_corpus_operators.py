@@ -99,6 +99,14 @@ def test_near_duplicates(docs, texts):
     assert kept.columns == docs.columns and kept.count() == len(set(group))
 
 
+def test_one_document_of_each_group_stays_whatever_its_key(spark):
+    a, b, c, d, e = (prose(seed, 200) for seed in range(30, 35))
+    rows = [(None, a), (None, b), (None, b), (None, None), (None, ""), (7, c), (7, d), (8, d), (None, e), (9, e)]
+    table = spark.createDataFrame([(i, t, "web", "kept") for i, t in rows], SCHEMA).repartition(3)
+    kept = simhash.drop_near_duplicates(table).select("doc_id", "text").collect()
+    assert counted(map(tuple, kept)) == counted([(None, a), (None, b), (None, None), (7, c), (7, d), (9, e)])
+
+
 @pytest.mark.parametrize("distance", [1, 2])
 def test_fingerprint_links_connect_what_lies_within_the_distance(spark, distance):
     pick = random.Random(distance)
