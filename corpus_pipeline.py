@@ -41,9 +41,12 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Add each document's domain, its rate for the target shares of the domains, and whole copies."""
+    """Repeat or drop documents so that the domains get their target shares of the tokens.
+
+    Each row says its document's domain, rate and number of copies; a document stands in as many rows as it has copies.
+    """
     labels = spark.read.parquet(table_path(source_dir, "labels"))
-    mixed = mixing.mix_to_targets(docs, labels)
+    mixed = mixing.repeat_as_planned(mixing.mix_to_targets(docs, labels))
     return mixed.select("row.*", "mix.domain", "mix.rate", "mix.copies")
 
 

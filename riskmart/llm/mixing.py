@@ -117,6 +117,12 @@ def mix_to_targets(
     ).alias("mix"))
 
 
+def repeat_as_planned(mixed: DataFrame) -> DataFrame:
+    """Every row of ``mix_to_targets`` as often as its ``copies`` say, so none of those with 0."""
+    uses = F.array_repeat(F.lit(1), F.col("mix.copies").cast("int"))
+    return mixed.select("row", "mix", F.explode(uses).alias("use")).drop("use")
+
+
 def mixing_plan(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's domain, rate and number of copies for a corpus of 99 % clean text."""
     docs = spark.read.parquet(table_path(source_dir, "documents")).select("doc_id", "source", "text")
