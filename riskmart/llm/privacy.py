@@ -38,9 +38,14 @@ _DIGIT = "(?:zero|one|two|three|four|five|six|seven|eight|nine)"
 SPELLED = re.compile(rf"\b(?:plus[ -]+)?{_DIGIT}(?:[ -]+(?:{_DIGIT}|dot|point)){{3,}}\b", re.I)
 BRACKETED_AT = r"\s?[\[({<]\s?(?:at|@)\s?[\])}>]\s?"
 DOT = r"(?:\s?[\[({<]\s?(?:dot|\.)\s?[\])}>]\s?|\s(?:dot)\s)"
-AT = re.compile(rf"{BRACKETED_AT}|\sat\s(?=[A-Za-z0-9-]+{DOT})", re.I)
+# A plain sign matters here only where a disguised dot follows in its domain.
+AT = re.compile(rf"{BRACKETED_AT}|\sat\s(?=[A-Za-z0-9-]+{DOT})|[@＠](?=[A-Za-z0-9.-]++{DOT}[A-Za-z0-9])", re.I)
 HOST = re.compile(rf"[A-Za-z0-9-]+(?:(?:{DOT}|\.)[A-Za-z0-9-]+)+", re.I)
 DISGUISED_DOT = re.compile(DOT, re.I)
+# Numerals in a row with spelled digits or disguised dots.
+_PART = rf"(?:[0-9]++|{_DIGIT}(?![A-Za-z]))"
+MIXED = re.compile(rf"(?<![A-Za-z0-9])(?:plus[ -]+)?{_PART}(?:(?:{DOT}|\spoint\s|[ ().-]*+){_PART})+", re.I)
+MIXED_DISGUISE = re.compile(rf"(?P<plus>plus[ -]+)|(?P<dot>{DOT}|\spoint\s)|{_DIGIT}(?:[ -]+{_DIGIT})*", re.I)
 NAME_BEFORE = re.compile(r"(?:[A-Za-z0-9_%+-]+\stod\s)*[A-Za-z0-9._%+-]+", re.I)  # over reversed text
 
 Span = tuple[int, int, str]
@@ -96,14 +101,34 @@ def spelled_number(words: str) -> str:
     return f"+{number}" if number.isdigit() and 9 <= len(number) <= 15 and not (len(number) > 11 and luhn(number)) else number
 
 
+def mixed_numbers(text: str) -> Iterator[tuple[int, int, list[tuple[int, int, str]]]]:
+    """Rows of numerals (start, end) with the rewrites of the spelled digits and disguised dots among them."""
+    for m in MIXED.finditer(text):
+        found = list(MIXED_DISGUISE.finditer(m[0])) if any(map(str.isdigit, m[0])) else []
+        # Before numerals alone, "plus" is a word of ordinary text.
+        spelled = any(not d["plus"] and not d["dot"] for d in found)
+        edits = []
+        for d in found:
+            digits = "".join(DIGIT_WORDS.get(word, "") for word in re.split("[ -]+", d[0].lower()))
+            if spelled or not d["plus"]:
+                edits.append((m.start() + d.start(), m.start() + d.end(), "+" if d["plus"] else "." if d["dot"] else digits))
+        if edits:
+            yield m.start(), m.end(), edits
+
+
 def disguises(text: str) -> list[tuple[int, int, str]]:
     """Rewrites (start, end, plain characters) that undo the disguises, ordered and without overlaps."""
     edits = []
     for m in LOOKALIKE.finditer(text) if not text.isascii() else ():
         code = ord(m[0])
         edits.append((m.start(), m.end(), chr(code - 0xFEE0) if code in FULL_WIDTH else LOOKALIKES.get(m[0], "." if code in (0x3002, 0x2024) else "-")))
+    mixed = list(mixed_numbers(text))
+    edits += [edit for _, _, inner in mixed for edit in inner]
+    starts = [start for start, _, _ in mixed]
     for m in SPELLED.finditer(text):
-        edits.append((m.start(), m.end(), spelled_number(m[0])))
+        before = bisect_right(starts, m.end() - 1) - 1
+        if before < 0 or mixed[before][1] <= m.start():
+            edits.append((m.start(), m.end(), spelled_number(m[0])))
     for m in AT.finditer(text):
         host = HOST.match(text, m.end())
         name = NAME_BEFORE.match(text[: m.start()][::-1]) if host else None

@@ -179,6 +179,17 @@ def test_personal_data():
         "joe [at] example.com": ["email:joe [at] example.com"],
         "call five five five zero one zero nine nine nine now": ["phone:five five five zero one zero nine nine nine"],
         "ｊoe＠example.com": ["email:ｊoe＠example.com"],
+        "joe@example[dot]com": ["email:joe@example[dot]com"],
+        "to joe@mail.example dot com now": ["email:joe@mail.example", "email:joe@mail.example dot com"],
+        "host 192[.]168[.]0[.]1!": ["ip:192[.]168[.]0[.]1"],
+        "host 192 dot 168 dot 0 dot 1": ["ip:192 dot 168 dot 0 dot 1"],
+        "host 192 dot one six eight dot 0 dot one": ["ip:192 dot one six eight dot 0 dot one"],
+        "card 4111 1111 one one 11 1111 one": [],
+        "card 4111 1111 one one 11 111 one": ["card:4111 1111 one one 11 111 one"],
+        "card 4111 one one one one one one one one one one one one": ["card:4111 one one one one one one one one one one one one"],
+        "ring +1 five five five 010 9999": ["phone:+1 five five five 010 9999"],
+        "ring +1 555 010 999 nine": ["phone:+1 555 010 999", "phone:+1 555 010 999 nine"],
+        "it has 5 plus 100 200 300, one of 3 dot 5": [],
         "look at him. Dot your i at home": [],
         "@ a@ @b.c a@b": [],
         "": [],
