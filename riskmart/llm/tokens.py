@@ -100,9 +100,16 @@ def prefix_sums(symbols: np.ndarray) -> np.ndarray:
     return sums
 
 
-def range_hashes(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """64-bit hashes of the symbol ranges [start, end); equal content gives equal hashes anywhere."""
-    return mix((sums[end] - sums[start]) * powers(_INVERSE, len(sums))[start])
+def inverse_powers(sums: np.ndarray) -> np.ndarray:
+    return powers(_INVERSE, len(sums))
+
+
+def range_hashes(sums: np.ndarray, start: np.ndarray, end: np.ndarray, inverse: np.ndarray | None = None) -> np.ndarray:
+    """64-bit hashes of the symbol ranges [start, end); equal content gives equal hashes anywhere.
+
+    For many calls on the same ``sums``, compute ``inverse_powers`` of them once and pass it.
+    """
+    return mix((sums[end] - sums[start]) * (inverse_powers(sums) if inverse is None else inverse)[start])
 
 
 def window_hashes(symbols: np.ndarray, length: int) -> np.ndarray:
