@@ -26,7 +26,7 @@ from riskmart.sources.tables import materialise, table_path
 
 # Queries are taken in blocks of about so many words, which bounds what is broadcast.
 BLOCK_WORDS = 50_000
-BLOCK_DOCUMENTS, MOST_BLOCKS = 64, 32
+BLOCK_DOCUMENTS, MOST_BLOCKS = 64, 32  # the latter a power of two
 # Rankings are first narrowed down within so many parts of the documents.
 RANKING_PARTS = 64
 SATURATION, LENGTH_SHARE = 8, 75
@@ -101,6 +101,23 @@ class Shard:
         self.lists = np.searchsorted(self.terms[order], np.arange(n_vocabulary + 1))
         self.most = np.zeros(n_vocabulary, np.int64)
         np.maximum.at(self.most, self.terms, self.gain)
+        self.nearest = self.nearest_pivots()
+
+    def nearest_pivots(self) -> list[np.ndarray]:
+        """For each document, which of the first 1, 2, 4, ... pivots it resembles most. Pivots are documents of the shard."""
+        everyone = np.arange(len(self.size))
+        nearest, closest, levels = np.zeros(len(everyone), np.int64), np.full(len(everyone), -1), []
+        for i, pivot in enumerate(np.linspace(0, len(everyone) - 1, MOST_BLOCKS).astype(int)):
+            own = slice(self.start[pivot], self.start[pivot] + self.size[pivot])
+            direction = np.zeros(self.n_vocabulary, np.int64)
+            # In thousandths, so that sums of products of two gains can't overflow.
+            direction[self.terms[own]] = self.gain[own] // 1000
+            likeness = self.scores(everyone, direction)
+            nearest[likeness > closest] = i
+            closest = np.maximum(closest, likeness)
+            if i & (i + 1) == 0:
+                levels.append(nearest.copy())
+        return levels
 
     def scores(self, docs: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """Sum of gain times weight of each document; ``weights`` has one entry per vocabulary term."""
@@ -108,23 +125,12 @@ class Shard:
         return np.add.reduceat(self.gain[at] * weights[self.terms[at]], np.cumsum(self.size[docs]) - self.size[docs])
 
     def blocks(self, term: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The documents of a term's list, the block of each, and the blocks' summaries.
-
-        Documents evenly spaced in the list are its pivots; each document goes to the pivot it resembles most.
-        """
+        """The documents of a term's list, the block of each, and the blocks' summaries. A longer list has more blocks."""
         docs = self.holders[self.lists[term] : self.lists[term + 1]]
-        n_blocks = min(MOST_BLOCKS, -(-len(docs) // BLOCK_DOCUMENTS))
-        block, closest = np.zeros(len(docs), np.int64), np.full(len(docs), -1)
-        for i, pivot in enumerate(docs[:: -(-len(docs) // n_blocks)] if n_blocks > 1 else ()):
-            own = slice(self.start[pivot], self.start[pivot] + self.size[pivot])
-            direction = np.zeros(self.n_vocabulary, np.int64)
-            # In thousandths, so that products of two gains can't overflow.
-            direction[self.terms[own]] = self.gain[own] // 1000
-            likeness = self.scores(docs, direction)
-            block[likeness > closest] = i
-            closest = np.maximum(closest, likeness)
+        level = min(len(self.nearest) - 1, (-(-len(docs) // BLOCK_DOCUMENTS) - 1).bit_length())
+        block = self.nearest[level][docs]
         at = places(self.start[docs], self.size[docs])
-        summaries = np.zeros((n_blocks, self.n_vocabulary), np.int64)
+        summaries = np.zeros((1 << level, self.n_vocabulary), np.int64)
         np.maximum.at(summaries.reshape(-1), np.repeat(block, self.size[docs]) * self.n_vocabulary + self.terms[at], self.gain[at])
         return docs, block, summaries
 
