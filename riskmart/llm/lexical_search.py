@@ -51,7 +51,7 @@ def term_hashes(column: pa.Array | pa.ChunkedArray) -> Iterator[np.ndarray]:
 
 def read_queries(texts: list[str | None]) -> Queries:
     hashes = list(term_hashes(pa.array(texts, pa.string())))
-    vocabulary = np.unique(np.concatenate(hashes))
+    vocabulary = np.unique(np.concatenate([np.zeros(0, np.uint64), *hashes]))
     numbered = [np.unique(np.searchsorted(vocabulary, h), return_counts=True) for h in hashes]
     return Queries(vocabulary, [terms for terms, _ in numbered], [counts for _, counts in numbered])
 
