@@ -19,9 +19,11 @@ CHANNELS = {"quality": "#data-quality", "cost": "#finops", "access": "#security"
 DEFAULT_CHANNEL = "#data-engineering"
 
 # Personal-data patterns: US social security numbers, e-mail addresses and
-# 16-digit account numbers; digits must not run on into neighbouring digits.
+# 16-digit account numbers; digits must not run on into neighbouring digits. An address
+# is looked for only where a run of its characters begins or the last match ended, and the
+# run is never given back, so a long run without an @ is read once.
 SSN_PATTERN = r"(?<![0-9])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9])"
-EMAIL_PATTERN = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}"
+EMAIL_PATTERN = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9.-]+\.[A-Za-z]{2,}"
 ACCOUNT_PATTERN = r"(?<![0-9])[0-9]{16}(?![0-9])"
 
 

@@ -53,24 +53,32 @@ def _stored_daily(spark: SparkSession, path: str) -> DataFrame:
         return spark.createDataFrame([], marts.DAILY_SCHEMA)
 
 
-def dates_to_refresh(stored: DataFrame, staged_txns: DataFrame, lookback_days: int, latest: dt.date | None = None) -> Column:
-    """Which transaction dates a refresh replaces: recent ones, the NULL date, and any that aren't stored yet.
+def dates_to_refresh(
+    stored: DataFrame, staged_txns: DataFrame, lookback_days: int, latest: dt.date | None = None,
+    arrived: DataFrame | None = None,
+) -> Column:
+    """Which transaction dates a refresh replaces: recent ones, the NULL date, and any others with news.
 
     Recent is everything from the newest stored date, ignoring those after ``latest``, minus ``lookback_days``.
-    Dates that aren't stored are left over from a stopped run. Both lists of dates are bounded by the calendar.
+    Others are the dates of the rows that ``arrived`` since the last refresh. Where that isn't known, they are the
+    dates that aren't stored, left over from a stopped run. All lists of dates are bounded by the calendar.
     """
     date = F.col("transaction_date")
     newest = newest_date(stored.where(date <= date_lit(latest)) if latest else stored, "transaction_date")
     if newest is None:
         return F.lit(True)
     recent = date.isNull() | (date >= date_lit(newest - dt.timedelta(days=lookback_days)))
-    missing = staged_txns.where(~recent).select(date).distinct().exceptAll(stored.select(date).distinct())
-    left_over = [row.transaction_date for row in missing.collect()]
-    return recent | date.isin(left_over) if left_over else recent
+    if arrived is None:
+        others = staged_txns.where(~recent).select(date).distinct().exceptAll(stored.select(date).distinct())
+    else:
+        others = arrived.where(~recent).select(date).distinct()
+    dates = [row.transaction_date for row in others.collect()]
+    return recent | date.isin(dates) if dates else recent
 
 
 def refresh_daily_summary(
-    spark: SparkSession, stored_path: str, staged_txns: DataFrame, lookback_days: int, latest: dt.date | None = None
+    spark: SparkSession, stored_path: str, staged_txns: DataFrame, lookback_days: int, latest: dt.date | None = None,
+    arrived: DataFrame | None = None,
 ) -> tuple[DataFrame, Column]:
     """Recompute the recent dates of the stored daily mart and return it with the condition that names them.
 
@@ -84,7 +92,7 @@ def refresh_daily_summary(
     expected = marts.daily_transaction_summary(staged_txns)
     if _schema_signature(stored) != _schema_signature(expected):
         raise SchemaChangedError(f"stored daily mart at {stored_path} has schema {stored.schema.simpleString()}")
-    refreshed = dates_to_refresh(stored, staged_txns, lookback_days, latest)
+    refreshed = dates_to_refresh(stored, staged_txns, lookback_days, latest, arrived)
     recent = staged_txns.where(refreshed)
     dates = stored.where(refreshed).select("transaction_date").distinct()
     emptied = [row.transaction_date for row in dates.exceptAll(recent.select("transaction_date").distinct()).collect()]

@@ -2,32 +2,72 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskmart.operators import incremental as ops
 from riskmart.operators import marts, resolution, staging
 from riskmart.plans import sqlparts, warehouse
-from riskmart.sources.tables import read_source, read_table
+from riskmart.sources import builds, files
+from riskmart.sources.schemas import RAW_SCHEMAS
+from riskmart.sources.tables import read_source, read_table, warehouse_location
 
 MERGED_ALERTS_TABLE = "compliance_alerts_merged"
 MERGED_COMPLIANCE_MART = "mart_compliance_dashboard_merged"
 LOOKBACK_DAYS = 3
 
 
-def refresh_daily_mart(spark: SparkSession, source_dir: str, stored_path: str, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
-    """Refresh the daily mart stored at ``stored_path`` from the ledger under ``source_dir``."""
-    mart, _ = ops.refresh_daily_summary(spark, stored_path, warehouse.staged_transactions(spark, source_dir), lookback_days)
+def refresh_from_new_files(
+    spark: SparkSession, source_dir: str, stored_path: str, lookback_days: int, latest: dt.date | None = None
+) -> tuple[DataFrame, Column]:
+    """Refresh the daily mart at ``stored_path`` and add to its record which ledger files it now covers.
+
+    The next refresh reads only files that came since to find out which dates have new rows, however old. The ledger
+    itself is then read for these dates alone. Files are recorded after the mart is written, so a stopped run is
+    repeated in full.
+    """
+    record = files.files_record(stored_path)
+    listed = warehouse.ledger_files(spark, source_dir)
+    unread = files.unread_files(listed, record)
+    arrived = None
+    if unread is not None:
+        # Spark's own listing of the table holds as many paths on the driver.
+        paths = [row["path"] for row in unread.select("path").collect()]
+        schema = RAW_SCHEMAS["bank_transactions"]
+        arrived = spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+    staged = warehouse.staged_transactions(spark, source_dir)
+    refreshed = ops.refresh_daily_summary(spark, stored_path, staged, lookback_days, latest, arrived)
+    files.record_files(listed if unread is None else unread, record, start_anew=unread is None)
+    return refreshed
+
+
+def current_daily_mart(spark: SparkSession, source_dir: str) -> str:
+    """The folder of the daily mart's newest complete build."""
+    build = builds.current_build(spark, warehouse_location(spark, source_dir), marts.DAILY_MART)
+    if build is None:
+        raise builds.NoBuildError("the daily mart was never built from this source; run daily_transaction_summary_mart first")
+    return build.folders[0]
+
+
+def refresh_daily_mart(
+    spark: SparkSession, source_dir: str, stored_path: str | None = None, lookback_days: int = LOOKBACK_DAYS
+) -> DataFrame:
+    """Refresh the daily mart from the ledger under ``source_dir``: its newest build, or the one at ``stored_path``."""
+    mart, _ = refresh_from_new_files(spark, source_dir, stored_path or current_daily_mart(spark, source_dir), lookback_days)
     return mart
 
 
-def refresh_all_marts(spark: SparkSession, source_dir: str, stored_path: str, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
-    """Nightly run that refreshes the daily mart at ``stored_path`` by date and rebuilds the two smaller marts.
+def refresh_all_marts(
+    spark: SparkSession, source_dir: str, stored_path: str | None = None, lookback_days: int = LOOKBACK_DAYS
+) -> DataFrame:
+    """Nightly run that refreshes the daily mart (see ``refresh_daily_mart``) by date and rebuilds the two smaller marts.
 
     Reports each object's row count and, for the daily mart, how many of its dates were replaced and kept.
     """
-    staged = warehouse.staged_transactions(spark, source_dir)
-    daily, refreshed = ops.refresh_daily_summary(spark, stored_path, staged, lookback_days, warehouse.AS_OF)
+    stored_path = stored_path or current_daily_mart(spark, source_dir)
+    daily, refreshed = refresh_from_new_files(spark, source_dir, stored_path, lookback_days, warehouse.AS_OF)
     dates = daily.select("transaction_date").distinct()
     replaced, total = dates.agg(F.count_if(refreshed), F.count(F.lit(1))).first()
     rows = [
@@ -47,8 +87,8 @@ def new_transaction_rows(spark: SparkSession, source_dir: str, target: DataFrame
 def upsert_alert_updates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge the alert change feed into the stored alerts and rebuild the compliance mart from them.
 
-    The initial stored state is the raw alert table. The merged table and the mart built from it are stored in new
-    folders and published as ``compliance_alerts_merged`` and ``mart_compliance_dashboard_merged``; rerunning the
+    The initial stored state is the raw alert table. The merged table and the mart built from it are stored
+    and published as ``compliance_alerts_merged`` and ``mart_compliance_dashboard_merged``; rerunning the
     same feed gives the same rows.
     """
     stored = ops.as_stored_alerts(read_source(spark, "compliance_alerts", source_dir))

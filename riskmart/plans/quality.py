@@ -12,7 +12,7 @@ from riskmart.operators import checks, marts, quarantine, staging
 from riskmart.operators.risk_rules import RISK_CATEGORIES
 from riskmart.plans import warehouse
 from riskmart.sources.schemas import ACCEPTED_VALUES, BUSINESS_DATE_COLUMNS
-from riskmart.sources.tables import materialise, publish_view, read_source, read_table, write_table
+from riskmart.sources.tables import materialise, read_source
 
 AS_OF = warehouse.AS_OF
 
@@ -176,21 +176,15 @@ def run_data_tests(spark: SparkSession, source_dir: str) -> DataFrame:
 def quarantine_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Split the ledger into accepted and quarantined rows before marts are built from it.
 
-    Both tables are stored in a new folder each run; once both are complete, the views ``transactions_accepted`` and
-    ``transactions_quarantined`` point there. Returns the quarantined rows with the tests they fail.
+    They are stored as the tables ``transactions_accepted`` and ``transactions_quarantined``, from one and the same
+    tested copy of the ledger. Returns the quarantined rows with the tests they fail.
     """
     ledger = read_source(spark, "bank_transactions", source_dir).select(*BANK_TRANSACTION_COLUMNS)
     customers = read_source(spark, "customers", source_dir)
     tested, _ = materialise(quarantine.failed_tests(ledger, customers, TRANSACTION_KEY, _allowed("bank_transactions")))
-    build = warehouse.new_mart_path(spark, source_dir, "transaction_gate")
-    parts = {
-        "accepted": quarantine.accepted_rows(tested, BANK_TRANSACTION_COLUMNS),
-        "quarantined": quarantine.quarantined_rows(tested, BANK_TRANSACTION_COLUMNS),
-    }
-    for name, rows in parts.items():
-        write_table(rows, f"{build}/{name}")
-    stored = {name: spark.read.schema(rows.schema).parquet(f"{build}/{name}") for name, rows in parts.items()}
-    return [publish_view(rows, f"transactions_{name}") for name, rows in stored.items()][-1]
+    warehouse.store_build(quarantine.accepted_rows(tested, BANK_TRANSACTION_COLUMNS), source_dir, "transactions_accepted")
+    quarantined = quarantine.quarantined_rows(tested, BANK_TRANSACTION_COLUMNS)
+    return warehouse.store_build(quarantined, source_dir, "transactions_quarantined")
 
 
 # Reference SQL (DuckDB over the raw tables) stating what the jobs above return.

@@ -2,25 +2,28 @@
 
 Each job takes the Spark session and the folder holding the raw tables. Staged
 models are published as session views; marts are written as Parquet tables
-under the warehouse location (see ``sources.tables.warehouse_location``),
-replaced in full on every run, so a restarted or repeated run leaves the same
-tables behind.
+under the warehouse location (see ``sources.tables.warehouse_location``). Every
+run builds them in full in new folders and then makes these the current build
+(see ``sources.builds``), so a restarted or repeated run leaves the same tables
+behind and any later session finds them with ``read_mart``.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from riskmart.operators import marts, staging
 from riskmart.plans import sqlparts
+from riskmart.sources import builds, files
 from riskmart.sources.tables import (
+    materialise,
     publish_view,
     read_source,
-    read_table,
+    table_path,
     warehouse_location,
     write_clustered,
     write_table,
@@ -59,19 +62,25 @@ def stage_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def new_mart_path(spark: SparkSession, source_dir: str, mart: str) -> str:
-    """A new folder for one build of a mart, so that builds running at once never touch each other's files.
+    """A new folder for one build of a mart, so that builds running at once never touch each other's files."""
+    return builds.new_folder(warehouse_location(spark, source_dir), mart)
+
+
+def publish_mart(spark: SparkSession, source_dir: str, mart: str, path: str, schema: StructType) -> DataFrame:
+    """Make the complete build at ``path`` the mart's current one, point the view ``mart`` there and return its rows."""
+    return publish_view(builds.publish_build(spark, warehouse_location(spark, source_dir), mart, path, schema), mart)
 
-    Once the build is complete, the view named like the mart points its readers there.
-    """
-    return f"{warehouse_location(spark, source_dir)}/{mart}/build-{uuid.uuid4().hex[:16]}"
+
+def read_mart(spark: SparkSession, source_dir: str, mart: str) -> DataFrame:
+    """The newest complete build of a stored table, whichever session made it."""
+    return builds.read_current(spark, warehouse_location(spark, source_dir), mart)
 
 
 def store_build(df: DataFrame, source_dir: str, name: str) -> DataFrame:
-    """Store ``df`` in a new folder, point the view ``name`` there once it is complete, and return the stored rows."""
-    spark = df.sparkSession
-    path = new_mart_path(spark, source_dir, name)
+    """Store ``df`` as the current build of table ``name``, point the view ``name`` there and return the stored rows."""
+    path = new_mart_path(df.sparkSession, source_dir, name)
     write_table(df, path)
-    return publish_view(spark.read.schema(df.schema).parquet(path), name)
+    return publish_mart(df.sparkSession, source_dir, name, path, df.schema)
 
 
 def write_daily_mart(daily: DataFrame, path: str) -> None:
@@ -96,11 +105,23 @@ def write_compliance_mart(dashboard: DataFrame, path: str) -> None:
     write_clustered(dashboard, path, cluster_by=["alert_date", "alert_severity"], tiebreak=["alert_id"])
 
 
+def ledger_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ledger's files as they are now; those that arrive later are news to the next refresh."""
+    return materialise(files.table_files(spark, table_path(source_dir, "bank_transactions")))[0]
+
+
+def build_daily_mart(spark: SparkSession, source_dir: str, staged_txns: DataFrame) -> DataFrame:
+    """Store the daily mart with a record of the ledger files that it covers, and make it the current build."""
+    path, covered = new_mart_path(spark, source_dir, marts.DAILY_MART), ledger_files(spark, source_dir)
+    daily = marts.daily_transaction_summary(staged_txns)
+    write_daily_mart(daily, path)
+    files.record_files(covered, files.files_record(path))
+    return publish_mart(spark, source_dir, marts.DAILY_MART, path, daily.schema)
+
+
 def daily_transaction_summary_mart(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build, store and return the daily cash-flow mart."""
-    path = new_mart_path(spark, source_dir, marts.DAILY_MART)
-    write_daily_mart(marts.daily_transaction_summary(staged_transactions(spark, source_dir)), path)
-    return publish_view(read_table(spark, path, marts.DAILY_COLUMNS, marts.DAILY_SCHEMA), marts.DAILY_MART)
+    return build_daily_mart(spark, source_dir, staged_transactions(spark, source_dir))
 
 
 def compliance_dashboard(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
@@ -113,7 +134,7 @@ def compliance_dashboard_mart(spark: SparkSession, source_dir: str) -> DataFrame
     dashboard = compliance_dashboard(spark, source_dir)
     path = new_mart_path(spark, source_dir, marts.COMPLIANCE_MART)
     write_compliance_mart(dashboard, path)
-    return publish_view(read_table(spark, path, dashboard.columns), marts.COMPLIANCE_MART)
+    return publish_mart(spark, source_dir, marts.COMPLIANCE_MART, path, dashboard.schema)
 
 
 def customer_risk_profile(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -127,8 +148,9 @@ def customer_risk_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 def customer_risk_profile_mart(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build, store and return the customer risk mart."""
     path = new_mart_path(spark, source_dir, marts.RISK_MART)
-    write_risk_mart(customer_risk_profile(spark, source_dir), path)
-    return publish_view(read_table(spark, path, marts.RISK_PROFILE_COLUMNS), marts.RISK_MART)
+    profile = customer_risk_profile(spark, source_dir)
+    write_risk_mart(profile, path)
+    return publish_mart(spark, source_dir, marts.RISK_MART, path, profile.schema)
 
 
 def publish_and_build(
@@ -146,23 +168,18 @@ def publish_and_build(
     }
     customers, txns, alerts = views.values()
 
-    if daily is None:
-        daily_path = new_mart_path(spark, source_dir, marts.DAILY_MART)
-        write_daily_mart(marts.daily_transaction_summary(txns), daily_path)
-        daily = read_table(spark, daily_path, marts.DAILY_COLUMNS, marts.DAILY_SCHEMA)
+    daily = build_daily_mart(spark, source_dir, txns) if daily is None else publish_view(daily, marts.DAILY_MART)
+    compliance = marts.compliance_dashboard(marts.enrich_alerts(alerts, customers, AS_OF))
     compliance_path = new_mart_path(spark, source_dir, marts.COMPLIANCE_MART)
-    write_compliance_mart(marts.compliance_dashboard(marts.enrich_alerts(alerts, customers, AS_OF)), compliance_path)
-    risk_path = new_mart_path(spark, source_dir, marts.RISK_MART)
-    write_risk_mart(marts.customer_risk_profile(customers, txns, alerts), risk_path)
-
+    write_compliance_mart(compliance, compliance_path)
+    risk, risk_path = marts.customer_risk_profile(customers, txns, alerts), new_mart_path(spark, source_dir, marts.RISK_MART)
+    write_risk_mart(risk, risk_path)
     stored = {
         marts.DAILY_MART: daily,
-        marts.COMPLIANCE_MART: read_table(spark, compliance_path),
-        marts.RISK_MART: read_table(spark, risk_path),
-    }
-    return {name: ("view", df) for name, df in views.items()} | {
-        name: ("table", publish_view(df, name)) for name, df in stored.items()
+        marts.COMPLIANCE_MART: publish_mart(spark, source_dir, marts.COMPLIANCE_MART, compliance_path, compliance.schema),
+        marts.RISK_MART: publish_mart(spark, source_dir, marts.RISK_MART, risk_path, risk.schema),
     }
+    return {name: ("view", df) for name, df in views.items()} | {name: ("table", df) for name, df in stored.items()}
 
 
 def build_all_marts(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import hashlib
 import os
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from riskmart.sources.schemas import RAW_SCHEMAS
@@ -23,9 +24,27 @@ def table_path(location: str, name: str) -> str:
     return f"{location.rstrip('/')}/{name}.parquet"
 
 
+class SourceSchemaError(ValueError):
+    """A raw table lacks declared columns."""
+
+
 def read_source(spark: SparkSession, name: str, location: str) -> DataFrame:
-    """Scan raw table ``name`` under ``location`` with its explicit schema."""
-    return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(location, name))
+    """Scan raw table ``name`` under ``location`` with its explicit schema.
+
+    A declared column that the files don't have is an error: read with the schema alone, a renamed column would be all
+    NULL. A table without files has no rows.
+    """
+    path = table_path(location, name)
+    try:
+        found = {column.lower() for column in spark.read.parquet(path).columns}
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+    else:
+        missing = [column for column in RAW_SCHEMAS[name].names if column.lower() not in found]
+        if missing:
+            raise SourceSchemaError(f"{path} has no column {', '.join(missing)}")
+    return spark.read.schema(RAW_SCHEMAS[name]).parquet(path)
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:

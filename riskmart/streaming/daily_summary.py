@@ -5,7 +5,7 @@ streaming aggregation keyed by (date, business line, city) keeps partial sums
 in the state store with no watermark, so a row arriving late counts whatever
 its date; groups are few (dates x lines x cities), so the state stays small.
 In update mode each micro-batch emits only the groups it changed, and
-``foreachBatch`` upserts them into the stored mart as a new table version.
+``foreachBatch`` upserts them into the stored mart as a new build.
 The checkpoint records consumed files and state, so a restart resumes without
 losing or double-counting rows.
 """
@@ -17,21 +17,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riskmart.operators import marts, staging
+from riskmart.sources import builds
 from riskmart.sources.schemas import BANK_TRANSACTIONS
-from riskmart.streaming import versions
 
 
 def _changed_groups_upsert(target: str):
-    tracker = versions.VersionTracker(target)
-
     def upsert(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         changed = marts.finish_daily_summary(batch)
-        previous = tracker.previous(spark, batch_id)
+        previous = builds.current_build(spark, target, marts.DAILY_MART, below=batch_id)
         if previous is None:
             merged = changed
         else:
-            stored = versions.read_version(spark, target, previous).select(*marts.DAILY_COLUMNS)
+            stored = builds.read_build(spark, previous)
             keys = changed.select(*[F.col(k).alias(f"_c_{k}") for k in marts.DAILY_KEYS])
             cond = None
             for k in marts.DAILY_KEYS:
@@ -39,8 +37,9 @@ def _changed_groups_upsert(target: str):
                 cond = c if cond is None else cond & c
             kept = stored.join(keys, cond, "left_anti")
             merged = kept.unionByName(changed)
-        versions.write_version(merged, target, batch_id)
-        tracker.committed(batch_id)
+        folder = builds.new_folder(target, marts.DAILY_MART)
+        merged.write.parquet(folder)
+        builds.publish_build(spark, target, marts.DAILY_MART, folder, merged.schema, number=batch_id)
 
     return upsert
 
@@ -71,7 +70,5 @@ def start_daily_summary_stream(
 
 
 def read_daily_summary(spark: SparkSession, target: str) -> DataFrame:
-    current = versions.read_latest(spark, target)
-    if current is None:
-        return spark.createDataFrame([], marts.DAILY_SCHEMA)
-    return current.select(*marts.DAILY_COLUMNS)
+    current = builds.current_build(spark, target, marts.DAILY_MART)
+    return builds.read_build(spark, current) if current else spark.createDataFrame([], marts.DAILY_SCHEMA)
