@@ -116,7 +116,12 @@ def similar_sets(groups: DataFrame, shingle: int, retained: int, percent: int) -
     """Links (a, b) between the digests of similar sets, from groups of (hub, digest, n_shingles, text)."""
     sizes = groups.groupBy("hub").agg(F.count("*").alias("sets"), F.sum("n_shingles").alias("shingles"))
     parts = F.ceil(F.greatest(F.col("sets") / PART_SETS, F.col("shingles") / PART_SHINGLES)).cast("int")
-    placed = groups.join(sizes.select("hub", parts.alias("parts")), "hub").withColumn("part", F.expr("pmod(hash(digest), parts)"))
+    # Few hubs have more than one part, so this join need not bring a large group together.
+    large = sizes.select("hub", parts.alias("parts")).where("parts > 1")
+    placed = (
+        groups.join(large, "hub", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+        .withColumn("part", F.expr("pmod(hash(digest), parts)"))
+    )
     paired = placed.select("*", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")).select(
         "hub", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "digest", "text"
     )
