@@ -78,7 +78,8 @@ def detect(text: str) -> list[Span]:
     """Every identifier as (start, end, kind), ordered by start, then kind."""
     found = list(emails(text))
     for m in IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m[0].split(".")):
+        parts = [part.lstrip("0") for part in m[0].split(".")]
+        if all(len(part) <= 3 and int(part or 0) <= 255 for part in parts):
             found.append((m.start(), m.end(), "ip"))
     for m in CARD.finditer(text):
         digits = m[0].replace(" ", "").replace("-", "")
@@ -129,11 +130,13 @@ def disguises(text: str) -> list[tuple[int, int, str]]:
         before = bisect_right(starts, m.end() - 1) - 1
         if before < 0 or mixed[before][1] <= m.start():
             edits.append((m.start(), m.end(), spelled_number(m[0])))
+    backwards = ""
     for m in AT.finditer(text):
         host = HOST.match(text, m.end())
-        name = NAME_BEFORE.match(text[: m.start()][::-1]) if host else None
+        backwards = backwards or text[::-1]
+        name = NAME_BEFORE.match(backwards, len(text) - m.start()) if host else None
         if name:
-            first = m.start() - name.end()
+            first = len(text) - name.end()
             edits += [(first + d.start(), first + d.end(), ".") for d in DISGUISED_DOT.finditer(text[first : m.start()])]
             edits.append((m.start(), m.end(), "@"))
             edits += [(m.end() + d.start(), m.end() + d.end(), ".") for d in DISGUISED_DOT.finditer(host[0])]
