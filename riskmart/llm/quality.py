@@ -16,7 +16,6 @@ from riskmart.llm.columns import let, split_words
 from riskmart.sources.tables import materialise, table_path
 
 BUCKETS = 1 << 14
-TRUSTED_ROWS = 10_000
 REJECTED_SHARE_OF_TRUSTED = 0.002
 SYMBOLS = "[#*$%&|<>]"
 
@@ -85,11 +84,18 @@ def word_hashes(words: Column) -> Column:
     return F.transform(words, lambda word: F.xxhash64(word))
 
 
-def trusted_documents(docs: DataFrame, labels: DataFrame, key: str = "doc_id", rows: int = TRUSTED_ROWS) -> DataFrame:
-    """Up to ``rows`` documents labelled good and not toxic, chosen by a hash of their key."""
-    good = labels.where("quality = 1 AND toxic = 0").select(key).distinct()
-    chosen = good.orderBy(F.xxhash64(key), key).limit(rows)
-    return docs.join(F.broadcast(chosen), key, "left_semi")
+def trusted_documents(docs: DataFrame, labels: DataFrame, key: str = "doc_id") -> DataFrame:
+    """All documents labelled good and not toxic."""
+    return docs.join(labels.where("quality = 1 AND toxic = 0").select(key).distinct(), key, "left_semi")
+
+
+def quantile(scores: DataFrame, share: float) -> float | None:
+    """The value of ``score`` below which ``share`` of the rows lie, to four decimal places.
+
+    Equal rounded scores are counted first, so the last step sees a bounded number of rows however many there are.
+    """
+    counted = scores.groupBy(F.round("score", 4).alias("score")).count()
+    return counted.agg(F.percentile("score", F.lit(share), F.col("count"))).first()[0]
 
 
 def assess_quality(
@@ -108,7 +114,7 @@ def assess_quality(
     if n_trusted:
         ratios = log_ratios(docs, trusted, text)
         scores = trusted.select(likeness(word_hashes(split_words(F.col(text))), ratios).alias("score"))
-        threshold = scores.agg(F.percentile("score", F.lit(REJECTED_SHARE_OF_TRUSTED))).first()[0]
+        threshold = quantile(scores, REJECTED_SHARE_OF_TRUSTED)
 
     body = F.coalesce(F.col("row").getField(text), F.lit(""))
 
