@@ -7,6 +7,8 @@ nonnegative rates, starting from one use per document, until the expected tokens
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, RegexTokenizer
@@ -77,7 +79,8 @@ def fit_rates(weights: DataFrame, targets: dict[str, float]) -> list[list[float]
 
     Gaps are taken relative to each domain's present size, which makes a unit step stable. A step is one number
     per domain, so a document's rate is recomputed from its memberships and no state is kept between passes.
-    Descent ends when a step moves no domain by more than TOLERANCE of all tokens.
+    Descent ends when a step moves no domain by more than TOLERANCE of all tokens; if MAX_STEPS don't suffice, a
+    warning says so.
     """
     steps: list[list[float]] = []
     size: list[float] = []
@@ -92,6 +95,8 @@ def fit_rates(weights: DataFrame, targets: dict[str, float]) -> list[list[float]
             break
         before = now
         steps.append(gaps)
+    else:
+        warnings.warn(f"document rates still move after {MAX_STEPS} steps; domains may miss their targets", stacklevel=2)
     return steps
 
 
