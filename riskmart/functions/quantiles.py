@@ -7,6 +7,8 @@ result has at most ``buckets`` rows), keeps the bucket holding the wanted rank
 and repeats inside it until the bucket holds a single distinct value. Each pass
 shrinks the range about ``buckets``-fold, so a two-place decimal column needs a
 handful of scans, and no task or driver ever holds more than ``buckets`` rows.
+With bounds from a quantile sketch, ``bracketed_median`` needs a single scan: it
+counts the few values between them and narrows these counts alone.
 """
 
 from __future__ import annotations
@@ -14,11 +16,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskmart.sources.tables import materialise
+
 MAX_PASSES = 64
 
 
 def _kth(values: DataFrame, rank: int, lo, hi, below: int, buckets: int):
-    """Value at 1-based ``rank`` among ``values`` (column ``v``) within [lo, hi]."""
+    """Value at 1-based ``rank`` among ``values`` (``v``, each ``n`` times) within [lo, hi]."""
     for _ in range(MAX_PASSES):
         if lo == hi:
             return lo
@@ -28,7 +32,7 @@ def _kth(values: DataFrame, rank: int, lo, hi, below: int, buckets: int):
         hist = (
             values.where((v >= F.lit(lo)) & (v <= F.lit(hi)))
             .groupBy(bucket.alias("b"))
-            .agg(F.count(F.lit(1)).alias("n"), F.min(v).alias("lo"), F.max(v).alias("hi"))
+            .agg(F.sum("n").alias("n"), F.min(v).alias("lo"), F.max(v).alias("hi"))
             .collect()
         )
         for row in sorted(hist, key=lambda bucket: bucket["b"]):
@@ -43,7 +47,7 @@ def _kth(values: DataFrame, rank: int, lo, hi, below: int, buckets: int):
 
 def exact_rank_values(df: DataFrame, column: str, ranks: list[int], buckets: int = 1024) -> dict[int, object]:
     """Exact values at the given 1-based ranks of the non-NULL values of ``column``."""
-    values = df.select(F.col(column).alias("v")).where(F.col("v").isNotNull())
+    values = df.select(F.col(column).alias("v"), F.lit(1).alias("n")).where(F.col("v").isNotNull())
     bounds = values.agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).first()
     if bounds["n"] == 0:
         return {}
@@ -69,3 +73,22 @@ def exact_median(df: DataFrame, column: str, count: int, buckets: int = 1024) ->
     ).first()
     high = low if row["at_or_below"] >= upper else row["next_value"]
     return (float(low) + float(high)) / 2.0
+
+
+def bracketed_median(df: DataFrame, column: str, count: int, low: float, high: float) -> float | None:
+    """The median of ``count`` non-NULL values, which probably lies between ``low`` and ``high``; exact in any case."""
+    if count == 0:
+        return None
+    value = F.col(column).cast("double")
+    counted = df.where(value <= high).groupBy(F.when(value >= low, F.col(column)).alias("v")).agg(F.count(F.lit(1)).alias("n"))
+    counted, _ = materialise(counted)
+    inside = F.col("v").isNotNull()
+    bounds = counted.agg(
+        F.coalesce(F.sum(F.when(~inside, F.col("n"))), F.lit(0)).alias("below"), F.sum(F.when(inside, F.col("n"))).alias("n"),
+        F.min("v").alias("lo"), F.max("v").alias("hi"),
+    ).first()
+    ranks = (count + 1) // 2, count // 2 + 1
+    if not (bounds["below"] < ranks[0] and ranks[1] <= bounds["below"] + (bounds["n"] or 0)):
+        return exact_median(df, column, count)
+    found = {rank: _kth(counted.where(inside), rank, bounds["lo"], bounds["hi"], bounds["below"], 1024) for rank in set(ranks)}
+    return (float(found[ranks[0]]) + float(found[ranks[1]])) / 2.0

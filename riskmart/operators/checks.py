@@ -223,6 +223,9 @@ class ModelTests:
     unique_combinations: list[list[str]] = field(default_factory=list)
 
 
+RESULT_SCHEMA = "model string, test string, column_name string, failures bigint"
+
+
 def _result(model: str, test: str, column: str, failures: Column) -> Column:
     return F.struct(
         F.lit(model).alias("model"),
@@ -232,21 +235,28 @@ def _result(model: str, test: str, column: str, failures: Column) -> Column:
     )
 
 
-def run_suite(models: dict[str, DataFrame], suite: Sequence[ModelTests]) -> DataFrame:
+def run_suite(
+    models: dict[str, DataFrame], suite: Sequence[ModelTests], null_counts: dict[str, dict[str, int]] | None = None
+) -> DataFrame:
     """Evaluate every declared test; one row per test with failures and pass/fail status.
 
     not_null and accepted_values tests of a model are fused into one aggregate
     (count of NULL rows; count of distinct unlisted values via the unpivoted
     pass); unique, relationship and combination tests each need their own
-    grouping on their key.
+    grouping on their key. ``null_counts`` holds, per model, NULLs by column that
+    are known already, so its not_null tests need no scan.
     """
     results: list[DataFrame] = []
+    known = null_counts or {}
     for spec in suite:
         df = models[spec.model]
         fused: list[Column] = [
             _result(spec.model, "not_null", c, F.count_if(F.col(c).isNull())) for c in spec.not_null
         ]
-        if fused:
+        if spec.model in known:
+            counted = [(spec.model, "not_null", c, known[spec.model][c]) for c in spec.not_null]
+            results.append(df.sparkSession.createDataFrame(counted, RESULT_SCHEMA))
+        elif fused:
             results.append(df.agg(F.array(*fused).alias("r")).select(F.explode("r").alias("r")).select("r.*"))
         if spec.accepted_values:
             failing = unlisted_values(df, spec.model, spec.accepted_values, trim=False)

@@ -19,11 +19,12 @@ CHANNELS = {"quality": "#data-quality", "cost": "#finops", "access": "#security"
 DEFAULT_CHANNEL = "#data-engineering"
 
 # Personal-data patterns: US social security numbers, e-mail addresses and
-# 16-digit account numbers; digits must not run on into neighbouring digits. An address
-# is looked for only where a run of its characters begins or the last match ended, and the
-# run is never given back, so a long run without an @ is read once.
+# 16-digit account numbers; digits must not run on into neighbouring digits.
 SSN_PATTERN = r"(?<![0-9])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9])"
-EMAIL_PATTERN = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9.-]+\.[A-Za-z]{2,}"
+EMAIL_PATTERN = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}"
+# An address can only start where a run of its characters begins or the last match ended. Trying
+# nowhere else finds the same ones and reads a long run without an @ once, not once per character.
+EMAIL_START = r"(?:\G|(?<![A-Za-z0-9._%+-]))"
 ACCOUNT_PATTERN = r"(?<![0-9])[0-9]{16}(?![0-9])"
 
 
@@ -165,7 +166,7 @@ def scan_pii(df: DataFrame, id_column: str, text_column: str) -> DataFrame:
     counted = df.select(
         F.col(id_column),
         count(SSN_PATTERN, "-").cast("int").alias("ssn_count"),
-        count(EMAIL_PATTERN, "@").cast("int").alias("email_count"),
+        count(EMAIL_START + EMAIL_PATTERN, "@").cast("int").alias("email_count"),
         F.regexp_count(text, F.lit(ACCOUNT_PATTERN)).cast("int").alias("account_count"),
     )
     return counted.where((F.col("ssn_count") + F.col("email_count") + F.col("account_count")) > 0)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskmart.functions.columns import date_lit, exact_mean
-from riskmart.functions.quantiles import exact_median
+from riskmart.functions.quantiles import bracketed_median
 from riskmart.sources.tables import materialise
 
 
@@ -132,6 +132,10 @@ def _single_pass_profile(df: DataFrame, lg_config_k: int) -> DataFrame:
     return df.agg(*aggs).select(F.inline(F.array(*rows)))
 
 
+# Values a quantile sketch keeps per level, and a rank error that it practically never exceeds at that size.
+SKETCH_SIZE, SKETCH_ERROR = 2048, 0.005
+
+
 @dataclass(frozen=True)
 class NumericStats:
     table: str
@@ -147,11 +151,13 @@ class NumericStats:
 def numeric_stats(df: DataFrame, table: str, column: str) -> NumericStats:
     """Count, min, max, mean, exact median and sample standard deviation of ``column``.
 
-    Moments come from one aggregate; the median from ``exact_median``, which
-    narrows a histogram instead of sorting the column in one task.
+    One scan gives the moments and a KLL sketch, whose quantiles around the middle
+    bound the median; a second scan counts the values between them.
     """
     c = F.col(column)
+    sketch = F.kll_sketch_agg_double(c.cast("double"), F.lit(SKETCH_SIZE))
     row = df.agg(
+        *[F.kll_sketch_get_quantile_double(sketch, F.lit(0.5 + side * SKETCH_ERROR)).alias(name) for name, side in (("left", -1), ("right", 1))],
         F.count(c).alias("n"),
         F.min(c).cast("double").alias("lo"),
         F.max(c).cast("double").alias("hi"),
@@ -159,7 +165,7 @@ def numeric_stats(df: DataFrame, table: str, column: str) -> NumericStats:
         F.stddev_samp(c.cast("double")).alias("sd"),
     ).first()
     n = row["n"]
-    median = exact_median(df, column, n)
+    median = bracketed_median(df, column, n, row["left"], row["right"])
     return NumericStats(table, column, n, row["lo"], row["hi"], row["mean"], median, row["sd"] if n > 1 else None)
 
 

@@ -12,7 +12,7 @@ from riskmart.operators import checks, marts, quarantine, staging
 from riskmart.operators.risk_rules import RISK_CATEGORIES
 from riskmart.plans import warehouse
 from riskmart.sources.schemas import ACCEPTED_VALUES, BUSINESS_DATE_COLUMNS
-from riskmart.sources.tables import materialise, read_source
+from riskmart.sources.tables import NullCounts, materialise, read_source
 
 AS_OF = warehouse.AS_OF
 
@@ -168,9 +168,14 @@ def data_test_suite() -> list[checks.ModelTests]:
 
 
 def run_data_tests(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Build the staged views and marts, then run the whole suite over them."""
-    models = {name: df for name, (_, df) in warehouse.publish_and_build(spark, source_dir).items()}
-    return checks.run_suite(models, data_test_suite())
+    """Build the staged views and marts, then run the whole suite over them.
+
+    The marts' NULLs are counted while they are written.
+    """
+    suite, stored = data_test_suite(), (marts.DAILY_MART, marts.COMPLIANCE_MART, marts.RISK_MART)
+    nulls = {tests.model: NullCounts(tests.not_null) for tests in suite if tests.model in stored}
+    models = {name: df for name, (_, df) in warehouse.publish_and_build(spark, source_dir, nulls=nulls).items()}
+    return checks.run_suite(models, suite, {model: counts.get() for model, counts in nulls.items()})
 
 
 def quarantine_transactions(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ from riskmart.operators import marts, staging
 from riskmart.plans import sqlparts
 from riskmart.sources import builds, files
 from riskmart.sources.tables import (
+    NullCounts,
     materialise,
     publish_view,
     read_source,
@@ -83,26 +84,26 @@ def store_build(df: DataFrame, source_dir: str, name: str) -> DataFrame:
     return publish_mart(df.sparkSession, source_dir, name, path, df.schema)
 
 
-def write_daily_mart(daily: DataFrame, path: str) -> None:
+def write_daily_mart(daily: DataFrame, path: str, nulls: NullCounts | None = None) -> None:
     """Store the daily mart in one folder per transaction date, sorted within each."""
     write_clustered(
         daily, path, cluster_by=["transaction_date"], tiebreak=["business_line", "branch_city"],
-        partition_by=["transaction_date"],
+        partition_by=["transaction_date"], nulls=nulls,
     )
 
 
-def write_risk_mart(profile: DataFrame, path: str) -> None:
+def write_risk_mart(profile: DataFrame, path: str, nulls: NullCounts | None = None) -> None:
     """Store the risk mart range-clustered by rating and segment.
 
     customer_id extends the range key so a segment holding a third of all
     customers still spreads over many files.
     """
-    write_clustered(profile, path, cluster_by=["risk_rating", "client_segment"], tiebreak=["customer_id"])
+    write_clustered(profile, path, cluster_by=["risk_rating", "client_segment"], tiebreak=["customer_id"], nulls=nulls)
 
 
-def write_compliance_mart(dashboard: DataFrame, path: str) -> None:
+def write_compliance_mart(dashboard: DataFrame, path: str, nulls: NullCounts | None = None) -> None:
     """Store the compliance mart range-clustered by alert date and severity, as the dashboard filters it."""
-    write_clustered(dashboard, path, cluster_by=["alert_date", "alert_severity"], tiebreak=["alert_id"])
+    write_clustered(dashboard, path, cluster_by=["alert_date", "alert_severity"], tiebreak=["alert_id"], nulls=nulls)
 
 
 def ledger_files(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -110,11 +111,13 @@ def ledger_files(spark: SparkSession, source_dir: str) -> DataFrame:
     return materialise(files.table_files(spark, table_path(source_dir, "bank_transactions")))[0]
 
 
-def build_daily_mart(spark: SparkSession, source_dir: str, staged_txns: DataFrame) -> DataFrame:
+def build_daily_mart(
+    spark: SparkSession, source_dir: str, staged_txns: DataFrame, nulls: NullCounts | None = None
+) -> DataFrame:
     """Store the daily mart with a record of the ledger files that it covers, and make it the current build."""
     path, covered = new_mart_path(spark, source_dir, marts.DAILY_MART), ledger_files(spark, source_dir)
     daily = marts.daily_transaction_summary(staged_txns)
-    write_daily_mart(daily, path)
+    write_daily_mart(daily, path, nulls)
     files.record_files(covered, files.files_record(path))
     return publish_mart(spark, source_dir, marts.DAILY_MART, path, daily.schema)
 
@@ -154,11 +157,12 @@ def customer_risk_profile_mart(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def publish_and_build(
-    spark: SparkSession, source_dir: str, daily: DataFrame | None = None
+    spark: SparkSession, source_dir: str, daily: DataFrame | None = None, nulls: dict[str, NullCounts] | None = None
 ) -> dict[str, tuple[str, DataFrame]]:
     """Publish the three staged views, then build the three marts from them in dependency order.
 
-    A ``daily`` mart that is stored already is published instead of built. Returns, per published object, its kind
+    A ``daily`` mart that is stored already is published instead of built. ``nulls`` counts NULLs per mart as it is
+    written. Returns, per published object, its kind
     and a DataFrame over it.
     """
     views = {
@@ -168,12 +172,13 @@ def publish_and_build(
     }
     customers, txns, alerts = views.values()
 
-    daily = build_daily_mart(spark, source_dir, txns) if daily is None else publish_view(daily, marts.DAILY_MART)
+    nulls = nulls or {}
+    daily = build_daily_mart(spark, source_dir, txns, nulls.get(marts.DAILY_MART)) if daily is None else publish_view(daily, marts.DAILY_MART)
     compliance = marts.compliance_dashboard(marts.enrich_alerts(alerts, customers, AS_OF))
     compliance_path = new_mart_path(spark, source_dir, marts.COMPLIANCE_MART)
-    write_compliance_mart(compliance, compliance_path)
+    write_compliance_mart(compliance, compliance_path, nulls.get(marts.COMPLIANCE_MART))
     risk, risk_path = marts.customer_risk_profile(customers, txns, alerts), new_mart_path(spark, source_dir, marts.RISK_MART)
-    write_risk_mart(risk, risk_path)
+    write_risk_mart(risk, risk_path, nulls.get(marts.RISK_MART))
     stored = {
         marts.DAILY_MART: daily,
         marts.COMPLIANCE_MART: publish_mart(spark, source_dir, marts.COMPLIANCE_MART, compliance_path, compliance.schema),

@@ -13,7 +13,8 @@ import os
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from riskmart.sources.schemas import RAW_SCHEMAS
 
@@ -114,8 +115,25 @@ def shuffle_partitions(spark: SparkSession) -> int:
         return max(1, spark.sparkContext.defaultParallelism)
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+class NullCounts:
+    """NULLs of some columns, counted in passing while a table is written."""
+
+    def __init__(self, columns: list[str]) -> None:
+        self._columns, self._observation = columns, Observation()
+
+    def watch(self, df: DataFrame) -> DataFrame:
+        return df.observe(self._observation, *[F.count_if(F.col(c).isNull()).alias(c) for c in self._columns])
+
+    def get(self) -> dict[str, int]:
+        """The counts, once the write is done."""
+        return self._observation.get
+
+
+def write_table(
+    df: DataFrame, path: str, partition_by: list[str] | None = None, nulls: NullCounts | None = None
+) -> None:
     """Replace the table at ``path`` in full."""
+    df = nulls.watch(df) if nulls else df
     writer = df.write.mode("overwrite").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -128,6 +146,7 @@ def write_clustered(
     cluster_by: list[str],
     tiebreak: list[str] | None = None,
     partition_by: list[str] | None = None,
+    nulls: NullCounts | None = None,
 ) -> None:
     """Replace the table at ``path``, range-partitioned and sorted by ``cluster_by``.
 
@@ -144,7 +163,8 @@ def write_clustered(
         laid_out = df.repartition(writers, *partition_by).sortWithinPartitions(*keys)
     else:
         laid_out = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    write_table(laid_out, path, partition_by)
+    # Watched last: choosing the ranges reads the rows too.
+    write_table(laid_out, path, partition_by, nulls)
 
 
 def read_table(

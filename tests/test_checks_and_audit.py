@@ -378,3 +378,22 @@ def test_cost_findings_follow_their_rules(spark):
         ("slow_statement_type", "COPY", "High", 3),
     }
     assert findings.cost_findings(summary, services, warehouses.limit(0), statements).where("rule = 'inefficient_warehouse'").isEmpty()
+
+
+def test_nulls_counted_in_passing_equal_a_scan(spark, odd_dir):
+    from riskmart.operators import marts
+    from riskmart.plans import warehouse
+
+    results = {tuple(r[:3]): r["failures"] for r in quality.run_data_tests(spark, odd_dir).collect()}
+    models = {name: warehouse.read_mart(spark, odd_dir, name) for name in (marts.COMPLIANCE_MART, marts.RISK_MART, marts.DAILY_MART)}
+    suite = [tests for tests in quality.data_test_suite() if tests.model in models]
+    scanned = {tuple(r[:3]): r["failures"] for r in checks.run_suite(models, suite).collect()}
+    assert scanned == {test: n for test, n in results.items() if test[0] in models}
+    assert any(n for (_, test, _), n in scanned.items() if test == "not_null")
+
+
+def test_median_between_wrong_bounds_is_still_exact(spark):
+    from riskmart.functions.quantiles import bracketed_median
+
+    df = spark.createDataFrame([(float(i),) for i in range(100)], "v double")
+    assert [bracketed_median(df, "v", 100, *bounds) for bounds in ((45.0, 55.0), (0.0, 10.0), (49.5, 50.5), (90.0, 99.0))] == [49.5] * 4

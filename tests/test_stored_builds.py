@@ -121,6 +121,6 @@ def test_addresses_are_counted_in_linear_time(spark):
     # Made-up addresses and long unbroken runs.
     texts = ["a@b.com_c@d.org x@y.z", "a@b.com.d@e.fr@g.hu", "q" * 1_000_000 + " me@home.net", "@@a@b.cc@d.ee", "x" * 500_000 + "@" + "y.1" * 200_000]
     found = findings.scan_pii(spark.createDataFrame(list(enumerate(texts)), "id int, text string"), "id", "text")
-    plain = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}")
+    plain = re.compile(findings.EMAIL_PATTERN)
     expected = {i: len(plain.findall(t)) for i, t in enumerate(texts) if len(t) < 100} | {2: 1}
     assert {r["id"]: r["email_count"] for r in found.collect()} == {i: n for i, n in expected.items() if n}
