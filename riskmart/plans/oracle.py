@@ -11,7 +11,19 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskmart.plans import access, cost, dashboard, findings, incremental, linking, profiling, quality, streams, warehouse
+from riskmart.plans import (
+    access,
+    cost,
+    dashboard,
+    findings,
+    incremental,
+    linking,
+    profiling,
+    quality,
+    screening,
+    streams,
+    warehouse,
+)
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -99,6 +111,8 @@ def reference_jobs() -> dict[str, tuple[Job, str]]:
         "quarantine_transactions": (quality.quarantine_transactions, quality.QUARANTINE_TRANSACTIONS_SQL),
         "user_access_review": (access.user_access_review, access.USER_ACCESS_REVIEW_SQL),
         "warehouse_chargeback": (cost.warehouse_chargeback, cost.WAREHOUSE_CHARGEBACK_SQL),
+        "restate_daily_summary": (screening.restate_daily_summary, screening.RESTATE_DAILY_SUMMARY_SQL),
+        "screen_cash_transactions": (screening.screen_cash_transactions, screening.SCREEN_CASH_TRANSACTIONS_SQL),
         "customer_concentration": (profiling.customer_concentration, profiling.CUSTOMER_CONCENTRATION_SQL),
     }
 
