@@ -25,6 +25,7 @@ from riskmart.sources.tables import materialise, table_path
 RETAINED = 64
 # A larger group is compared part by part, each pair of parts in a task of its own.
 PART_SETS, PART_SHINGLES = 512, 2_000_000
+MOST_BROADCAST_HUBS = 500_000
 
 
 def shingle_sets(column: pa.Array | pa.ChunkedArray, shingle: int) -> Iterator[np.ndarray]:
@@ -116,8 +117,9 @@ def similar_sets(groups: DataFrame, shingle: int, retained: int, percent: int) -
     """Links (a, b) between the digests of similar sets, from groups of (hub, digest, n_shingles, text)."""
     sizes = groups.groupBy("hub").agg(F.count("*").alias("sets"), F.sum("n_shingles").alias("shingles"))
     parts = F.ceil(F.greatest(F.col("sets") / PART_SETS, F.col("shingles") / PART_SHINGLES)).cast("int")
-    # Few hubs have more than one part, so this join need not bring a large group together.
-    large = sizes.select("hub", parts.alias("parts")).where("parts > 1")
+    # Few hubs have more than one part; up to a bound they are broadcast, so the join doesn't bring a large group together.
+    large, hubs = materialise(sizes.select("hub", parts.alias("parts")).where("parts > 1"))
+    large = F.broadcast(large) if hubs <= MOST_BROADCAST_HUBS else large
     placed = (
         groups.join(large, "hub", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
         .withColumn("part", F.expr("pmod(hash(digest), parts)"))
@@ -134,7 +136,9 @@ def similar_sets(groups: DataFrame, shingle: int, retained: int, percent: int) -
         ends = [digests.take(pa.array([link[i] for link in found], pa.int64())) for i in (0, 1)]
         return pa.table(ends, ["a", "b"])
 
-    return paired.groupBy("hub", "low", "high").applyInArrow(compare, "a binary, b binary")
+    # Left to itself, Spark may deal the rows out by hub alone, all parts of a group to one task.
+    spread = paired.repartition("hub", "low", "high")
+    return spread.groupBy("hub", "low", "high").applyInArrow(compare, "a binary, b binary")
 
 
 def near_duplicates(
