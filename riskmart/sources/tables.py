@@ -25,6 +25,10 @@ def table_path(location: str, name: str) -> str:
     return f"{location.rstrip('/')}/{name}.parquet"
 
 
+# Raw tables whose columns were checked, by application.
+_checked: set[tuple[str, str]] = set()
+
+
 class SourceSchemaError(ValueError):
     """A raw table lacks declared columns."""
 
@@ -33,19 +37,25 @@ def read_source(spark: SparkSession, name: str, location: str) -> DataFrame:
     """Scan raw table ``name`` under ``location`` with its explicit schema.
 
     A declared column that the files don't have is an error: read with the schema alone, a renamed column would be all
-    NULL. A table without files has no rows.
+    NULL. An application checks each table when it first reads it. A table without files has no rows.
     """
     path = table_path(location, name)
+    if (spark.sparkContext.applicationId, path) not in _checked:
+        _check_columns(spark, name, path)
+    return spark.read.schema(RAW_SCHEMAS[name]).parquet(path)
+
+
+def _check_columns(spark: SparkSession, name: str, path: str) -> None:
     try:
         found = {column.lower() for column in spark.read.parquet(path).columns}
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
-    else:
-        missing = [column for column in RAW_SCHEMAS[name].names if column.lower() not in found]
-        if missing:
-            raise SourceSchemaError(f"{path} has no column {', '.join(missing)}")
-    return spark.read.schema(RAW_SCHEMAS[name]).parquet(path)
+        return
+    missing = [column for column in RAW_SCHEMAS[name].names if column.lower() not in found]
+    if missing:
+        raise SourceSchemaError(f"{path} has no column {', '.join(missing)}")
+    _checked.add((spark.sparkContext.applicationId, path))
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
