@@ -7,6 +7,7 @@ grant exists (the live copy counts).
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -338,3 +339,20 @@ def user_access_review(assignments: DataFrame, hierarchy: DataFrame, grants: Dat
         F.count_distinct("role_name").alias("granting_roles"),
         F.bool_or(F.col("role_name").isNull()).alias("has_direct_grant"),
     )
+
+
+def granted_at(grants: DataFrame, time: dt.datetime) -> DataFrame:
+    """The grants that held at ``time``, as undeleted ones."""
+    held = (F.col("created_on") <= F.lit(time)) & (F.col("deleted_on").isNull() | (F.col("deleted_on") > F.lit(time)))
+    return grants.where(held).withColumn("deleted_on", F.lit(None).cast("timestamp"))
+
+
+def access_changes(before: DataFrame, now: DataFrame) -> DataFrame:
+    """Privileges on production objects that users have in only one of two access reviews: gained or lost."""
+    key = ["user_name", "object_type", "object_name", "privilege"]
+    states = [
+        review.select("user_name", "object_type", "object_name", F.explode("privileges").alias("privilege"), F.lit(change).alias("change"))
+        for review, change in ((before, "lost"), (now, "gained"))
+    ]
+    sides = states[0].union(states[1]).groupBy(*key).agg(F.min("change").alias("change"), F.max("change").alias("other"))
+    return sides.where("change = other").select(*key, "change")

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskmart.operators import access as ops
 from riskmart.sources.tables import read_source
 
+AS_OF = dt.datetime(2026, 4, 25, tzinfo=dt.UTC)
+AUDITED_DAYS = 90
+
 
 def _grants(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_source(spark, "role_grants", source_dir)
@@ -89,6 +94,16 @@ def user_access_review(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def access_changes(spark: SparkSession, source_dir: str, since: dt.datetime = AS_OF - dt.timedelta(days=AUDITED_DAYS)) -> DataFrame:
+    """Production access that each user gained or lost ``since`` then, from the history of grants, for the quarterly audit."""
+    grants, assigned = ops.granted_at(_grants(spark, source_dir), since), read_source(spark, "user_role_grants", source_dir)
+    before = ops.user_access_review(
+        ops.user_role_assignments(ops.granted_at(assigned, since)), ops.role_hierarchy(ops.role_edges(grants)), grants,
+        read_source(spark, "account_objects", source_dir),
+    )
+    return ops.access_changes(before, user_access_review(spark, source_dir))
+
+
 # Reference SQL (DuckDB over the raw tables) stating what the jobs above return.
 
 ACTIVE_GRANTS_SQL = """SELECT grantee_name AS role_name, privilege, granted_on AS object_type, name AS object_name
@@ -212,3 +227,26 @@ SELECT user_name, granted_on AS object_type, name AS object_name, list_sort(list
        count(DISTINCT role_name) AS granting_roles, bool_or(role_name IS NULL) AS has_direct_grant
 FROM reached WHERE (granted_on, name) IN (SELECT (object_type, object_name) FROM account_objects WHERE is_production)
 GROUP BY 1, 2, 3"""
+
+
+def _reached_sql(state: str, held: str) -> str:
+    """Common table expressions for the production privileges that users have through grants that are ``held``."""
+    return f"""{state}_edges AS (
+  SELECT DISTINCT grantee_name AS holder, name AS role FROM role_grants
+  WHERE granted_on = 'ROLE' AND granted_to = 'ROLE' AND {held}),
+{state}_roles(user_name, role) AS (
+  SELECT grantee_name, role FROM user_role_grants WHERE {held}
+  UNION SELECT r.user_name, e.role FROM {state}_roles r JOIN {state}_edges e ON r.role = e.holder),
+{state}_access AS (
+  SELECT r.user_name, g.granted_on AS object_type, g.name AS object_name, g.privilege
+  FROM role_grants g JOIN {state}_roles r ON g.grantee_name = r.role WHERE g.granted_to = 'ROLE' AND {held}
+  UNION SELECT grantee_name, granted_on, name, privilege FROM role_grants WHERE granted_to = 'USER' AND {held})"""
+
+
+_HELD_BEFORE = """created_on <= TIMESTAMPTZ '2026-01-25 00:00:00+00'
+  AND (deleted_on IS NULL OR deleted_on > TIMESTAMPTZ '2026-01-25 00:00:00+00')"""
+ACCESS_CHANGES_SQL = f"""WITH RECURSIVE {_reached_sql('old', _HELD_BEFORE)}, {_reached_sql('new', 'deleted_on IS NULL')}
+SELECT * FROM (
+  SELECT *, 'lost' AS change FROM (SELECT * FROM old_access EXCEPT SELECT * FROM new_access)
+  UNION ALL SELECT *, 'gained' FROM (SELECT * FROM new_access EXCEPT SELECT * FROM old_access))
+WHERE (object_type, object_name) IN (SELECT (object_type, object_name) FROM account_objects WHERE is_production)"""

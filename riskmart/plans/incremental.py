@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskmart.operators import incremental as ops
-from riskmart.operators import marts, resolution, staging
+from riskmart.operators import history, marts, resolution, staging
 from riskmart.plans import sqlparts, warehouse
 from riskmart.sources import builds, files
 from riskmart.sources.schemas import RAW_SCHEMAS
@@ -16,6 +16,7 @@ from riskmart.sources.tables import read_source, read_table, warehouse_location
 
 MERGED_ALERTS_TABLE = "compliance_alerts_merged"
 MERGED_COMPLIANCE_MART = "mart_compliance_dashboard_merged"
+ALERT_HISTORY_TABLE, ALERT_HISTORY_BUCKETS = "compliance_alert_history", 32
 LOOKBACK_DAYS = 3
 
 
@@ -129,6 +130,25 @@ def alert_resolution_times(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def alert_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store every state that each alert has had and when it held, from the stored alerts and the whole change feed."""
+    versions = history.first_versions(read_source(spark, "compliance_alerts", source_dir))
+    location = warehouse_location(spark, source_dir)
+    builds.write_buckets(versions, location, ALERT_HISTORY_TABLE, "alert_id", ALERT_HISTORY_BUCKETS)
+    return extend_alert_history(spark, source_dir, read_source(spark, "alert_updates", source_dir))
+
+
+def extend_alert_history(spark: SparkSession, source_dir: str, updates: DataFrame) -> DataFrame:
+    """Add a feed of changes to the stored alert history and return the history.
+
+    Only the buckets of changed alerts are written. Late changes take their place in time, and those sent before
+    change nothing.
+    """
+    location = warehouse_location(spark, source_dir)
+    builds.merge_into_buckets(updates, location, ALERT_HISTORY_TABLE, "alert_id", history.add_changes)
+    return history.alert_states(builds.read_current(spark, location, ALERT_HISTORY_TABLE))
+
+
 # Reference SQL (DuckDB over the raw tables) stating what the jobs above return.
 
 UPSERT_ALERT_UPDATES_SQL = """WITH winners AS (
@@ -175,3 +195,26 @@ new AS (SELECT DISTINCT customer_id, risk_rating, derived_risk_category AS c FRO
 SELECT old.customer_id, old.risk_rating, old.c AS previous_category, new.c AS current_category
 FROM old JOIN new ON old.customer_id = new.customer_id AND old.risk_rating IS NOT DISTINCT FROM new.risk_rating
 WHERE old.c <> new.c"""
+
+ALERT_HISTORY_SQL = """WITH stored AS (
+  SELECT DISTINCT alert_id, alert_date, customer_id, alert_type, status, severity FROM compliance_alerts),
+feed AS (
+  SELECT alert_id, alert_date, customer_id, alert_type, status, severity, updated_at FROM alert_updates
+  QUALIFY row_number() OVER (
+    PARTITION BY alert_id, updated_at
+    ORDER BY status DESC NULLS LAST, severity DESC NULLS LAST, alert_type DESC NULLS LAST, alert_date DESC NULLS LAST,
+             customer_id DESC NULLS LAST) = 1),
+only_stored AS (SELECT * FROM stored WHERE alert_id IN (SELECT alert_id FROM stored GROUP BY 1 HAVING count(*) = 1)),
+states AS (
+  SELECT *, row(alert_date, customer_id, alert_type, status, severity) AS state FROM feed
+  UNION ALL
+  SELECT *, NULL, row(alert_date, customer_id, alert_type, status, severity) FROM only_stored),
+followed AS (
+  SELECT *, lag(state) OVER (PARTITION BY alert_id ORDER BY updated_at NULLS FIRST) AS earlier FROM states),
+changes AS (
+  SELECT * EXCLUDE (state, earlier) FROM followed WHERE updated_at IS NOT NULL AND state IS DISTINCT FROM earlier)
+SELECT alert_id, alert_date, customer_id, alert_type, status, severity, updated_at AS valid_from,
+       lead(updated_at) OVER (PARTITION BY alert_id ORDER BY updated_at) AS valid_to
+FROM changes
+UNION ALL
+SELECT s.*, NULL, (SELECT min(updated_at) FROM changes c WHERE c.alert_id = s.alert_id) FROM stored s"""

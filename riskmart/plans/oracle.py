@@ -109,6 +109,10 @@ def reference_jobs() -> dict[str, tuple[Job, str]]:
         "alert_resolution_times": (incremental.alert_resolution_times, incremental.ALERT_RESOLUTION_TIMES_SQL),
         "customer_risk_changes": (incremental.customer_risk_changes, incremental.CUSTOMER_RISK_CHANGES_SQL),
         "quarantine_transactions": (quality.quarantine_transactions, quality.QUARANTINE_TRANSACTIONS_SQL),
+        "access_changes": (access.access_changes, access.ACCESS_CHANGES_SQL),
+        "alert_history": (incremental.alert_history, incremental.ALERT_HISTORY_SQL),
+        "discover_composite_keys": (profiling.discover_composite_keys, profiling.DISCOVER_COMPOSITE_KEYS_SQL),
+        "ledger_drift": (profiling.ledger_drift, profiling.LEDGER_DRIFT_SQL),
         "user_access_review": (access.user_access_review, access.USER_ACCESS_REVIEW_SQL),
         "warehouse_chargeback": (cost.warehouse_chargeback, cost.WAREHOUSE_CHARGEBACK_SQL),
         "restate_daily_summary": (screening.restate_daily_summary, screening.RESTATE_DAILY_SUMMARY_SQL),

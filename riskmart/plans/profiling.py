@@ -7,9 +7,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskmart.functions.columns import date_lit
+from riskmart.operators import drift, key_discovery
 from riskmart.operators import profiling as ops
 from riskmart.plans.sqlparts import exact_mean
-from riskmart.sources.schemas import BUSINESS_DATE_COLUMNS, CATEGORICAL_COLUMNS
+from riskmart.sources.schemas import BUSINESS_DATE_COLUMNS, CATEGORICAL_COLUMNS, RAW_SCHEMAS
 from riskmart.sources.tables import read_source
 
 AS_OF = dt.date(2026, 4, 25)
@@ -21,6 +23,8 @@ NATURAL_KEYS = [
     ("customers", "customer_id"),
 ]
 
+DRIFT_CATEGORIES = ["account_type", "transaction_type", "currency", "branch_city", "business_line"]
+
 
 def _union(frames: list[DataFrame]) -> DataFrame:
     out = frames[0]
@@ -121,6 +125,20 @@ def approx_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     return ops.approx_quantiles(read_source(spark, "bank_transactions", source_dir), "transaction_type", "amount")
 
 
+def ledger_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far each ledger column has moved since the month before, to catch a changed feed; future dates are left out."""
+    ledger = read_source(spark, "bank_transactions", source_dir).where(F.col("transaction_date") <= date_lit(AS_OF))
+    return drift.monthly_drift(ledger, "transaction_date", DRIFT_CATEGORIES, ["amount"])
+
+
+def discover_composite_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All minimal column combinations that identify a row of each raw business table, whose natural ids repeat."""
+    return _union([
+        key_discovery.minimal_keys(read_source(spark, table, source_dir)).select(F.lit(table).alias("table_name"), "*")
+        for table, _ in NATURAL_KEYS
+    ])
+
+
 # Reference SQL (DuckDB over the raw tables) stating what the jobs above return.
 
 _RAW_COLUMNS = {
@@ -259,3 +277,45 @@ SELECT CAST(row_number() OVER (ORDER BY transactions DESC, customer_id) AS INTEG
        CAST(coalesce(positive_volume, 0) AS DECIMAL(23,2)) AS positive_volume,
        100.0 * CAST(positive_volume AS DOUBLE) / CAST(sum(positive_volume) OVER () AS DOUBLE) AS pct_of_positive_volume
 FROM per ORDER BY transactions DESC, customer_id LIMIT 10"""
+
+
+# Every row stands beside its own month and the next one, with its share of the month's rows; the earlier share is negative.
+LEDGER_DRIFT_SQL = """WITH dated AS (
+  SELECT *, date_trunc('month', transaction_date)::DATE AS month FROM bank_transactions WHERE transaction_date <= DATE '2026-04-25'),
+months AS (SELECT month, count(*) AS n, count(amount) AS filled FROM dated GROUP BY 1),
+shares AS (
+  SELECT d.* EXCLUDE (month), m.month, CASE WHEN d.month = m.month THEN 1.0 / m.n ELSE -1.0 / p.n END AS share,
+         CASE WHEN d.month = m.month THEN 1.0 / m.filled ELSE -1.0 / p.filled END AS filled_share
+  FROM months m JOIN months p ON p.month = m.month - INTERVAL 1 MONTH JOIN dated d ON d.month IN (m.month, p.month)),
+drifts AS (
+""" + "\n  UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, month, sum(abs(gap)) / 2 AS drift FROM (SELECT month, sum(share) AS gap FROM shares GROUP BY month, {c}) GROUP BY 2"
+    for c in DRIFT_CATEGORIES
+) + """
+  UNION ALL SELECT 'amount', month, max(abs(gap)) FROM (
+    SELECT month, sum(filled_share) OVER (PARTITION BY month ORDER BY amount) AS gap FROM shares
+    WHERE amount IS NOT NULL AND month IN (
+      SELECT m.month FROM months m JOIN months p ON p.month = m.month - INTERVAL 1 MONTH WHERE m.filled > 0 AND p.filled > 0))
+  GROUP BY 2)
+SELECT column_name, month, n AS row_count, drift
+FROM months CROSS JOIN unnest(['account_type', 'transaction_type', 'currency', 'branch_city', 'business_line', 'amount']) AS c(column_name)
+LEFT JOIN drifts USING (column_name, month)"""
+
+
+def _minimal_keys_sql(table: str, columns: list[str]) -> str:
+    """Groups the distinct rows by every set of columns; a set, written as a bit mask, is a key if no two rows fall together."""
+    null_bits = " + ".join(f"CASE WHEN {c} IS NULL THEN {1 << i} ELSE 0 END" for i, c in enumerate(reversed(columns)))
+    names = ", ".join(f"CASE WHEN mask & {1 << i} > 0 THEN '{c}' END" for i, c in enumerate(reversed(columns)))
+    listed, every = ", ".join(columns), (1 << len(columns)) - 1
+    return f"""SELECT '{table}' AS table_name, array_to_string(list_sort(list_filter([{names}], lambda c: c IS NOT NULL)), ',') AS key_columns,
+  (SELECT count(*) FROM (SELECT {null_bits} AS nulls FROM (SELECT DISTINCT {listed} FROM {table})) WHERE nulls & mask > 0) AS rows_with_null
+FROM (
+  WITH rows AS (SELECT DISTINCT {listed} FROM {table}),
+  sets AS (SELECT {every} - g AS mask, count(*) AS n FROM (SELECT grouping({listed}) AS g FROM rows GROUP BY CUBE ({listed})) GROUP BY 1),
+  keys AS (
+    SELECT m.mask FROM range(1, {every + 1}) AS m(mask) LEFT JOIN sets USING (mask)
+    WHERE coalesce(n, 0) = (SELECT count(*) FROM rows))
+  SELECT mask FROM keys k WHERE NOT EXISTS (SELECT 1 FROM keys s WHERE s.mask & k.mask = s.mask AND s.mask <> k.mask))"""
+
+
+DISCOVER_COMPOSITE_KEYS_SQL = "\nUNION ALL\n".join(_minimal_keys_sql(t, RAW_SCHEMAS[t].names) for t, _ in NATURAL_KEYS)
