@@ -1,8 +1,8 @@
 """Detect licences of documents with a positional index of rare licence words.
 
-Every licence has a short template notice. The words of a template that are rarest in the corpus index it
-together with their positions: where a text holds them at the same distances, the template is aligned there,
-and it counts once its mandatory key phrase stands at its own place too.
+The index lists, for every word of the licence notices, in which notices and at which places it stands. Of each file
+the rarest licence words that it holds itself are looked up there. Where two of them stand as far apart as in a notice,
+the notice is aligned with the file, and it counts once its mandatory key phrase stands at its own place too.
 """
 
 from __future__ import annotations
@@ -13,11 +13,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskmart.llm.columns import split_words
+from riskmart.llm.columns import let, split_words
 from riskmart.sources.tables import table_path
 
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-RARE_WORDS = 3
+# How many of a file's rarest licence words are looked up.
+RARE_WORDS = 12
 
 # Phrases that name a licence family wherever they stand, and its label.
 FAMILY_PHRASES = {
@@ -27,7 +28,7 @@ FAMILY_PHRASES = {
     "mit license": "mit",
 }
 
-# Label, template notice and mandatory key phrase of single licences.
+# Label, notice and mandatory key phrase of single licences: short notices first, then those that licences prescribe.
 TEMPLATES = [
     ("apache-2.0", "licensed under the apache license version 2 0", "apache license version 2 0"),
     ("gpl-2.0", "licensed under the gnu general public license version 2", "general public license version 2"),
@@ -46,6 +47,32 @@ TEMPLATES = [
     ("cc-by-nd-4.0", "licensed under cc by nd 4 0", "cc by nd 4 0"),
     ("cc-by-nc-sa-4.0", "licensed under cc by nc sa 4 0", "cc by nc sa 4 0"),
     ("cc-by-nc-nd-4.0", "licensed under cc by nc nd 4 0", "cc by nc nd 4 0"),
+    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
+            "documentation files the software to deal in the software without restriction including without limitation the "
+            "rights to use copy modify merge publish distribute sublicense and or sell copies of the software",
+     "deal in the software without restriction"),
+    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby "
+            "granted provided that the above copyright notice and this permission notice appear in all copies",
+     "for any purpose with or without fee is hereby granted"),
+    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the "
+            "following conditions are met redistributions of source code must retain the above copyright notice this list of "
+            "conditions and the following disclaimer",
+     "redistributions of source code must retain the above copyright notice"),
+    ("apache-2.0", "licensed under the apache license version 2 0 the license you may not use this file except in compliance "
+                   "with the license you may obtain a copy of the license at http www apache org licenses license 2 0",
+     "www apache org licenses license 2 0"),
+    ("gpl-2.0", "this program is free software you can redistribute it and or modify it under the terms of the gnu general "
+                "public license as published by the free software foundation either version 2 of the license",
+     "gnu general public license as published by the free software foundation either version 2 of the license"),
+    ("gpl-3.0", "this program is free software you can redistribute it and or modify it under the terms of the gnu general "
+                "public license as published by the free software foundation either version 3 of the license",
+     "gnu general public license as published by the free software foundation either version 3 of the license"),
+    ("mpl-2.0", "this source code form is subject to the terms of the mozilla public license v 2 0 if a copy of the mpl was not "
+                "distributed with this file you can obtain one at http mozilla org mpl 2 0",
+     "source code form is subject to the terms of the mozilla public license v 2 0"),
+    ("unlicense", "this is free and unencumbered software released into the public domain anyone is free to copy modify publish "
+                  "use compile sell or distribute this software",
+     "anyone is free to copy modify publish use compile sell or distribute this software"),
 ]
 
 
@@ -73,18 +100,46 @@ def phrase_places(words: Column, text: Column, phrase: str) -> Column:
     return F.when(present, places(words, parts[-1], parts[:-1])).otherwise(F.array().cast("array<int>"))
 
 
-def template_match(words: Column, text: Column, notice: str, key_phrase: str, idf: dict[str, float]) -> Column:
-    """Best share of the notice's words found in place around aligned rare words; NULL without alignment."""
-    parts = list(enumerate(notice.split()))
-    rare = sorted(parts, key=lambda part: (-idf[part[1]], part[0]))[:RARE_WORDS]
-    key = key_phrase.split()
-    at = next(i for i in range(len(parts)) if [w for _, w in parts[i : i + len(key)]] == key)
-    # Positions may be negative where a text begins in the middle of a notice.
-    found = F.transform(words, lambda word, i: F.when(word == rare[0][1], i - rare[0][0]))
-    aligned = F.filter(found, lambda s: s.isNotNull() & words_at(words, s, rare[1:]) & words_at(words, s, parts[at : at + len(key)]))
-    in_place = [lambda s, p=part: words_at(words, s, [p]).cast("int") for part in parts]
-    share = F.array_max(F.transform(aligned, lambda s: reduce(Column.__add__, [f(s) for f in in_place]) / len(parts)))
-    return F.when(reduce(Column.__and__, [text.contains(word) for _, word in rare]), share)
+def phrase_start(notice: list[str], phrase: list[str]) -> int:
+    return next(i for i in range(len(notice)) if notice[i : i + len(phrase)] == phrase)
+
+
+def aligned_notices(words: Column, by_rarity: list[str]) -> Column:
+    """(number of the notice, its start) wherever two of the file's rarest licence words stand as in the notice.
+
+    Starts may be negative where a text begins in the middle of a notice.
+    """
+    postings: dict[str, list[Column]] = {word: [] for word in by_rarity}
+    for number, (_, notice, _) in enumerate(TEMPLATES):
+        for place, word in enumerate(notice.split()):
+            postings[word].append(F.struct(F.lit(number).alias("notice"), F.lit(place).alias("place")))
+    index = F.create_map(*[part for word, places in postings.items() for part in (F.lit(word), F.array(*places))])
+
+    def starts(rare: Column) -> Column:
+        held = F.filter(F.transform(words, lambda w, i: F.struct(i.alias("at"), w.alias("word"))), lambda p: F.array_contains(rare, p.word))
+        found = F.flatten(F.transform(held, lambda p: F.transform(
+            F.element_at(index, p.word), lambda q: F.struct(q.notice.alias("notice"), (p.at - q.place).alias("start")))))
+        return let(F.array_sort(found), lambda s: F.array_distinct(F.filter(s, lambda a, i: F.get(s, i + 1) == a)))
+
+    # The intersection keeps the order of its first array: the rarest words come first.
+    return let(F.slice(F.array_intersect(F.lit(by_rarity), words), 1, RARE_WORDS), starts)
+
+
+def notice_shares(words: Column, aligned: Column) -> Column:
+    """``label`` of each aligned notice whose key phrase is in place, and the share of the notice's words in place."""
+    notices = F.array(*[
+        F.struct(F.lit(label).alias("label"), F.lit(notice.split()).alias("words"), F.lit(key.split()).alias("key"),
+                 F.lit(phrase_start(notice.split(), key.split())).alias("key_at"))
+        for label, notice, key in TEMPLATES
+    ])
+
+    def in_place(expected: Column, start: Column) -> Column:
+        return F.size(F.filter(expected, lambda word, i: F.coalesce(F.get(words, start + i) == word, F.lit(False))))
+
+    known = F.transform(aligned, lambda a: F.struct(a.start.alias("start"), F.get(notices, a.notice).alias("notice")))
+    verified = F.filter(known, lambda k: in_place(k.notice.key, k.start + k.notice.key_at) == F.size(k.notice.key))
+    return F.transform(verified, lambda k: F.struct(
+        k.notice.label.alias("label"), (in_place(k.notice.words, k.start) / F.size(k.notice.words)).alias("share")))
 
 
 def detect_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -92,12 +147,13 @@ def detect_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
 
     Words are runs of ASCII letters and digits and of non-ASCII characters, in lower case. ``license`` holds the
     number of words; all places of family phrases (``n_base``) with the smallest and largest start, NULL without
-    any; the family labels; these with the labels of aligned templates; and a score from 0 to 1, the best share
-    of a template's words found in place, or a half for a family phrase alone. NULL and empty texts have no words.
+    any; the family labels; these with the labels of aligned notices; and a score from 0 to 1, the best share
+    of a notice's words found in place, or a half for a family phrase alone. NULL and empty texts have no words.
     """
     vocabulary = sorted({word for _, notice, _ in TEMPLATES for word in notice.split()})
     held, n_docs = document_frequencies(docs, text, vocabulary), docs.count()
     idf = {word: math.log((n_docs + 1) / (held.get(word, 0) + 1)) for word in vocabulary}
+    by_rarity = sorted(vocabulary, key=lambda word: (-idf[word], word))
 
     lowered, words = F.col("lowered"), F.col("words")
     found = (
@@ -105,12 +161,10 @@ def detect_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
         .withColumn("lowered", F.lower(F.coalesce(F.col("row").getField(text), F.lit(""))))
         .withColumn("words", split_words(lowered, SEPARATORS))
         .withColumn("families", F.array(*[phrase_places(words, lowered, phrase) for phrase in FAMILY_PHRASES]))
-        .withColumn("shares", F.array(*[template_match(words, lowered, notice, key, idf) for _, notice, key in TEMPLATES]))
+        .withColumn("notices", notice_shares(words, aligned_notices(words, by_rarity)))
     )
     family_labels = F.array_compact(F.zip_with(
         F.col("families"), F.lit(list(FAMILY_PHRASES.values())), lambda starts, label: F.when(F.size(starts) > 0, label)))
-    template_labels = F.array_compact(F.zip_with(
-        F.col("shares"), F.lit([label for label, _, _ in TEMPLATES]), lambda share, label: F.when(share.isNotNull(), label)))
     starts = F.flatten("families")
     return found.select("row", F.struct(
         F.size("words").cast("long").alias("n_words"),
@@ -118,8 +172,8 @@ def detect_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
         F.array_min(starts).cast("long").alias("first_word"),
         F.array_max(starts).cast("long").alias("last_word"),
         F.sort_array(family_labels).alias("base_labels"),
-        F.sort_array(F.array_union(family_labels, template_labels)).alias("labels"),
-        F.coalesce(F.array_max("shares"), F.when(F.size(starts) > 0, 0.5), F.lit(0.0)).alias("score"),
+        F.sort_array(F.array_union(family_labels, F.col("notices.label"))).alias("labels"),
+        F.coalesce(F.array_max("notices.share"), F.when(F.size(starts) > 0, 0.5), F.lit(0.0)).alias("score"),
     ).alias("license"))
 
 

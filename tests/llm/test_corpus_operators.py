@@ -216,6 +216,22 @@ def test_licenses(spark):
     assert found.where("row.id = 6").select("license.labels").first()[0] == ["cc-by", "cc-by-nc-4.0"]
 
 
+def test_license_notices_found_by_the_rarest_words_that_a_file_holds(spark):
+    filler = "the software is free to use and the source of this file was published under general terms " * 20
+    rows = {
+        "distributed under the GNU Lesser General Public License": ["lgpl"],
+        "Apache License, Version 2.0": ["apache", "apache-2.0"],
+        filler: [],
+        filler + "(the Software), to deal in the Software without restriction, including " + filler: ["mit"],
+        "/* License as published by the Free Software Foundation, either version 3 of the License */": [],
+        "it under the terms of the GNU General Public License as published by\n# the Free Software Foundation; either version 3 of the License":
+            ["gpl", "gpl-3.0"],
+        "license mit": [],
+    }
+    found = licenses.detect_licenses(spark.createDataFrame([(text,) for text in rows], "text string"))
+    assert {r.text: r.labels for r in found.select("row.text", "license.labels").collect()} == rows
+
+
 def test_main_text(spark):
     article = "<nav>menu</nav><article><h1>T &amp; U</h1><p>one<br>two <b>three</b><p>four<script>x()</script><aside>ad</aside></article><footer>f</footer>"
     site = "<body><div>Shop of things</div><ul><li>Home<li>About</ul><div><h2>{0}</h2><p>text {0}</div><div>All rights reserved</div>"
