@@ -121,8 +121,13 @@ def aligned_notices(words: Column, by_rarity: list[str]) -> Column:
             F.element_at(index, p.word), lambda q: F.struct(q.notice.alias("notice"), (p.at - q.place).alias("start")))))
         return let(F.array_sort(found), lambda s: F.array_distinct(F.filter(s, lambda a, i: F.get(s, i + 1) == a)))
 
+    def looked_up(held: Column) -> Column:
+        # No notice can count unless the file holds all words of its key phrase.
+        possible = F.exists(F.array(*[F.lit(key.split()) for _, _, key in TEMPLATES]), lambda key: F.size(F.array_except(key, held)) == 0)
+        return F.when(possible, let(F.slice(held, 1, RARE_WORDS), starts)).otherwise(F.array().cast("array<struct<notice: int, start: int>>"))
+
     # The intersection keeps the order of its first array: the rarest words come first.
-    return let(F.slice(F.array_intersect(F.lit(by_rarity), words), 1, RARE_WORDS), starts)
+    return let(F.array_intersect(F.lit(by_rarity), words), looked_up)
 
 
 def notice_shares(words: Column, aligned: Column) -> Column:
