@@ -44,3 +44,9 @@ def test_alert_linking_joins_on_customer_and_date(spark, sf_small):
     keyed = [keys for keys in joins if "transaction_date" in keys]
     assert keyed, plan
     assert all("customer_id" in keys for keys in keyed)
+
+
+def test_dates_around_alerts_are_never_broadcast(spark, sf_small):
+    plan = _plan(linking.link_alerts_to_transactions(spark, sf_small))
+    kinds = re.findall(r"\(\d+\) (\w+Join)[^\n]*\nLeft keys \[\d+\]: \[[^\]]*transaction_date", plan)
+    assert kinds == ["SortMergeJoin"], plan
