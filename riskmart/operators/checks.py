@@ -104,15 +104,17 @@ def _parent_keys(parent: DataFrame, field_name: str, alias: str) -> DataFrame:
 def orphan_keys(child: DataFrame, column: str, parent: DataFrame, field_name: str) -> DataFrame:
     """Distinct orphan keys of a relationship with the child rows carrying each.
 
-    Child rows are counted per key before the anti join, so a key held by a
-    third of all rows is one row by the time anything is joined.
+    Child rows are counted per key before the join, so a key held by a third of
+    all rows is one row by the time anything is joined. It is an outer join
+    because Spark moves an anti join below the count, onto the single rows.
     """
     per_key = (
         child.where(F.col(column).isNotNull())
         .groupBy(column)
         .agg(F.count(F.lit(1)).alias("orphan_rows"))
     )
-    return per_key.join(_parent_keys(parent, field_name, column), column, "left_anti")
+    keys = _parent_keys(parent, field_name, column).withColumn("_matched", F.lit(True))
+    return per_key.join(keys, column, "left").where(F.col("_matched").isNull()).drop("_matched")
 
 
 def check_between(df: DataFrame, column: str, lo, hi) -> DataFrame:

@@ -7,7 +7,7 @@ import contextlib
 import io
 import re
 
-from riskmart.plans import linking, warehouse
+from riskmart.plans import linking, quality, warehouse
 
 
 def _plan(df) -> str:
@@ -50,3 +50,8 @@ def test_dates_around_alerts_are_never_broadcast(spark, sf_small):
     plan = _plan(linking.link_alerts_to_transactions(spark, sf_small))
     kinds = re.findall(r"\(\d+\) (\w+Join)[^\n]*\nLeft keys \[\d+\]: \[[^\]]*transaction_date", plan)
     assert kinds == ["SortMergeJoin"], plan
+
+
+def test_ledger_rows_are_counted_per_customer_before_they_meet_the_customers(spark, sf_small):
+    plan = _plan(quality.check_transaction_customer_relationship(spark, sf_small))
+    assert re.search(r"\w+Aggregate|\w+Join", plan).group().endswith("Join"), plan
