@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskmart.operators.staging import known_customer_ids
+from riskmart.operators.checks import orphan_keys
+from riskmart.sources.tables import materialise
 
 REPEATS_PER_BLOCK = 100_000
 
@@ -18,16 +19,17 @@ def failed_tests(
     """Distinct ledger rows with their number of copies, the tests each copy fails, and whether the key is theirs alone.
 
     Equal rows are collapsed before anything is compared or joined, so no group of copies is ever one task's work.
+    The rows are joined to the ids without a customer, of which there are few. These are stored first: were they
+    counted in the same plan, Spark could not split a busy customer's rows when both sides are sorted.
     """
     columns = ledger.columns
     rows = ledger.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
     rows = rows.withColumn("same_key", F.count(F.lit(1)).over(Window.partitionBy(*key)))
-    known = known_customer_ids(customers).withColumn("known", F.lit(True))
+    orphans, _ = materialise(orphan_keys(ledger, "customer_id", customers, "customer_id").select("customer_id"))
     tests = [F.when(F.col(c).isNull(), F.lit(f"not_null:{c}")) for c in columns]
     tests += [F.when(~F.trim(c).isin(values), F.lit(f"accepted_values:{c}")) for c, values in allowed.items()]
-    orphan = F.col("customer_id").isNotNull() & F.col("known").isNull()
-    tests.append(F.when(orphan, F.lit("relationships:customer_id")))
-    return rows.join(known, "customer_id", "left").select(
+    tests.append(F.when(F.col("orphan"), F.lit("relationships:customer_id")))
+    return rows.join(orphans.withColumn("orphan", F.lit(True)), "customer_id", "left").select(
         *columns, "copies", (F.col("same_key") == 1).alias("only_one"), F.array_compact(F.array(*tests)).alias("failed")
     )
 

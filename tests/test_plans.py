@@ -7,6 +7,9 @@ import contextlib
 import io
 import re
 
+from pyspark.sql import functions as F
+
+from riskmart.operators import quarantine
 from riskmart.plans import linking, quality, warehouse
 
 
@@ -55,3 +58,28 @@ def test_dates_around_alerts_are_never_broadcast(spark, sf_small):
 def test_ledger_rows_are_counted_per_customer_before_they_meet_the_customers(spark, sf_small):
     plan = _plan(quality.check_transaction_customer_relationship(spark, sf_small))
     assert re.search(r"\w+Aggregate|\w+Join", plan).group().endswith("Join"), plan
+
+
+def test_rows_of_a_busy_customer_are_split_when_they_are_tested(spark):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    before = {name: spark.conf.get(name) for name in settings}
+    ids = spark.range(40_000)
+    ledger = ids.select("id", F.when(F.col("id") % 2 == 0, 1).otherwise(F.col("id")).alias("customer_id"))
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        customers = ids.where("id < 30000").select(F.col("id").alias("customer_id")).repartition(4)
+        tested = quarantine.failed_tests(ledger, customers, ["id"], {})
+        failing = [row.id for row in tested.collect() if row.failed]
+        plan = _plan(tested)
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sorted(failing) == list(range(30_001, 40_000, 2))
+    assert "skew=true" in plan, plan
