@@ -8,9 +8,10 @@ A marked article says where on the page the content is.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from html.parser import HTMLParser
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,8 +43,8 @@ CLOSES_PARAGRAPH = frozenset(
 SAME_KIND = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 SCOPES = {"li": {"ul", "ol", "menu"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"tr"}, "th": {"tr"}, "option": {"select"}}
 REFERENCES = 3
-# Siblings are compared if their places among all siblings differ by at most this many.
-SIBLING_BAND = 40
+# Lists of siblings with more possible pairs than this are first matched at their equal ends, and the rest in numpy.
+LONG_LISTS = 1_600
 KEPT_TREES_LENGTH = 2_000_000  # characters of html
 
 
@@ -165,77 +166,138 @@ def blocks(root: Node, template: set[int]) -> list[str]:
     return found
 
 
-def sibling_range(i: int, n: int, m: int) -> range:
-    """Which of ``m`` siblings stand about where number ``i`` of ``n`` does."""
-    middle = i * m // n
-    return range(max(0, middle - SIBLING_BAND), min(m, middle + SIBLING_BAND + 1))
-
-
-def match_siblings(
-    left: list[Node], right: list[Node], near: list[range], size_of: Callable[[Node, Node], int]
-) -> tuple[list[tuple[Node, Node]], int]:
-    """The pairs of siblings, in order on both sides, whose sizes add up to most, and that sum."""
-    # Per row, the first column held and the best sums from there on. Later columns equal the last one held.
-    rows: list[tuple[int, list[int]]] = [(0, [0])]
-
-    def best(i: int, j: int) -> int:
-        first, sums = rows[i]
-        return sums[min(j - first, len(sums) - 1)] if j >= first else 0
-
-    for i, x in enumerate(left if right else ()):
-        first, sums = near[i].start, [best(i, near[i].start)]
-        for j in near[i]:
-            size = best(i, j) + size_of(x, right[j]) if x.tag == right[j].tag else 0
-            sums.append(max(sums[-1], best(i, j + 1), size))
-        rows.append((first, sums))
-    matched, i, j = [], len(rows) - 1, len(right)
-    total = best(i, j)
-    while i and j:
-        if best(i, j) == best(i - 1, j):
-            i -= 1
-        elif best(i, j) == best(i, j - 1):
+class Kinds:
+    """Numbers for the subtrees of two pages; equal ones share a number. Texts that only one page holds count as none."""
+
+    def __init__(self, page: Node, reference: Node):
+        both = [below_first(page), below_first(reference)]
+        shared = set.intersection(*[{node.parts()[0] for node in order} for order in both]) - {""}
+        texts = {text: i for i, text in enumerate(shared, 1)}
+        tags: dict[str, int] = {}
+        self.of: dict[int, int] = {}  # by the node's id()
+        self.tags: list[int] = []
+        self.texts: list[int] = []  # 0 for none
+        self.below: list[tuple[int, ...]] = []
+        self.sizes: list[int] = []  # when matched with an equal subtree
+        known: dict[tuple[int, int, tuple[int, ...]], int] = {}
+        for node in both[0] + both[1]:
+            text, below = node.parts()
+            tag = tags.setdefault(node.tag, len(tags))
+            key = tag, texts.get(text, 0), tuple(self.of[id(child)] for child in below)
+            if key not in known:
+                known[key] = len(known)
+                self.tags.append(key[0])
+                self.texts.append(key[1])
+                self.below.append(key[2])
+                self.sizes.append((2 if key[1] else 1) + sum(self.sizes[child] for child in key[2]))
+            self.of[id(node)] = known[key]
+
+    def own_size(self, x: int, y: int) -> int:
+        return 2 if self.texts[x] and self.texts[x] == self.texts[y] else 1
+
+
+def below_first(root: Node) -> list[Node]:
+    """The visible blocks at or below ``root``, each after those below it."""
+    order, waiting = [], [root]
+    while waiting:
+        order.append(waiting.pop())
+        waiting += order[-1].parts()[1]
+    return order[::-1]
+
+
+def equal_ends(left: tuple[int, ...], right: tuple[int, ...]) -> tuple[int, int]:
+    """How many siblings are equal at the start and, of the rest, at the end of two long lists.
+
+    No other partner makes a larger pair than an equal one, so these can be matched right away.
+    """
+    most = min(len(left), len(right))
+    if len(left) * len(right) <= LONG_LISTS:
+        return 0, 0
+    start = next((i for i in range(most) if left[i] != right[i]), most)
+    return start, next((i for i in range(most - start) if left[-1 - i] != right[-1 - i]), most - start)
+
+
+def match_siblings(sizes: Iterator[np.ndarray | list[int]], m: int) -> tuple[list[tuple[int, int]], int]:
+    """The pairs of siblings, in order on both sides, whose sizes add up to most, and that sum.
+
+    ``sizes`` has, for each sibling on the left, the sizes of its pairs with the ``m`` on the right, 0 for no pair.
+    """
+    best, steps = np.zeros(m + 1, np.int64), []
+    for row in sizes if m else ():
+        before, best = best, best.copy()
+        np.maximum(best[1:], before[:-1] + row, out=best[1:])
+        np.maximum.accumulate(best, out=best)
+        # One bit a pair keeps the way back small for lists of thousands.
+        steps.append((np.packbits(best[1:] == before[1:]), np.packbits(best[1:] == best[:-1])))
+    matched, j = [], m
+    for i in range(len(steps) - 1, -1, -1):
+        skip_left, skip_right = (np.unpackbits(bits, count=m) for bits in steps[i])
+        while j and not skip_left[j - 1]:
             j -= 1
-        else:
-            i, j = i - 1, j - 1
-            matched.append((left[i], right[j]))
-    return matched, total
+            if not skip_right[j]:
+                matched.append((i, j))
+                break
+    return matched, int(best[-1])
 
 
 def align(page: Node, reference: Node) -> Iterator[tuple[Node, Node]]:
     """Pairs of nodes matched by simple tree matching, which keeps parents and the order of siblings.
 
     A pair of equal texts counts twice, so a repeated text finds its counterpart among siblings of the same kind.
+    All siblings are compared, but equal subtrees only once, so long lists of similar items stay affordable.
     """
+    kinds = Kinds(page, reference)
+    below, tags = kinds.below, kinds.tags
     sizes: dict[tuple[int, int], int] = {}
-    pairs: dict[tuple[int, int], list[tuple[Node, Node]]] = {}
-
-    def size_of(x: Node, y: Node) -> int:
-        (text, left), (other, right) = x.parts(), y.parts()
-        return sizes[id(x), id(y)] if left and right else 2 if text and text == other else 1
-
-    waiting = [(page, reference)]
+    pairs: dict[tuple[int, int], list[tuple[int, int]]] = {}
+
+    def size_of(x: int, y: int) -> int:
+        if tags[x] != tags[y]:
+            return 0
+        return kinds.sizes[x] if x == y else sizes[x, y] if below[x] and below[y] else kinds.own_size(x, y)
+
+    def rows(left: tuple[int, ...], right: tuple[int, ...]) -> Iterator[np.ndarray | list[int]]:
+        if len(left) * len(right) <= LONG_LISTS:
+            yield from ([size_of(x, y) for y in right] for x in left)
+            return
+        tag, text = np.array([tags[y] for y in right]), np.array([kinds.texts[y] for y in right])
+        at = [j for j, y in enumerate(right) if below[y]]
+        inner = {y: i for i, y in enumerate(dict.fromkeys(right[j] for j in at))}
+        kind = np.array([inner[right[j]] for j in at], np.int64)
+        for x in left:
+            row = (tag == tags[x]) * (1 + ((text == kinds.texts[x]) & (text > 0)))
+            if below[x] and at:
+                row[at] = np.array([size_of(x, y) for y in inner])[kind]
+            yield row
+
+    top = kinds.of[id(page)], kinds.of[id(reference)]
+    waiting = [top]
     while waiting:
         a, b = waiting[-1]
-        (text, left), (other, right) = a.parts(), b.parts()
-        near = [sibling_range(i, len(left), len(right)) for i in range(len(left))]
+        start, end = equal_ends(below[a], below[b])
+        left, right = below[a][start : len(below[a]) - end], below[b][start : len(below[b]) - end]
         inner = [
-            (x, right[j]) for i, x in enumerate(left) if x.parts()[1] for j in near[i]
-            if x.tag == right[j].tag and right[j].parts()[1] and (id(x), id(right[j])) not in sizes
+            (x, y) for x in set(left) if below[x] for y in set(right)
+            if x != y and tags[x] == tags[y] and below[y] and (x, y) not in sizes
         ]
         if inner:
             waiting += inner
             continue
         waiting.pop()
-        if (id(a), id(b)) in sizes:
+        if (a, b) in sizes:
             continue
-        pairs[id(a), id(b)], size = match_siblings(left, right, near, size_of)
-        sizes[id(a), id(b)] = size + (2 if text and text == other else 1)
-
-    waiting = [(page, reference)]
-    while waiting:
-        a, b = waiting.pop()
-        yield a, b
-        waiting += pairs.get((id(a), id(b)), ())
+        matched, size = match_siblings(rows(left, right), len(right))
+        ends = [(i, i) for i in range(start)] + [(len(below[a]) - i, len(below[b]) - i) for i in range(1, end + 1)]
+        pairs[a, b] = [(i + start, j + start) for i, j in matched] + ends
+        sizes[a, b] = size + sum(kinds.sizes[below[a][i]] for i, _ in ends) + kinds.own_size(a, b)
+
+    found = [(page, reference)]
+    while found:
+        x, y = found.pop()
+        yield x, y
+        (_, left), (_, right) = x.parts(), y.parts()
+        a, b = kinds.of[id(x)], kinds.of[id(y)]
+        found += zip(left, right, strict=True) if a == b else ((left[i], right[j]) for i, j in pairs.get((a, b), ()))
 
 
 def text_lengths(roots: list[Node]) -> dict[int, int]:

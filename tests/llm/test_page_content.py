@@ -64,3 +64,10 @@ def test_pages_of_many_paragraphs():
     page = "<body><div>Shop of things</div>" + "<p>{0} {1}</p>" * 10_000 + "<div>All rights reserved</div>"
     others = [page.format(name, "text") for name in ("one", "two", "three")]
     assert pages.main_text(others[0], others[1:]) == "\n".join(["one text"] * 10_000)
+
+
+def test_template_text_is_found_wherever_it_stands_among_many_siblings():
+    terms = "<blockquote>Terms of this site</blockquote>"
+    page = "<body>" + "".join(f"<p>Line {i} of the story</p>" for i in range(200)) + terms + "</body>"
+    other = "<body>" + terms + "".join(f"<pre>Entry {i}</pre>" for i in range(200)) + "</body>"
+    assert pages.main_text(page, [other]) == "\n".join(f"Line {i} of the story" for i in range(200))
