@@ -63,3 +63,17 @@ def test_drift_is_0_for_equal_months_and_1_for_months_with_nothing_in_common(spa
         ("kind", 1): (4, None), ("kind", 2): (4, 0.0), ("kind", 3): (2, 1.0), ("kind", 5): (2, None), ("kind", 6): (2, 0.0),
         ("amount", 1): (4, None), ("amount", 2): (4, 0.0), ("amount", 3): (2, 1.0), ("amount", 5): (2, None), ("amount", 6): (2, None),
     }
+
+
+def test_only_keys_are_left_to_test_on_all_rows(spark, monkeypatch):
+    rows = spark.range(6_000).selectExpr("id div 2 AS pair", "id % 2 AS side", "(id * 7) % 3000 AS other")
+    tested = []
+
+    def watch(searched, candidates, columns, search=key_discovery.shared_columns):
+        tested.append(candidates)
+        return search(searched, candidates, columns)
+
+    monkeypatch.setattr(key_discovery, "FIRST_ROWS", 300)
+    monkeypatch.setattr(key_discovery, "shared_columns", watch)
+    found = {frozenset(row.key_columns.split(",")) for row in key_discovery.minimal_keys(rows).collect()}
+    assert found == set(tested[-1])
