@@ -5,6 +5,7 @@ All texts, addresses and tokens here are made up for the tests.
 
 from __future__ import annotations
 
+import os
 import random
 import re
 
@@ -78,6 +79,27 @@ def test_repeated_strings(docs, texts):
     assert counted((*row[:4], bytes(row[4])) for row in found) == counted(expected)
 
 
+def test_repeated_strings_in_loops_and_under_shared_keys(spark):
+    texts = [
+        (1, "ab" * 300), (2, "x" + "ab" * 90 + prose(7, 50)), (3, prose(8, 60)), (3, prose(7, 50)), (3, prose(9, 60) + "ab" * 40),
+        (3, None), (4, prose(9, 60)[5:99]), (5, " " * 700), (-6, " " * 400 + prose(8, 60)), (None, " " * 99), (None, prose(8, 60)),
+    ]
+    test_repeated_strings(spark.createDataFrame(texts, "doc_id long, text string").repartition(3), texts)
+
+
+def test_repeated_strings_store_less_than_the_texts(spark):
+    texts = [(i, f"{prose(i % 50, 300)} {prose(i + 500, 20)}") for i in range(100)]
+
+    def stored():
+        root = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+        return sum(os.path.getsize(os.path.join(at, name)) for at, _, names in os.walk(root) for name in names)
+
+    before = stored()
+    found = substrings.remove_repeated_strings(spark.createDataFrame(texts, "doc_id long, text string"))
+    assert found.where("strings.n_removed > 1000").count() == 50
+    assert stored() - before < sum(len(text.encode()) for _, text in texts)
+
+
 def test_near_duplicates(docs, texts):
     def code(text):
         words = WORD.findall((text or "").translate({c: c + 32 for c in range(65, 91)}))
