@@ -61,20 +61,23 @@ def duplicate_lines(text: Column) -> Column:
 
 
 def log_ratios(docs: DataFrame, trusted: DataFrame, text: str = "text") -> np.ndarray:
-    """Log of trusted over raw probability of every bucket, each smoothed by one count per bucket."""
+    """Log of trusted over raw probability of every bucket, each smoothed by one count per bucket.
 
-    def probabilities(table: DataFrame) -> np.ndarray:
+    ``docs`` has texts, ``trusted`` the ``buckets`` of each text's words.
+    """
+
+    def probabilities(found: DataFrame) -> np.ndarray:
         counts = np.ones(BUCKETS)
-        grams = table.select(F.explode(split_words(F.col(text))).alias("word"))
-        for at, n in grams.groupBy(bucket(F.xxhash64("word")).alias("bucket")).count().collect():
+        for at, n in found.groupBy("bucket").count().collect():
             counts[at] += n
         return counts / counts.sum()
 
-    return np.log(probabilities(trusted) / probabilities(docs))
+    words = docs.select(F.explode(split_words(F.col(text))).alias("word")).select(bucket(F.xxhash64("word")).alias("bucket"))
+    return np.log(probabilities(trusted.select(F.explode("buckets").alias("bucket"))) / probabilities(words))
 
 
 def likeness(hashes: Column, ratios: np.ndarray) -> Column:
-    """Mean log ratio of the text's words; NULL for a text without words."""
+    """Mean log ratio of the text's words, given as hashes or as buckets; NULL for a text without words."""
     weights = F.split(F.lit(" ".join(map(repr, ratios.tolist()))), " ").cast("array<double>")  # folded to a constant
     total = F.aggregate(hashes, F.lit(0.0), lambda total, word: total + F.get(weights, bucket(word)))
     return total / F.nullif(F.size(hashes), F.lit(0))
@@ -84,9 +87,15 @@ def word_hashes(words: Column) -> Column:
     return F.transform(words, lambda word: F.xxhash64(word))
 
 
-def trusted_documents(docs: DataFrame, labels: DataFrame, key: str = "doc_id") -> DataFrame:
-    """All documents labelled good and not toxic."""
-    return docs.join(labels.where("quality = 1 AND toxic = 0").select(key).distinct(), key, "left_semi")
+def trusted_documents(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``buckets`` of the words of each document labelled good and not toxic.
+
+    Labels grow with the documents, so both sides are shuffled, with two bytes for each word instead of the texts.
+    (Spark would move a semi join below the hashing of words and shuffle the texts; the ids joined here are distinct.)
+    """
+    buckets = F.transform(split_words(F.col(text)), lambda word: bucket(F.xxhash64(word)).cast("smallint"))
+    good = labels.where("quality = 1 AND toxic = 0").select(key).distinct()
+    return docs.select(key, buckets.alias("buckets")).join(good.hint("merge"), key).select("buckets")
 
 
 def quantile(scores: DataFrame, share: float) -> float | None:
@@ -109,11 +118,11 @@ def assess_quality(
     ``kept``. A NULL, empty or blank text has no words and fails; repeated rows each get their own verdict.
     Without any trusted document every bucket's ratio is that of the raw corpus and only the limits decide.
     """
-    trusted, n_trusted = materialise(trusted_documents(docs.select(key, text), labels, key).select(text))
+    trusted, n_trusted = materialise(trusted_documents(docs, labels, key, text))
     threshold, ratios = None, np.zeros(BUCKETS)
     if n_trusted:
         ratios = log_ratios(docs, trusted, text)
-        scores = trusted.select(likeness(word_hashes(split_words(F.col(text))), ratios).alias("score"))
+        scores = trusted.select(likeness(F.col("buckets"), ratios).alias("score"))
         threshold = quantile(scores, REJECTED_SHARE_OF_TRUSTED)
 
     body = F.coalesce(F.col("row").getField(text), F.lit(""))

@@ -191,6 +191,18 @@ def test_quality_measures(spark, texts):
     assert quality.assess_quality(table, labels.limit(0)).where("quality.kept").count()
 
 
+def test_only_word_buckets_of_trusted_documents_are_shuffled(spark):
+    docs = spark.createDataFrame([(1, "a b a"), (1, None), (2, "c"), (3, "d e"), (None, "f")], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1, 0), (1, 1, 0), (2, 1, 1), (3, 1, 0), (None, 1, 0)], "doc_id long, quality int, toxic int")
+    found = quality.trusted_documents(docs, labels)
+    assert sorted(len(row.buckets) for row in found.collect()) == [0, 2, 3]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    moved = [line for line in plan.splitlines() if "SortMergeJoin" in line or "Exchange" in line]
+    assert any("SortMergeJoin" in line for line in moved)
+    joined = plan[plan.index("SortMergeJoin"):]
+    assert joined.index("Exchange") < joined.index("transform(")
+
+
 def test_personal_data():
     cases = {
         "mail a.b@c.org, or 10.0.0.255 and 10.0.0.256": ["email:a.b@c.org", "ip:10.0.0.255"],
